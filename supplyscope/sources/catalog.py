@@ -14,7 +14,6 @@ never read.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,31 +101,38 @@ def conform(df: DataFrame, table: str, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-@dataclass
 class Tables:
-    """The eight typed tables the reports read, by their storage names."""
-
-    geo_region: DataFrame
-    geo_nation: DataFrame
-    buyer: DataFrame
-    provider: DataFrame
-    product: DataFrame
-    offer: DataFrame
-    purchase: DataFrame
-    purchase_line: DataFrame
-    _small: dict[str, bool] = field(default_factory=dict, repr=False)
+    """The eight typed tables the reports read, by their storage names.
+
+    Tables are read on first use, so a report touches the files of the tables
+    it joins and no others.
+    """
+
+    def __init__(self, frames: Mapping[str, DataFrame] | None = None, loader=None):
+        self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._loader = loader
+        self._small: dict[str, bool] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in TABLE_SCHEMAS:
             raise KeyError(f"unknown table {name!r}; expected one of {', '.join(TABLE_NAMES)}")
-        return getattr(self, name)
+        if name not in self._frames:
+            if self._loader is None:
+                raise KeyError(f"table {name!r} was not given")
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
+
+    geo_region = property(lambda self: self.table("geo_region"))
+    geo_nation = property(lambda self: self.table("geo_nation"))
+    buyer = property(lambda self: self.table("buyer"))
+    provider = property(lambda self: self.table("provider"))
+    product = property(lambda self: self.table("product"))
+    offer = property(lambda self: self.table("offer"))
+    purchase = property(lambda self: self.table("purchase"))
+    purchase_line = property(lambda self: self.table("purchase_line"))
 
     def items(self) -> list[tuple[str, DataFrame]]:
-        return [(name, getattr(self, name)) for name in TABLE_NAMES]
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.purchase_line.sparkSession
+        return [(name, self.table(name)) for name in TABLE_NAMES]
 
     def dimension(self, name: str) -> DataFrame:
         """A nation or region table, hinted for broadcast when its size is checked small.
@@ -151,17 +157,19 @@ def _table_path(root: str, name: str) -> str:
 
 
 def load_tables(spark: SparkSession, root: str, paths: Mapping[str, str] | None = None) -> Tables:
-    """Read the eight tables below ``root`` as ``<name>.parquet`` (file or folder).
+    """The eight tables below ``root``, each ``<name>.parquet`` (a file or a folder).
 
-    ``paths`` may name another location for any table.  Every table is checked
-    against its declared schema; see :func:`conform`.
+    ``paths`` may name another location for any table.  Each table is read and
+    checked against its declared schema (see :func:`conform`) when first used;
+    :func:`~supplyscope.plans.quality.load_order_tables` checks all eight at once.
     """
     paths = dict(paths or {})
-    frames = {}
-    for name, schema in TABLE_SCHEMAS.items():
+
+    def read(name: str) -> DataFrame:
         path = paths.get(name) or _table_path(root, name)
-        frames[name] = conform(spark.read.parquet(path), name, schema)
-    return Tables(**frames)
+        return conform(spark.read.parquet(path), name, TABLE_SCHEMAS[name])
+
+    return Tables(loader=read)
 
 
 def tables_from_frames(frames: Mapping[str, DataFrame]) -> Tables:
@@ -169,4 +177,4 @@ def tables_from_frames(frames: Mapping[str, DataFrame]) -> Tables:
     missing = [n for n in TABLE_NAMES if n not in frames]
     if missing:
         raise KeyError(f"missing tables: {', '.join(missing)}")
-    return Tables(**{n: conform(frames[n], n, TABLE_SCHEMAS[n]) for n in TABLE_NAMES})
+    return Tables({n: conform(frames[n], n, TABLE_SCHEMAS[n]) for n in TABLE_NAMES})
