@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from supplyscope.functions.expressions import all_not_null, any_null
 from supplyscope.operators.relational import value_frequency
-from supplyscope.sources.catalog import Tables, load_tables
+from supplyscope.sources.catalog import Tables, forget_stored_schemas, load_tables
 from supplyscope.sources.schemas import TABLE_NAMES
 
 
@@ -195,7 +195,9 @@ def load_order_tables(spark: SparkSession, root: str, view_prefix: str | None =
     ``view_prefix=None`` no view is registered.  Returns the tables and the
     per-table row counts.
     """
+    forget_stored_schemas()
     t = load_tables(spark, root)
+    t.items()
     if view_prefix is not None:
         t.register_views(view_prefix)
     return t, row_counts(t)

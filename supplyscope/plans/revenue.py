@@ -413,25 +413,26 @@ def market_share_all_nations(
 ) -> DataFrame:
     """Every provider nation's yearly share of ``part_type`` revenue from each buyer region.
 
-    Volume is summed per region, year and provider nation; each region-year
-    total is a window over that small result, and every nation of the
-    dimension is listed, at share 0 when it sold nothing there.
+    Volume is summed per region, year and provider nation.  Each region-year
+    then gathers its at most one-entry-per-nation volumes into a map, bounded
+    by the nation dimension, and lists every nation, at share 0 when it sold
+    nothing there; the aggregate is computed once.
     """
     per_nation = (
         _market_lines(t, part_type, first, last, None)
         .groupBy("r_name", "o_year", "supp_nation")
         .agg(F.sum("volume").alias("volume"))
     )
-    totals = per_nation.groupBy("r_name", "o_year").agg(F.sum("volume").alias("total"))
+    cells = per_nation.groupBy("r_name", "o_year").agg(
+        F.map_from_entries(F.collect_list(F.struct("supp_nation", "volume"))).alias("by_nation"),
+        F.sum("volume").alias("total"),
+    )
     # Every nation name, as one array value: bounded by the nation dimension.
     all_nations = t.dimension("geo_nation").select(F.array_distinct(F.collect_list("n_name"))).scalar()
-    grid = totals.select("r_name", "o_year", "total", F.explode(all_nations).alias("supp_nation"))
-    out = grid.join(per_nation, ["r_name", "o_year", "supp_nation"], "left")
-    return out.select(
-        "r_name",
-        "o_year",
-        F.col("supp_nation").alias("n_name"),
-        share(F.coalesce(F.col("volume"), F.lit(Decimal(0))), F.col("total")).alias("mkt_share"),
+    grid = cells.select("r_name", "o_year", "total", "by_nation", F.explode(all_nations).alias("n_name"))
+    volume = F.coalesce(F.try_element_at(F.col("by_nation"), F.col("n_name")), F.lit(Decimal(0)))
+    return grid.select(
+        "r_name", "o_year", "n_name", share(volume, F.col("total")).alias("mkt_share")
     ).orderBy("r_name", "o_year", "n_name")
 
 

@@ -37,11 +37,30 @@ from pyspark.sql.types import (
 
 from supplyscope.sources.schemas import TABLE_NAMES, TABLE_SCHEMAS
 
-# Dimension tables hinted for broadcast only while they stay at or below this
-# many rows; beyond it the join strategy is left to adaptive execution.
+# Dimension tables are hinted for broadcast only while the optimizer's size
+# estimate stays at or below this many bytes (or, without an estimate, the table
+# at or below SMALL_DIMENSION_ROWS rows); beyond it the join strategy is left to
+# the planner and adaptive execution.
+SMALL_DIMENSION_BYTES = 32 * 1024 * 1024
 SMALL_DIMENSION_ROWS = 100_000
 
 
+def estimated_size_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes (file sizes for a scan), without running a job."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether ``df`` is checked small enough to broadcast to every task."""
+    size = estimated_size_bytes(df)
+    if size is not None:
+        return size <= SMALL_DIMENSION_BYTES
+    return df.limit(SMALL_DIMENSION_ROWS + 1).count() <= SMALL_DIMENSION_ROWS
+
+
 class SchemaError(ValueError):
     """A stored table lacks a declared column or holds it in an unreadable type."""
 
@@ -137,13 +156,12 @@ class Tables:
     def dimension(self, name: str) -> DataFrame:
         """A nation or region table, hinted for broadcast when its size is checked small.
 
-        The size check is a row count of the dimension itself (a footer-only
-        read for Parquet) done once per ``Tables``.  Above
-        ``SMALL_DIMENSION_ROWS`` the hint is withheld and the planner decides.
+        The check (see :func:`is_small`) runs once per ``Tables``; above the
+        bound the hint is withheld and the planner decides.
         """
         df = self.table(name)
         if name not in self._small:
-            self._small[name] = df.limit(SMALL_DIMENSION_ROWS + 1).count() <= SMALL_DIMENSION_ROWS
+            self._small[name] = is_small(df)
         return F.broadcast(df) if self._small[name] else df
 
     def register_views(self, prefix: str = "") -> None:
@@ -156,6 +174,26 @@ def _table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Stored schema per table location, so that repeated loads in one process skip
+# the footer-reading job Spark runs to infer a Parquet schema.
+_stored_schemas: dict[str, StructType] = {}
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table with its stored schema, inferred once per location."""
+    known = _stored_schemas.get(path)
+    if known is not None:
+        return spark.read.schema(known).parquet(path)
+    df = spark.read.parquet(path)
+    _stored_schemas[path] = df.schema
+    return df
+
+
+def forget_stored_schemas() -> None:
+    """Drop remembered stored schemas, after tables were rewritten with other types."""
+    _stored_schemas.clear()
+
+
 def load_tables(spark: SparkSession, root: str, paths: Mapping[str, str] | None = None) -> Tables:
     """The eight tables below ``root``, each ``<name>.parquet`` (a file or a folder).
 
@@ -167,7 +205,7 @@ def load_tables(spark: SparkSession, root: str, paths: Mapping[str, str] | None
 
     def read(name: str) -> DataFrame:
         path = paths.get(name) or _table_path(root, name)
-        return conform(spark.read.parquet(path), name, TABLE_SCHEMAS[name])
+        return conform(read_stored(spark, path), name, TABLE_SCHEMAS[name])
 
     return Tables(loader=read)
 
