@@ -99,29 +99,39 @@ def shipping_priority_by_segment(t: Tables, cutoff: DateLike = "1995-03-15", lim
 # --------------------------------------------------------------------------- local supplier volume
 
 
-def _domestic_lines(t: Tables, nations: DataFrame, start: DateLike | None, months: int | None) -> DataFrame:
-    """Lines whose buyer and provider share a nation listed in ``nations``.
+def _domestic_revenue(
+    t: Tables, nations: DataFrame, start: DateLike | None, months: int | None, keys: Sequence[str]
+) -> DataFrame:
+    """Revenue per ``keys`` of lines whose buyer and provider share a nation in ``nations``.
 
-    ``nations`` has ``n_nationkey`` and any labels to carry; it is a slice of
-    the nation dimension, so it is broadcast.
+    ``nations`` holds ``n_nationkey`` and the labels to carry (a slice of the
+    nation dimension, broadcast).  Lines first meet the period's orders of
+    those nations' buyers, a join on the evenly spread order key; they are then
+    summed per provider, buyer nation and ``keys``, so the provider join sees
+    one row per provider and group however many lines a hot provider has.
     """
-    nkeys = F.broadcast(nations)
     buyers = t.buyer.select("c_custkey", "c_nationkey").join(
-        nkeys, F.col("c_nationkey") == F.col("n_nationkey")
+        F.broadcast(nations), F.col("c_nationkey") == F.col("n_nationkey")
     )
-    providers = t.provider.join(
-        nkeys.select(F.col("n_nationkey").alias("pn")), F.col("s_nationkey") == F.col("pn")
-    ).select("s_suppkey", "s_nationkey")
     orders = t.purchase
     if start is not None:
         orders = orders.where(in_period("o_orderdate", start, months))
-    orders = orders.select("o_orderkey", "o_custkey", "o_orderdate")
-    lines = t.purchase_line.select("l_orderkey", "l_suppkey", net_revenue().alias("rev")).join(
-        providers, F.col("l_suppkey") == F.col("s_suppkey")
+    buyer_orders = orders.select("o_orderkey", "o_custkey", F.year("o_orderdate").alias("o_year")).join(
+        buyers, F.col("o_custkey") == F.col("c_custkey")
+    )
+    per_provider = (
+        t.purchase_line.select("l_orderkey", "l_suppkey", net_revenue().alias("rev"))
+        .join(buyer_orders, F.col("l_orderkey") == F.col("o_orderkey"))
+        .groupBy("l_suppkey", "c_nationkey", *keys)
+        .agg(F.sum("rev").alias("rev"))
     )
-    buyer_orders = orders.join(buyers, F.col("o_custkey") == F.col("c_custkey"))
-    return buyer_orders.join(
-        lines, (F.col("o_orderkey") == F.col("l_orderkey")) & (F.col("c_nationkey") == F.col("s_nationkey"))
+    providers = t.provider.select("s_suppkey", "s_nationkey")
+    return (
+        per_provider.join(
+            providers, (F.col("l_suppkey") == F.col("s_suppkey")) & (F.col("c_nationkey") == F.col("s_nationkey"))
+        )
+        .groupBy(*keys)
+        .agg(F.sum("rev").alias("revenue"))
     )
 
 
@@ -138,8 +148,9 @@ def local_supplier_volume(
         .where(F.col("r_name") == region)
         .select("n_nationkey", "n_name")
     )
-    joined = _domestic_lines(t, nations, start, months)
-    return joined.groupBy("n_name").agg(F.sum("rev").alias("revenue")).orderBy(F.desc_nulls_last("revenue"), "n_name")
+    return _domestic_revenue(t, nations, start, months, ["n_name"]).orderBy(
+        F.desc_nulls_last("revenue"), "n_name"
+    )
 
 
 def local_supplier_volume_all_regions(t: Tables) -> DataFrame:
@@ -149,10 +160,9 @@ def local_supplier_volume_all_regions(t: Tables) -> DataFrame:
         .join(t.dimension("geo_region"), F.col("n_regionkey") == F.col("r_regionkey"))
         .select("n_nationkey", "n_name", "r_name")
     )
-    joined = _domestic_lines(t, nations, None, None)
     return (
-        joined.groupBy("r_name", "n_name", F.year("o_orderdate").alias("o_year"))
-        .agg(F.sum("rev").alias("revenue"))
+        _domestic_revenue(t, nations, None, None, ["r_name", "n_name", "o_year"])
+        .select("r_name", "n_name", "o_year", "revenue")
         .orderBy("r_name", "n_name", "o_year")
     )
 
@@ -197,6 +207,7 @@ def bundle_revenue(
 
     One row; null when no line qualifies.  The per-table halves of the bundle
     test are applied before the join so that each scan is pruned on its own.
+    Lines are summed per product and quantity before the join.
     """
     q = F.col("l_quantity")
     line_test = reduce(or_, [q.between(b.min_quantity, b.max_quantity) for b in bundles])
@@ -219,9 +230,15 @@ def bundle_revenue(
             for b in bundles
         ],
     )
-    lines = t.purchase_line.where(
-        F.col("l_shipmode").isin(*modes) & (F.col("l_shipinstruct") == instruction) & line_test
-    ).select("l_partkey", "l_quantity", net_revenue().alias("rev"))
+    # The bundle test needs only the product and the quantity of a line, so lines
+    # are summed per (product, quantity) first: a hot product folds map-side.
+    lines = (
+        t.purchase_line.where(
+            F.col("l_shipmode").isin(*modes) & (F.col("l_shipinstruct") == instruction) & line_test
+        )
+        .groupBy("l_partkey", "l_quantity")
+        .agg(F.sum(net_revenue()).alias("rev"))
+    )
     parts = t.product.where(product_test).select("p_partkey", "p_brand", "p_container", "p_size")
     joined = lines.join(parts, F.col("l_partkey") == F.col("p_partkey")).where(full_test)
     return joined.agg(F.sum("rev").alias("revenue"))
