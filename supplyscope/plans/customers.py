@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from supplyscope.functions.expressions import (
     DateLike,
@@ -21,6 +22,7 @@ from supplyscope.functions.expressions import (
     quarter_start,
 )
 from supplyscope.operators.relational import top_k
+from supplyscope.sources.schemas import MONEY
 from supplyscope.sources.catalog import Tables
 
 
@@ -122,6 +124,9 @@ def order_count_distribution(t: Tables, excluded_words: Sequence[str] = ("specia
 
 # --------------------------------------------------------------------------- large orders
 
+# The type of a sum of line quantities, as Spark types a sum of ``decimal(15,2)``.
+PURCHASE_LINE_QUANTITY_SUM = DecimalType(MONEY.precision + 10, MONEY.scale)
+
 
 def large_volume_orders(t: Tables, min_quantity: int = 300, limit: int | None = None) -> DataFrame:
     """Orders whose lines total more than ``min_quantity``, with buyer, date and price.
@@ -140,7 +145,7 @@ def large_volume_orders(t: Tables, min_quantity: int = 300, limit: int | None =
         .join(big, F.col("o_orderkey") == F.col("l_orderkey"))
         .join(t.buyer.select("c_custkey", "c_name"), F.col("o_custkey") == F.col("c_custkey"))
         .groupBy("c_name", "c_custkey", "o_orderkey", "o_orderdate", "o_totalprice")
-        .agg(F.sum("q").alias("total_quantity"))
+        .agg(F.sum("q").cast(PURCHASE_LINE_QUANTITY_SUM).alias("total_quantity"))
     )
     order = [F.desc_nulls_last("o_totalprice"), F.asc("o_orderdate"), F.asc("o_orderkey")]
     return top_k(grouped, order, limit)

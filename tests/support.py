@@ -87,8 +87,24 @@ def assert_same_rows(spark_rows, duck_rows, columns=None, duck_columns=None):
         assert all(_close(x, y) for x, y in zip(a, b)), f"row {i}: {a} != {b}"
 
 
+_DUCK_TO_SPARK = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "VARCHAR": "string",
+    "DATE": "date",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+}
+
+
+def spark_type_of(duck_type: str) -> str:
+    t = str(duck_type)
+    if t.startswith("DECIMAL"):
+        return t.lower().replace(" ", "")
+    return _DUCK_TO_SPARK.get(t, t.lower())
+
+
 def run_sql(name: str, sql: str):
-    con = duck_for(name)
-    rel = con.execute(sql)
-    cols = [d[0] for d in rel.description]
-    return cols, rel.fetchall()
+    """Column names, Spark type names and rows of ``sql`` run by DuckDB on data set ``name``."""
+    rel = duck_for(name).sql(sql)
+    return rel.columns, [spark_type_of(t) for t in rel.types], rel.fetchall()
