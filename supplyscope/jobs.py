@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyscope.plans import customers, fulfilment, quality, revenue, sourcing, suite
+from supplyscope.plans import customers, fulfilment, quality, revenue, sourcing, sql_features, suite
 from supplyscope.sources.catalog import load_tables
 from supplyscope.sources.storage import is_directory, job_dir
 from supplyscope.streaming import lines as streams
@@ -226,6 +226,169 @@ def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.orphan_reference_check(load_tables(spark, root))
 
 
+# --------------------------------------------------------------------------- one SQL feature each
+
+
+def buyer_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every buyer row as stored, with the declared columns and types."""
+    return sql_features.buyer_rows(load_tables(spark, root))
+
+
+def provider_rows_by_qualified_name(spark: SparkSession, root: str) -> DataFrame:
+    """Every provider row, read back through a schema-qualified name (``global_temp.<view>``)."""
+    return sql_features.provider_rows_by_qualified_name(load_tables(spark, root))
+
+
+def buyer_nation_names(spark: SparkSession, root: str) -> DataFrame:
+    """Each buyer's key and name with its nation name, through aliased relations."""
+    return sql_features.buyer_nation_names(load_tables(spark, root))
+
+
+def buyer_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Buyer key, name and phone under report-friendly names."""
+    return sql_features.buyer_contacts(load_tables(spark, root))
+
+
+def line_net_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Every line's key and its discounted revenue, a computed column."""
+    return sql_features.line_net_revenue(load_tables(spark, root))
+
+
+def frequent_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Buyer keys with at least ``min_orders`` order rows, from a derived per-buyer count."""
+    return sql_features.frequent_buyers(load_tables(spark, root))
+
+
+def orders_with_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every order row (all columns) that has at least one line."""
+    return sql_features.orders_with_lines(load_tables(spark, root))
+
+
+def discounted_bulk_lines(spark: SparkSession, root: str) -> DataFrame:
+    """First lines of large, well-discounted, low-tax orders not yet invoiced as normal."""
+    return sql_features.discounted_bulk_lines(load_tables(spark, root))
+
+
+def late_received_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines received after their commit date, a comparison of two columns."""
+    return sql_features.late_received_lines(load_tables(spark, root))
+
+
+def lines_by_listed_modes(spark: SparkSession, root: str) -> DataFrame:
+    """Line count per ship mode for the listed modes."""
+    return sql_features.lines_by_listed_modes(load_tables(spark, root))
+
+
+def orders_in_date_range(spark: SparkSession, root: str) -> DataFrame:
+    """Key, date and price of orders placed in ``[first, last]``, inclusive."""
+    return sql_features.orders_in_date_range(load_tables(spark, root))
+
+
+def product_name_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Products matched by a prefix, a suffix, a substring and words in order, counted."""
+    return sql_features.product_name_patterns(load_tables(spark, root))
+
+
+def orders_without_special_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per status whose comment does not mention special requests; a null comment does not count."""
+    return sql_features.orders_without_special_requests(load_tables(spark, root))
+
+
+def line_discount_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per discount band; a null discount falls to the last band."""
+    return sql_features.line_discount_bands(load_tables(spark, root))
+
+
+def brand_line_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and revenue per product brand, an inner join on the product key."""
+    return sql_features.brand_line_revenue(load_tables(spark, root))
+
+
+def line_supply_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Supply cost of the lines per ship mode: lines joined to their offer on both keys."""
+    return sql_features.line_supply_cost(load_tables(spark, root))
+
+
+def above_average_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per priority whose price is above the average order price (a scalar subquery)."""
+    return sql_features.above_average_orders(load_tables(spark, root))
+
+
+def order_totals_by_status_priority_year(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows and total price per status, priority and order year."""
+    return sql_features.order_totals_by_status_priority_year(load_tables(spark, root))
+
+
+def buyers_per_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Buyer rows per market segment, grouped and sorted by select-list position."""
+    return sql_features.buyers_per_segment(load_tables(spark, root))
+
+
+def line_totals(spark: SparkSession, root: str) -> DataFrame:
+    """One row over all lines: row count, total quantity and total revenue."""
+    return sql_features.line_totals(load_tables(spark, root))
+
+
+def revenue_per_ship_year(spark: SparkSession, root: str) -> DataFrame:
+    """Sum of discounted revenue per ship year."""
+    return sql_features.revenue_per_ship_year(load_tables(spark, root))
+
+
+def lines_and_discounts_per_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per line status, all lines and the lines with a known discount."""
+    return sql_features.lines_and_discounts_per_status(load_tables(spark, root))
+
+
+def buyers_per_order_year(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct buyers with an order, per order year."""
+    return sql_features.buyers_per_order_year(load_tables(spark, root))
+
+
+def average_quantity_per_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Mean line quantity per ship mode, as a double."""
+    return sql_features.average_quantity_per_mode(load_tables(spark, root))
+
+
+def first_order_per_nation(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest order date of the buyers of each nation."""
+    return sql_features.first_order_per_nation(load_tables(spark, root))
+
+
+def busy_clerks(spark: SparkSession, root: str) -> DataFrame:
+    """Clerks who handled more than ``min_orders`` order rows (a filter on a group count)."""
+    return sql_features.busy_clerks(load_tables(spark, root))
+
+
+def buyers_by_nation_and_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers sorted by nation key, then balance descending, then name."""
+    return sql_features.buyers_by_nation_and_balance(load_tables(spark, root))
+
+
+def buyers_per_nation_ranked(spark: SparkSession, root: str) -> DataFrame:
+    """Buyer rows per nation key, most buyers first, sorted by select-list position."""
+    return sql_features.buyers_per_nation_ranked(load_tables(spark, root))
+
+
+def orders_since_date(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per status placed on or after a date given as ISO text."""
+    return sql_features.orders_since_date(load_tables(spark, root))
+
+
+def orders_in_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per priority placed in ``[start, start + months)``, the end by month arithmetic."""
+    return sql_features.orders_in_quarter(load_tables(spark, root))
+
+
+def orders_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per calendar year of the order date."""
+    return sql_features.orders_per_year(load_tables(spark, root))
+
+
+def buyers_per_phone_code(spark: SparkSession, root: str) -> DataFrame:
+    """Buyer rows per phone country code, the first two characters of the phone."""
+    return sql_features.buyers_per_phone_code(load_tables(spark, root))
+
+
 # --------------------------------------------------------------------------- loading, copies, suite
 
 
