@@ -43,20 +43,22 @@ def _nation_names(t: Tables, key: str, name: str) -> DataFrame:
 # --------------------------------------------------------------------------- shipping priority
 
 
-def _unshipped_order_revenue(t: Tables, cutoff: DateLike, segment_column: bool) -> DataFrame:
+def _unshipped_order_revenue(t: Tables, cutoff: DateLike, segment: str | None) -> DataFrame:
+    """Revenue still to ship at ``cutoff`` per order, for one segment or all (with the segment)."""
     cut = date_lit(cutoff)
     buyers = t.buyer.select("c_custkey", "c_mktsegment")
+    buyers = buyers.where(F.col("c_mktsegment") == segment) if segment is not None else buyers.where(
+        F.col("c_mktsegment").isNotNull()
+    )
     orders = t.purchase.where(F.col("o_orderdate") < cut).select(
         "o_orderkey", "o_custkey", "o_orderdate", "o_shippriority"
     )
-    lines = t.purchase_line.where(F.col("l_shipdate") > cut).select(
-        "l_orderkey", net_revenue().alias("rev")
-    )
+    lines = t.purchase_line.where(F.col("l_shipdate") > cut).select("l_orderkey", net_revenue().alias("rev"))
     joined = buyers.join(orders, F.col("c_custkey") == F.col("o_custkey")).join(
         lines, F.col("o_orderkey") == F.col("l_orderkey")
     )
     keys = ["l_orderkey", "o_orderdate", "o_shippriority"]
-    if segment_column:
+    if segment is None:
         keys = ["c_mktsegment"] + keys
     return joined.groupBy(*keys).agg(F.sum("rev").alias("revenue"))
 
@@ -74,22 +76,13 @@ def shipping_priority(
     buyers whose segment equals ``segment`` exactly.  The first ``limit``
     orders by revenue descending, then order date.
     """
-    cut = date_lit(cutoff)
-    buyers = t.buyer.where(F.col("c_mktsegment") == segment).select("c_custkey")
-    orders = t.purchase.where(F.col("o_orderdate") < cut).select(
-        "o_orderkey", "o_custkey", "o_orderdate", "o_shippriority"
-    )
-    lines = t.purchase_line.where(F.col("l_shipdate") > cut).select("l_orderkey", net_revenue().alias("rev"))
-    joined = buyers.join(orders, F.col("c_custkey") == F.col("o_custkey")).join(
-        lines, F.col("o_orderkey") == F.col("l_orderkey")
-    )
-    grouped = joined.groupBy("l_orderkey", "o_orderdate", "o_shippriority").agg(F.sum("rev").alias("revenue"))
+    grouped = _unshipped_order_revenue(t, cutoff, segment)
     return top_k(grouped, _shipping_order(), limit).select("l_orderkey", "revenue", "o_orderdate", "o_shippriority")
 
 
 def shipping_priority_by_segment(t: Tables, cutoff: DateLike = "1995-03-15", limit: int = 20) -> DataFrame:
     """``shipping_priority`` for every non-null market segment, exactly as written."""
-    grouped = _unshipped_order_revenue(t, cutoff, segment_column=True).where(F.col("c_mktsegment").isNotNull())
+    grouped = _unshipped_order_revenue(t, cutoff, None)
     ranked = top_k_per_group(grouped, ["c_mktsegment"], _shipping_order(), limit)
     return ranked.select("c_mktsegment", "l_orderkey", "revenue", "o_orderdate", "o_shippriority").orderBy(
         "c_mktsegment", *_shipping_order()

@@ -179,12 +179,17 @@ def _table_path(root: str, name: str) -> str:
 _stored_schemas: dict[str, StructType] = {}
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table with its stored schema, inferred once per location."""
+def read_stored(spark: SparkSession, path: str, every_file: bool = False) -> DataFrame:
+    """Read a Parquet table with its stored schema, inferred once per location.
+
+    With ``every_file`` the schemas of all files are read (in parallel) and
+    merged, so a file holding a column in a conflicting type fails the read.
+    """
     known = _stored_schemas.get(path)
-    if known is not None:
+    if known is not None and not every_file:
         return spark.read.schema(known).parquet(path)
-    df = spark.read.parquet(path)
+    reader = spark.read.option("mergeSchema", "true") if every_file else spark.read
+    df = reader.parquet(path)
     _stored_schemas[path] = df.schema
     return df
 
@@ -194,18 +199,21 @@ def forget_stored_schemas() -> None:
     _stored_schemas.clear()
 
 
-def load_tables(spark: SparkSession, root: str, paths: Mapping[str, str] | None = None) -> Tables:
+def load_tables(
+    spark: SparkSession, root: str, paths: Mapping[str, str] | None = None, every_file: bool = False
+) -> Tables:
     """The eight tables below ``root``, each ``<name>.parquet`` (a file or a folder).
 
     ``paths`` may name another location for any table.  Each table is read and
-    checked against its declared schema (see :func:`conform`) when first used;
+    checked against its declared schema (see :func:`conform`) when first used,
+    with the schemas of all its files merged when ``every_file`` is set;
     :func:`~supplyscope.plans.quality.load_order_tables` checks all eight at once.
     """
     paths = dict(paths or {})
 
     def read(name: str) -> DataFrame:
         path = paths.get(name) or _table_path(root, name)
-        return conform(read_stored(spark, path), name, TABLE_SCHEMAS[name])
+        return conform(read_stored(spark, path, every_file), name, TABLE_SCHEMAS[name])
 
     return Tables(loader=read)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -32,14 +33,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def code_tag() -> str:
+    """A short fingerprint of this library's code and SQL, so outputs of one version are never resumed by another."""
+    root = Path(__file__).resolve().parents[1]
+    digest = hashlib.sha1()
+    for f in sorted(root.rglob("*")):
+        if f.suffix in (".py", ".sql") and "__pycache__" not in f.parts:
+            digest.update(f.relative_to(root).as_posix().encode())
+            digest.update(f.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def input_tag(path: str) -> str:
     """A short stable name for an input location, to keep outputs of different inputs apart."""
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
 
 
 def job_dir(spark: SparkSession, job: str, input_path: str, fresh: bool = False) -> str:
-    """``<checkpoint root>/supplyscope/<job>/<input tag>``, plus a run id when ``fresh``."""
-    parts = [checkpoint_root(spark).rstrip("/"), "supplyscope", job, input_tag(input_path)]
+    """``<checkpoint root>/supplyscope/<job>/<input tag>-<code tag>``, plus a run id when ``fresh``."""
+    parts = [checkpoint_root(spark).rstrip("/"), "supplyscope", job, f"{input_tag(input_path)}-{code_tag()}"]
     if fresh:
         parts.append(uuid.uuid4().hex[:12])
     return "/".join(parts)
