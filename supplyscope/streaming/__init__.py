@@ -10,6 +10,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     """The plain-SQL statement of the final result of stream job ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
