@@ -193,18 +193,21 @@ def supplier_coverage_approx(
     excluded_brand: str = "Brand#45.",
     excluded_type_prefix: str = "MEDIUM POLISHED",
     sizes: Sequence[int] = COVERAGE_SIZES,
-    relative_error: float = 0.01,
+    lg_config_k: int = 14,
 ) -> DataFrame:
-    """``supplier_coverage`` with HyperLogLog++ distinct counts.
+    """``supplier_coverage`` with distinct counts estimated by HLL sketches.
 
-    Same groups; each count is an estimate with relative standard deviation
-    ``relative_error``.  Each task keeps one fixed-size sketch per group, so
-    memory does not grow with the number of providers.
+    Same groups.  Each group keeps an Apache DataSketches HLL sketch with
+    ``2**lg_config_k`` buckets (relative error about ``1.04 / 2**(lg_config_k / 2)``,
+    0.8% at the default); small groups stay in the sketch's compact list and set
+    modes, which count them almost exactly in a few bytes.  Sketches merge
+    map-side, so no (group, provider) pair is shuffled.
     """
     rows = _coverage_rows(t, excluded_brand, excluded_type_prefix, sizes)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("ps_suppkey", lg_config_k))
     return (
         rows.groupBy("p_brand", "p_type", "p_size")
-        .agg(F.greatest(F.lit(1), F.approx_count_distinct("ps_suppkey", relative_error)).cast("bigint").alias("supplier_cnt"))
+        .agg(F.greatest(F.lit(1), estimate).cast("bigint").alias("supplier_cnt"))
         .orderBy(F.desc("supplier_cnt"), "p_brand", "p_type", "p_size")
     )
 
