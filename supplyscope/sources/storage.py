@@ -70,3 +70,18 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def list_numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers N of the ``<prefix>N`` entries directly inside ``folder`` (none if it is missing)."""
+    if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    numbers = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and name[len(prefix):].isdigit():
+            numbers.append(int(name[len(prefix):]))
+    return numbers

@@ -34,13 +34,16 @@ from supplyscope.functions.expressions import net_revenue
 from supplyscope.plans.fulfilment import late_receipt_counts
 from supplyscope.sources.catalog import Tables
 from supplyscope.sources.schemas import PURCHASE_LINE
-from supplyscope.sources.storage import path_exists
+from supplyscope.sources.storage import list_numbered, path_exists
 
 # Columns that identify an order line: rows equal in them are copies of one line.
 LINE_KEY: tuple[str, ...] = ("l_orderkey", "l_linenumber")
 
 BATCH_COLUMN = "batch_id"
 
+ORDER_KEYS = ("l_orderkey",)
+MONTH_KEYS = ("receipt_month", "l_shipmode")
+
 ORDER_REVENUE = StructType(
     [
         StructField("l_orderkey", LongType()),
@@ -115,26 +118,56 @@ class BatchLog:
     ``write`` is a ``foreachBatch`` function.  A batch replayed after a failure
     overwrites its own folder with the same rows, so the log stays exact.  The
     current result is the latest row per key across batches.
+
+    Every ``snapshot_every`` batches the current result is also written as a
+    snapshot; reads take the newest complete snapshot and only the batches
+    after it, so the cost of a read stays bounded as the stream runs.  Older
+    folders are left in place and simply no longer read.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, keys: Sequence[str], schema: StructType, snapshot_every: int = 100):
         self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.schema = schema
+        self.snapshot_every = snapshot_every
+
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.path}/_snapshots"
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
-
-    def latest(self, spark: SparkSession, keys: Sequence[str], schema: StructType) -> DataFrame:
-        """Latest row per key; empty with ``schema`` before the first batch."""
-        values = [f.name for f in schema.fields if f.name not in keys]
+        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            spark = batch.sparkSession
+            self.latest(spark, upto=batch_id).write.mode("overwrite").parquet(f"{self._snapshots}/upto={batch_id}")
+
+    def _newest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
+        found = [
+            n for n in list_numbered(spark, self._snapshots, "upto=")
+            if (upto is None or n < upto) and path_exists(spark, f"{self._snapshots}/upto={n}/_SUCCESS")
+        ]
+        return max(found) if found else None
+
+    def latest(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """Latest row per key (up to batch ``upto`` when given); empty before the first batch."""
+        values = [f.name for f in self.schema.fields if f.name not in self.keys]
         if not path_exists(spark, self.path):
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], self.schema)
         logged = spark.read.schema(
-            StructType(schema.fields + [StructField(BATCH_COLUMN, IntegerType())])
+            StructType(self.schema.fields + [StructField(BATCH_COLUMN, IntegerType())])
         ).parquet(self.path)
-        newest = logged.groupBy(*keys).agg(
+        if upto is not None:
+            logged = logged.where(F.col(BATCH_COLUMN) <= upto)
+        snapshot = self._newest_snapshot(spark, upto)
+        if snapshot is not None:
+            base = spark.read.schema(self.schema).parquet(f"{self._snapshots}/upto={snapshot}")
+            logged = logged.where(F.col(BATCH_COLUMN) > snapshot).unionByName(
+                base.withColumn(BATCH_COLUMN, F.lit(snapshot))
+            )
+        newest = logged.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__row")
         )
-        return newest.select(*keys, *[F.col(f"__row.{v}").alias(v) for v in values])
+        return newest.select(*self.keys, *[F.col(f"__row.{v}").alias(v) for v in values])
 
 
 def _start_update_stream(agg: DataFrame, log: BatchLog, checkpoint: str) -> StreamingQuery:
@@ -161,15 +194,17 @@ def start_order_revenue(
     checkpoint: str,
     dedupe_on: Sequence[str] | None = LINE_KEY,
     max_files_per_trigger: int | None = None,
+    snapshot_every: int = 100,
 ) -> StreamingQuery:
     """Keep revenue and line count per order up to date as lines arrive."""
     lines = distinct_lines(line_stream(spark, source, max_files_per_trigger), dedupe_on)
-    return _start_update_stream(order_revenue_aggregate(lines), BatchLog(output), checkpoint)
+    log = BatchLog(output, ORDER_KEYS, ORDER_REVENUE, snapshot_every)
+    return _start_update_stream(order_revenue_aggregate(lines), log, checkpoint)
 
 
 def read_order_revenue(spark: SparkSession, output: str) -> DataFrame:
     """Current revenue and line count per order."""
-    return BatchLog(output).latest(spark, ["l_orderkey"], ORDER_REVENUE)
+    return BatchLog(output, ORDER_KEYS, ORDER_REVENUE).latest(spark)
 
 
 def start_late_line_counts(
@@ -180,6 +215,7 @@ def start_late_line_counts(
     checkpoint: str,
     dedupe_on: Sequence[str] | None = LINE_KEY,
     max_files_per_trigger: int | None = None,
+    snapshot_every: int = 100,
 ) -> StreamingQuery:
     """Running late-line counts per receipt month and ship mode, split by priority.
 
@@ -187,9 +223,10 @@ def start_late_line_counts(
     that batch; a late line updates the month it was received in, however old.
     """
     lines = distinct_lines(line_stream(spark, source, max_files_per_trigger), dedupe_on)
-    return _start_update_stream(late_receipt_counts(tables, lines), BatchLog(output), checkpoint)
+    log = BatchLog(output, MONTH_KEYS, LATE_LINE_COUNTS, snapshot_every)
+    return _start_update_stream(late_receipt_counts(tables, lines), log, checkpoint)
 
 
 def read_late_line_counts(spark: SparkSession, output: str) -> DataFrame:
     """Current late-line counts per receipt month and ship mode."""
-    return BatchLog(output).latest(spark, ["receipt_month", "l_shipmode"], LATE_LINE_COUNTS)
+    return BatchLog(output, MONTH_KEYS, LATE_LINE_COUNTS).latest(spark)

@@ -62,16 +62,18 @@ def test_line_ingest_keeps_one_copy_across_restarts(spark, scratch_dir, files_pe
     _same(streams.read_line_table(spark, table), _distinct_lines(spark))
 
 
-@pytest.mark.parametrize("files_per_batch", [None, 1])
-def test_order_revenue_independent_of_batches_and_restarts(spark, scratch_dir, files_per_batch):
+@pytest.mark.parametrize("files_per_batch, snapshot_every", [(None, 100), (1, 1), (1, 2)])
+def test_order_revenue_independent_of_batches_and_restarts(spark, scratch_dir, files_per_batch, snapshot_every):
     incoming = os.path.join(scratch_dir, "incoming")
     out = os.path.join(scratch_dir, "orders")
     checkpoint = os.path.join(scratch_dir, "checkpoint")
     for first in (True, False):
         _write_arrivals(incoming, first)
         streams.start_order_revenue(
-            spark, incoming, out, checkpoint, max_files_per_trigger=files_per_batch
+            spark, incoming, out, checkpoint, max_files_per_trigger=files_per_batch, snapshot_every=snapshot_every
         ).awaitTermination()
+    if snapshot_every == 1:
+        assert os.path.exists(os.path.join(out, "_snapshots", "upto=5", "_SUCCESS"))
     got = streams.read_order_revenue(spark, out)
     want = order_revenue_aggregate(_distinct_lines(spark))
     assert got.columns == ["l_orderkey", "revenue", "line_count"]
