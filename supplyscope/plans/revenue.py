@@ -283,28 +283,46 @@ def top_part_revenue_by_year(t: Tables) -> DataFrame:
 # --------------------------------------------------------------------------- nation trade
 
 
-def _trade_lines(t: Tables, first: DateLike, last: DateLike) -> DataFrame:
-    """Lines shipped in ``[first, last]`` with provider and buyer nation keys."""
-    lines = (
+def _trade_per_provider(t: Tables, first: DateLike, last: DateLike, buyer_nations: DataFrame) -> DataFrame:
+    """Revenue of lines shipped in ``[first, last]`` per provider key, buyer nation and ship year.
+
+    ``buyer_nations`` (``ck``, ``cust_nation``) is a slice of the nation
+    dimension.  Lines first meet their orders and buyers on the evenly spread
+    order key and are summed per provider there, so the later provider join
+    carries one row per provider, nation and year, however hot a provider is.
+    """
+    buyers = t.buyer.select("c_custkey", "c_nationkey").join(
+        F.broadcast(buyer_nations), F.col("c_nationkey") == F.col("ck")
+    )
+    orders = t.purchase.select("o_orderkey", "o_custkey").join(buyers, F.col("o_custkey") == F.col("c_custkey"))
+    return (
         t.purchase_line.where(in_range("l_shipdate", first, last))
         .select("l_orderkey", "l_suppkey", F.year("l_shipdate").alias("l_year"), net_revenue().alias("rev"))
-        .join(t.provider.select("s_suppkey", "s_nationkey"), F.col("l_suppkey") == F.col("s_suppkey"))
-    )
-    orders = t.purchase.select("o_orderkey", "o_custkey").join(
-        t.buyer.select("c_custkey", "c_nationkey"), F.col("o_custkey") == F.col("c_custkey")
+        .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+        .groupBy("l_suppkey", "cust_nation", "l_year")
+        .agg(F.sum("rev").alias("rev"))
     )
-    return lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
 
 
-def _named_trade(t: Tables, grouped: DataFrame) -> DataFrame:
+def _trade_by_nations(t: Tables, per_provider: DataFrame, provider_nations: DataFrame) -> DataFrame:
+    """Provider-level trade sums rolled up to provider nation, buyer nation and year."""
+    providers = t.provider.select("s_suppkey", "s_nationkey").join(
+        F.broadcast(provider_nations), F.col("s_nationkey") == F.col("sk")
+    )
     return (
-        grouped.join(_nation_names(t, "s_nationkey", "supp_nation"), "s_nationkey")
-        .join(_nation_names(t, "c_nationkey", "cust_nation"), "c_nationkey")
-        .select("supp_nation", "cust_nation", "l_year", "revenue")
-        .orderBy("supp_nation", "cust_nation", "l_year")
+        per_provider.join(providers, F.col("l_suppkey") == F.col("s_suppkey"))
+        .groupBy("supp_nation", "cust_nation", "l_year")
+        .agg(F.sum("rev").alias("revenue"))
     )
 
 
+def _nation_roles(nations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same nations in the provider role and in the buyer role."""
+    supp = nations.select(F.col("n_nationkey").alias("sk"), F.col("n_name").alias("supp_nation"))
+    cust = nations.select(F.col("n_nationkey").alias("ck"), F.col("n_name").alias("cust_nation"))
+    return supp, cust
+
+
 def nation_trade_volume(
     t: Tables,
     supplier_nation: str = "FRANCE",
@@ -317,27 +335,14 @@ def nation_trade_volume(
 
     With ``both_ways`` the mirrored direction is added.  Nation names match exactly.
     """
-    names = [supplier_nation, customer_nation]
-    nations = t.dimension("geo_nation").where(F.col("n_name").isin(*names)).select("n_nationkey", "n_name")
-    supp = nations.select(F.col("n_nationkey").alias("sk"), F.col("n_name").alias("supp_nation"))
-    cust = nations.select(F.col("n_nationkey").alias("ck"), F.col("n_name").alias("cust_nation"))
-    providers = t.provider.select("s_suppkey", "s_nationkey").join(
-        F.broadcast(supp), F.col("s_nationkey") == F.col("sk")
-    )
-    buyers = t.buyer.select("c_custkey", "c_nationkey").join(F.broadcast(cust), F.col("c_nationkey") == F.col("ck"))
-    lines = (
-        t.purchase_line.where(in_range("l_shipdate", first, last))
-        .select("l_orderkey", "l_suppkey", F.year("l_shipdate").alias("l_year"), net_revenue().alias("rev"))
-        .join(providers, F.col("l_suppkey") == F.col("s_suppkey"))
-    )
-    orders = t.purchase.select("o_orderkey", "o_custkey").join(buyers, F.col("o_custkey") == F.col("c_custkey"))
+    nations = t.dimension("geo_nation").where(F.col("n_name").isin(supplier_nation, customer_nation))
+    supp, cust = _nation_roles(nations)
     pair = (F.col("supp_nation") == supplier_nation) & (F.col("cust_nation") == customer_nation)
     if both_ways:
         pair = pair | ((F.col("supp_nation") == customer_nation) & (F.col("cust_nation") == supplier_nation))
-    joined = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey")).where(pair)
     return (
-        joined.groupBy("supp_nation", "cust_nation", "l_year")
-        .agg(F.sum("rev").alias("revenue"))
+        _trade_by_nations(t, _trade_per_provider(t, first, last, cust), supp)
+        .where(pair)
         .orderBy("supp_nation", "cust_nation", "l_year")
     )
 
@@ -354,17 +359,11 @@ def nation_trade_both_ways(
 
 
 def nation_trade_matrix(t: Tables, first: DateLike = "1995-01-01", last: DateLike = "1996-12-31") -> DataFrame:
-    """Revenue per ship year for every ordered pair of provider and buyer nation.
-
-    Lines are summed per pair of nation keys and year first; names are joined
-    to the at most ``nations² × years`` result.
-    """
-    grouped = (
-        _trade_lines(t, first, last)
-        .groupBy("s_nationkey", "c_nationkey", "l_year")
-        .agg(F.sum("rev").alias("revenue"))
+    """Revenue per ship year for every ordered pair of provider and buyer nation, in one pass."""
+    supp, cust = _nation_roles(t.dimension("geo_nation"))
+    return _trade_by_nations(t, _trade_per_provider(t, first, last, cust), supp).orderBy(
+        "supp_nation", "cust_nation", "l_year"
     )
-    return _named_trade(t, grouped)
 
 
 # --------------------------------------------------------------------------- market share
