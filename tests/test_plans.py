@@ -82,3 +82,11 @@ def test_results_do_not_depend_on_partitioning(spark):
     base = revenue.nation_trade_matrix(t).collect()
     reshaped = tables_from_frames({name: df.repartition(13) for name, df in t.items()})
     assert sorted(map(tuple, revenue.nation_trade_matrix(reshaped).collect())) == sorted(map(tuple, base))
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_windows_are_bounded_per_group(spark, name):
+    """A window collects a whole group in one task; every one must sit under a per-group limit."""
+    plan = plan_text(getattr(jobs, name)(spark, dataset_dir("sf0.01")))
+    if "Window" in plan.replace("WindowGroupLimit", ""):
+        assert "WindowGroupLimit" in plan, f"{name} plans an unbounded window"
