@@ -23,7 +23,7 @@ from supplyscope.functions.expressions import (
 )
 from supplyscope.operators.relational import top_k
 from supplyscope.sources.schemas import MONEY
-from supplyscope.sources.catalog import Tables
+from supplyscope.sources.catalog import Tables, broadcast_if_small
 
 
 def customer_geography(t: Tables) -> DataFrame:
@@ -37,7 +37,7 @@ def customer_geography(t: Tables) -> DataFrame:
     )
     return (
         t.buyer.select("c_name", "c_nationkey")
-        .join(F.broadcast(places.select("n_nationkey", "n_name", "r_name")), F.col("c_nationkey") == F.col("n_nationkey"))
+        .join(broadcast_if_small(places.select("n_nationkey", "n_name", "r_name")), F.col("c_nationkey") == F.col("n_nationkey"))
         .select(F.col("c_name").alias("customer_name"), F.col("n_name").alias("nation"), F.col("r_name").alias("region"))
         .orderBy(F.asc_nulls_last("customer_name"))
     )

@@ -18,7 +18,7 @@ from supplyscope.functions.expressions import (
     quarter_start,
     received_late,
 )
-from supplyscope.sources.catalog import Tables
+from supplyscope.sources.catalog import Tables, broadcast_if_small
 
 # Order priorities counted as high by the ship-mode lateness question.
 HIGH_PRIORITIES: tuple[str, ...] = ("1-URGENT", "2-HIGH")
@@ -161,7 +161,7 @@ def _sole_late_by_provider(t: Tables, status: str, nation: str | None) -> DataFr
     if nation is not None:
         nations = nations.where(F.col("n_name") == nation)
     providers = t.provider.select("s_suppkey", "s_name", "s_nationkey").join(
-        F.broadcast(nations), F.col("s_nationkey") == F.col("n_nationkey")
+        broadcast_if_small(nations), F.col("s_nationkey") == F.col("n_nationkey")
     )
     return sole_late_lines(t, status).join(providers, F.col("l_suppkey") == F.col("s_suppkey"))
 

@@ -33,7 +33,7 @@ from supplyscope.functions.expressions import (
     share,
 )
 from supplyscope.operators.relational import top_k, top_k_per_group
-from supplyscope.sources.catalog import Tables
+from supplyscope.sources.catalog import Tables, broadcast_if_small
 
 
 def _nation_names(t: Tables, key: str, name: str) -> DataFrame:
@@ -104,7 +104,7 @@ def _domestic_revenue(
     one row per provider and group however many lines a hot provider has.
     """
     buyers = t.buyer.select("c_custkey", "c_nationkey").join(
-        F.broadcast(nations), F.col("c_nationkey") == F.col("n_nationkey")
+        broadcast_if_small(nations), F.col("c_nationkey") == F.col("n_nationkey")
     )
     orders = t.purchase
     if start is not None:
@@ -292,7 +292,7 @@ def _trade_per_provider(t: Tables, first: DateLike, last: DateLike, buyer_nation
     carries one row per provider, nation and year, however hot a provider is.
     """
     buyers = t.buyer.select("c_custkey", "c_nationkey").join(
-        F.broadcast(buyer_nations), F.col("c_nationkey") == F.col("ck")
+        broadcast_if_small(buyer_nations), F.col("c_nationkey") == F.col("ck")
     )
     orders = t.purchase.select("o_orderkey", "o_custkey").join(buyers, F.col("o_custkey") == F.col("c_custkey"))
     return (
@@ -307,7 +307,7 @@ def _trade_per_provider(t: Tables, first: DateLike, last: DateLike, buyer_nation
 def _trade_by_nations(t: Tables, per_provider: DataFrame, provider_nations: DataFrame) -> DataFrame:
     """Provider-level trade sums rolled up to provider nation, buyer nation and year."""
     providers = t.provider.select("s_suppkey", "s_nationkey").join(
-        F.broadcast(provider_nations), F.col("s_nationkey") == F.col("sk")
+        broadcast_if_small(provider_nations), F.col("s_nationkey") == F.col("sk")
     )
     return (
         per_provider.join(providers, F.col("l_suppkey") == F.col("s_suppkey"))
@@ -374,7 +374,7 @@ def _market_lines(t: Tables, part_type: str, first: DateLike, last: DateLike, re
     regions = t.dimension("geo_region")
     if region is not None:
         regions = regions.where(F.col("r_name") == region)
-    buyer_nations = F.broadcast(
+    buyer_nations = broadcast_if_small(
         t.dimension("geo_nation")
         .join(regions, F.col("n_regionkey") == F.col("r_regionkey"))
         .select(F.col("n_nationkey").alias("bn"), "r_name")

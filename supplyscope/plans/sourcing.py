@@ -17,7 +17,7 @@ from supplyscope.functions.expressions import (
     name_matches,
 )
 from supplyscope.operators.relational import not_in, rows_at_group_min, top_k
-from supplyscope.sources.catalog import Tables
+from supplyscope.sources.catalog import Tables, broadcast_if_small
 
 # --------------------------------------------------------------------------- cheapest offers
 
@@ -37,7 +37,7 @@ def _regional_offers(t: Tables, size: int | None, type_suffix: str, region: str
     regions = t.dimension("geo_region")
     if region is not None:
         regions = regions.where(F.col("r_name") == region)
-    places = F.broadcast(
+    places = broadcast_if_small(
         t.dimension("geo_nation")
         .join(regions, F.col("n_regionkey") == F.col("r_regionkey"))
         .select("n_nationkey", "n_name", "r_name")
@@ -92,7 +92,7 @@ def _stock_values(t: Tables, nation: str | None) -> DataFrame:
     if nation is not None:
         nations = nations.where(F.col("n_name") == nation)
     providers = t.provider.select("s_suppkey", "s_nationkey").join(
-        F.broadcast(nations), F.col("s_nationkey") == F.col("n_nationkey")
+        broadcast_if_small(nations), F.col("s_nationkey") == F.col("n_nationkey")
     )
     return t.offer.join(providers, F.col("ps_suppkey") == F.col("s_suppkey")).select(
         "n_name", "ps_partkey", (F.col("ps_supplycost") * F.col("ps_availqty")).alias("stock_value")
@@ -137,7 +137,7 @@ def important_stock_all_nations(t: Tables, fraction: float | Decimal = Decimal("
     per_part = _stock_values(t, None).groupBy("n_name", "ps_partkey").agg(F.sum("stock_value").alias("value"))
     totals = per_part.groupBy(F.col("n_name").alias("tn")).agg(F.sum("value").alias("total"))
     return (
-        per_part.join(F.broadcast(totals), F.col("n_name") == F.col("tn"))
+        per_part.join(broadcast_if_small(totals), F.col("n_name") == F.col("tn"))
         .where(F.col("value") > decimal_lit(fraction) * F.col("total"))
         .select("n_name", "ps_partkey", "value")
         .orderBy("n_name", F.desc("value"), "ps_partkey")
@@ -260,7 +260,7 @@ def excess_stock_suppliers(
     if nation is not None:
         nations = nations.where(F.col("n_name") == nation)
     providers = t.provider.select("s_suppkey", "s_name", "s_address", "s_nationkey").join(
-        F.broadcast(nations), F.col("s_nationkey") == F.col("n_nationkey")
+        broadcast_if_small(nations), F.col("s_nationkey") == F.col("n_nationkey")
     )
     keys = _excess_stock_keys(t, name, match, start, months, ratio)
     kept = providers.join(keys, F.col("s_suppkey") == F.col("excess_key"), "left_semi")

@@ -61,6 +61,11 @@ def is_small(df: DataFrame) -> bool:
     return df.limit(SMALL_DIMENSION_ROWS + 1).count() <= SMALL_DIMENSION_ROWS
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` with a broadcast hint when :func:`is_small` holds, else unchanged for the planner."""
+    return F.broadcast(df) if is_small(df) else df
+
+
 class SchemaError(ValueError):
     """A stored table lacks a declared column or holds it in an unreadable type."""
 
