@@ -1,0 +1 @@
+"""Relational building blocks composed from Spark DataFrame operators."""
