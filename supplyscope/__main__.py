@@ -1,6 +1,7 @@
 """Run a job by name: ``python -m supplyscope run <job> <data folder> [--output PATH]``.
 
-``python -m supplyscope list`` prints the job names.  Under ``spark-submit``
+``python -m supplyscope list`` prints the job names and ``explain`` a job's
+physical plan.  Under ``spark-submit``
 the session takes its settings from the submit command; run directly, it
 starts a local session.
 """
@@ -33,12 +34,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("root", help="folder holding <table>.parquet for the eight tables")
     run.add_argument("--output", help="write the result here as Parquet instead of printing it")
     run.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
+    explain = sub.add_parser("explain", help="print a job's physical plan without running it")
+    explain.add_argument("job", choices=job_names())
+    explain.add_argument("root", help="folder holding <table>.parquet for the eight tables")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("\n".join(job_names()))
         return 0
     spark = SparkSession.builder.appName(f"supplyscope {args.job}").getOrCreate()
+    if args.command == "explain":
+        getattr(jobs, args.job)(spark, args.root).explain("formatted")
+        return 0
     result = getattr(jobs, args.job)(spark, args.root)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
