@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from supplyscope.functions.expressions import all_not_null, any_null
 from supplyscope.operators.relational import value_frequency
+from supplyscope.plans.concurrency import run_all
 from supplyscope.sources.catalog import Tables, load_tables
 from supplyscope.sources.schemas import TABLE_NAMES
 
@@ -203,19 +204,23 @@ def load_order_tables(spark: SparkSession, root: str, view_prefix: str | None =
     return t, row_counts(t)
 
 
-def dedupe_order_tables(t: Tables, output_root: str) -> DataFrame:
+def dedupe_order_tables(t: Tables, output_root: str, parallelism: int = 4) -> DataFrame:
     """Write one copy of every distinct row of each table to ``output_root/<table>``.
 
     Copies are rows equal in every column, nulls equal to nulls.  Each write
-    replaces that table's previous copy, so a rerun gives the same tables.
-    Returns rows read and rows written per table; the written counts are read
-    back from the stored copies.
+    replaces that table's previous copy, so a rerun gives the same tables; up
+    to ``parallelism`` tables are written at once.  Returns rows read and rows
+    written per table; the written counts are read back from the stored copies.
     """
+    root = output_root.rstrip("/")
+
+    def write(name: str) -> None:
+        t.table(name).dropDuplicates().write.mode("overwrite").parquet(f"{root}/{name}")
+
+    run_all(write, list(TABLE_NAMES), parallelism)
     frames = []
     for name, df in t.items():
-        target = f"{output_root.rstrip('/')}/{name}"
-        df.dropDuplicates().write.mode("overwrite").parquet(target)
-        written = df.sparkSession.read.parquet(target)
+        written = df.sparkSession.read.parquet(f"{root}/{name}")
         rows_in = df.agg(F.count(F.lit(1)).alias("rows_in"))
         rows_out = written.agg(F.count(F.lit(1)).alias("rows_out"))
         frames.append(_pair_counts(name, rows_in, rows_out))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyscope.plans import customers, fulfilment, quality, revenue, sourcing
+from supplyscope.plans.concurrency import run_all
 from supplyscope.sources.catalog import Tables
 from supplyscope.sources.storage import path_exists
 
@@ -52,23 +53,29 @@ def report_suite(
     output_root: str,
     reports: dict[str, Callable[[Tables], DataFrame]] | None = None,
     resume: bool = True,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Store every report under ``output_root/<report>`` and count the stored rows.
 
-    Returns one row per report, ``report_name`` and ``row_count``; a report
-    with no rows counts 0.
+    Up to ``parallelism`` reports are written at once, as concurrent Spark
+    jobs.  If a report fails the others still finish, and the first failure is
+    raised after them.  Returns one row per report, ``report_name`` and
+    ``row_count``; a report with no rows counts 0.
     """
     reports = STANDARD_REPORTS if reports is None else reports
     spark = t.purchase_line.sparkSession
     root = output_root.rstrip("/")
-    counts = []
-    for name, report in reports.items():
+
+    def store(name: str) -> None:
         target = f"{root}/{name}"
         if not (resume and path_exists(spark, f"{target}/_SUCCESS")):
-            report(t).write.mode("overwrite").parquet(target)
-        counts.append(
-            spark.read.parquet(target).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("report_name"), "row_count"
-            )
+            reports[name](t).write.mode("overwrite").parquet(target)
+
+    run_all(store, list(reports), parallelism)
+    counts = [
+        spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("report_name"), "row_count"
         )
+        for name in reports
+    ]
     return reduce(lambda a, b: a.unionByName(b), counts)
