@@ -15,6 +15,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from supplyscope import jobs
+from supplyscope.sources.storage import write_parquet_replacing
 
 
 def job_names() -> list[str]:
@@ -32,7 +33,9 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", choices=job_names())
     run.add_argument("root", help="folder holding <table>.parquet for the eight tables")
-    run.add_argument("--output", help="write the result here as Parquet instead of printing it")
+    run.add_argument(
+        "--output", help="write the result here as Parquet instead of printing it (replaces only its own earlier output)"
+    )
     run.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     explain = sub.add_parser("explain", help="print a job's physical plan without running it")
     explain.add_argument("job", choices=job_names())
@@ -48,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     result = getattr(jobs, args.job)(spark, args.root)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        write_parquet_replacing(result, args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

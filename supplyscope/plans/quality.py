@@ -19,6 +19,7 @@ from supplyscope.operators.relational import value_frequency
 from supplyscope.plans.concurrency import run_all
 from supplyscope.sources.catalog import Tables, load_tables
 from supplyscope.sources.schemas import TABLE_NAMES
+from supplyscope.sources.storage import write_parquet_replacing
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
@@ -215,7 +216,7 @@ def dedupe_order_tables(t: Tables, output_root: str, parallelism: int = 4) -> Da
     root = output_root.rstrip("/")
 
     def write(name: str) -> None:
-        t.table(name).dropDuplicates().write.mode("overwrite").parquet(f"{root}/{name}")
+        write_parquet_replacing(t.table(name).dropDuplicates(), f"{root}/{name}")
 
     run_all(write, list(TABLE_NAMES), parallelism)
     frames = []

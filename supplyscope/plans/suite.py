@@ -1,7 +1,7 @@
 """Run the 23 standard reports over one data set and store each result.
 
-Each report is written to its own folder with ``overwrite``, so a rerun
-replaces it.  A folder holding Spark's ``_SUCCESS`` marker is a finished
+Each report is written to its own folder, and a rerun replaces it (only
+ever a folder this library wrote; see ``write_parquet_replacing``).  A folder holding Spark's ``_SUCCESS`` marker is a finished
 report: with ``resume`` a restarted suite skips it and computes only the
 missing ones.  Writes go straight from the executors to storage; the driver
 only counts the stored rows.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from supplyscope.plans import customers, fulfilment, quality, revenue, sourcing
 from supplyscope.plans.concurrency import run_all
 from supplyscope.sources.catalog import Tables
-from supplyscope.sources.storage import path_exists
+from supplyscope.sources.storage import path_exists, write_parquet_replacing
 
 # The standard reports, with their default parameters, in the order of the question list.
 STANDARD_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
@@ -69,7 +69,7 @@ def report_suite(
     def store(name: str) -> None:
         target = f"{root}/{name}"
         if not (resume and path_exists(spark, f"{target}/_SUCCESS")):
-            reports[name](t).write.mode("overwrite").parquet(target)
+            write_parquet_replacing(reports[name](t), target)
 
     run_all(store, list(reports), parallelism)
     counts = [

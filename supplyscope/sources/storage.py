@@ -85,3 +85,39 @@ def list_numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
         if name.startswith(prefix) and name[len(prefix):].isdigit():
             numbers.append(int(name[len(prefix):]))
     return numbers
+
+
+MARKER_PREFIX = "_supplyscope."
+
+
+class ForeignOutputError(FileExistsError):
+    """An output folder exists that this library did not write; it is never replaced."""
+
+
+def _marker(path: str) -> str:
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/{MARKER_PREFIX}{name}"
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(hpath, True).close()
+
+
+def write_parquet_replacing(df, path: str) -> None:
+    """Write ``df`` as Parquet at ``path``, replacing an earlier output of this library there.
+
+    Before the first write a marker file is left beside the folder (a name
+    starting with ``_``, which Spark's readers skip).  An existing folder
+    without that marker was not written here and is never replaced: the write
+    fails with :class:`ForeignOutputError` instead.
+    """
+    spark = df.sparkSession
+    marker = _marker(path)
+    if path_exists(spark, path) and not path_exists(spark, marker):
+        raise ForeignOutputError(f"{path} exists and was not written by this library; refusing to replace it")
+    if not path_exists(spark, marker):
+        _touch(spark, marker)
+    df.write.mode("overwrite").parquet(path)

@@ -34,7 +34,7 @@ from supplyscope.functions.expressions import net_revenue
 from supplyscope.plans.fulfilment import late_receipt_counts
 from supplyscope.sources.catalog import Tables
 from supplyscope.sources.schemas import PURCHASE_LINE
-from supplyscope.sources.storage import list_numbered, path_exists
+from supplyscope.sources.storage import list_numbered, path_exists, write_parquet_replacing
 
 # Columns that identify an order line: rows equal in them are copies of one line.
 LINE_KEY: tuple[str, ...] = ("l_orderkey", "l_linenumber")
@@ -136,10 +136,10 @@ class BatchLog:
         return f"{self.path}/_snapshots"
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+        write_parquet_replacing(batch, f"{self.path}/{BATCH_COLUMN}={batch_id}")
         if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
             spark = batch.sparkSession
-            self.latest(spark, upto=batch_id).write.mode("overwrite").parquet(f"{self._snapshots}/upto={batch_id}")
+            write_parquet_replacing(self.latest(spark, upto=batch_id), f"{self._snapshots}/upto={batch_id}")
 
     def _newest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
         found = [

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
 from supplyscope.sources import storage
 
 
@@ -21,10 +25,23 @@ def test_fresh_folders_differ_per_run(spark):
 
 
 def test_listing_numbered_entries(spark, scratch_dir):
-    import os
-
     for n in (3, 10, 7):
         os.makedirs(os.path.join(scratch_dir, f"upto={n}"))
     os.makedirs(os.path.join(scratch_dir, "other"))
     assert sorted(storage.list_numbered(spark, scratch_dir, "upto=")) == [3, 7, 10]
     assert storage.list_numbered(spark, os.path.join(scratch_dir, "missing"), "upto=") == []
+
+
+def test_replacing_writes_only_replace_own_folders(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "copy")
+    df = spark.range(3)
+    storage.write_parquet_replacing(df, target)
+    storage.write_parquet_replacing(spark.range(5), target)
+    assert spark.read.parquet(target).count() == 5
+    foreign = os.path.join(scratch_dir, "kept")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "data.txt"), "w") as f:
+        f.write("not written by the library")
+    with pytest.raises(storage.ForeignOutputError):
+        storage.write_parquet_replacing(df, foreign)
+    assert os.path.exists(os.path.join(foreign, "data.txt"))
