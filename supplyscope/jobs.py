@@ -226,6 +226,11 @@ def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.orphan_reference_check(load_tables(spark, root))
 
 
+def late_delivery_by_provider_month(spark: SparkSession, root: str) -> DataFrame:
+    """Lines received, received late and mean days late per provider and receipt month."""
+    return fulfilment.late_delivery_by_provider_month(load_tables(spark, root))
+
+
 # --------------------------------------------------------------------------- one SQL feature each
 
 

@@ -185,3 +185,38 @@ def sole_late_suppliers_all_nations(t: Tables, status: str = "F") -> DataFrame:
         .agg(F.sum("late_lines").alias("numwait"))
         .orderBy("n_name", F.desc("numwait"), "s_name")
     )
+
+
+# --------------------------------------------------------------------------- late deliveries per provider
+
+
+def late_delivery_by_provider_month(t: Tables) -> DataFrame:
+    """Per provider and receipt month: lines received, lines received late and mean days late.
+
+    Days late is ``l_receiptdate - l_commitdate`` over the late lines; lines
+    without a receipt date are not received and count nowhere.  Lines are
+    summed per provider key and month first, so a provider with a large share
+    of the lines folds map-side; names are joined to that small result (a
+    repeated provider row counts its lines again, as in a row-by-row join).
+    """
+    late = received_late()
+    days_late = F.when(late, F.datediff("l_receiptdate", "l_commitdate"))
+    per_provider = (
+        t.purchase_line.where(F.col("l_receiptdate").isNotNull())
+        .groupBy("l_suppkey", month_start("l_receiptdate").alias("receipt_month"))
+        .agg(
+            F.count(F.lit(1)).alias("received_lines"),
+            F.count_if(late).alias("late_lines"),
+            F.sum(days_late).alias("days_late"),
+        )
+    )
+    return (
+        per_provider.join(t.provider.select("s_suppkey", "s_name"), F.col("l_suppkey") == F.col("s_suppkey"))
+        .groupBy("s_suppkey", "s_name", "receipt_month")
+        .agg(
+            F.sum("received_lines").alias("received_lines"),
+            F.sum("late_lines").alias("late_lines"),
+            F.try_divide(F.sum("days_late").cast("double"), F.sum("late_lines")).alias("mean_days_late"),
+        )
+        .orderBy("s_suppkey", "receipt_month")
+    )

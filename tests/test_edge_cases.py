@@ -354,3 +354,18 @@ def test_key_profile_detects_repeats_and_nulls(spark):
         False,
     )
     assert got["buyer"].row_count == 0 and got["buyer"].max_frequency == 0 and got["buyer"].is_unique
+
+
+def test_late_delivery_by_provider_month(spark):
+    t = make_tables(
+        spark,
+        provider=[{"s_suppkey": 1, "s_name": "P1"}],
+        purchase_line=[
+            line(1, 1, l_suppkey=1, l_commitdate=d("1995-03-01"), l_receiptdate=d("1995-03-05")),
+            line(1, 2, l_suppkey=1, l_commitdate=d("1995-03-01"), l_receiptdate=d("1995-03-11")),
+            line(1, 3, l_suppkey=1, l_commitdate=d("1995-03-20"), l_receiptdate=d("1995-03-10")),
+            line(1, 4, l_suppkey=1, l_commitdate=d("1995-03-20"), l_receiptdate=None),
+        ],
+    )
+    # three received lines in March, two late by 4 and 10 days; the unreceived line counts nowhere
+    assert rows(fulfilment.late_delivery_by_provider_month(t)) == [(1, "P1", d("1995-03-01"), 3, 2, 7.0)]
