@@ -221,7 +221,7 @@ def dedupe_order_tables(t: Tables, output_root: str, parallelism: int = 4) -> Da
     run_all(write, list(TABLE_NAMES), parallelism)
     frames = []
     for name, df in t.items():
-        written = df.sparkSession.read.parquet(f"{root}/{name}")
+        written = df.sparkSession.read.schema(df.schema).parquet(f"{root}/{name}")
         rows_in = df.agg(F.count(F.lit(1)).alias("rows_in"))
         rows_out = written.agg(F.count(F.lit(1)).alias("rows_out"))
         frames.append(_pair_counts(name, rows_in, rows_out))

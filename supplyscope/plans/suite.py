@@ -72,10 +72,12 @@ def report_suite(
             write_parquet_replacing(reports[name](t), target)
 
     run_all(store, list(reports), parallelism)
+    # Each report's plan gives its schema, so counting the stored rows needs no schema inference.
     counts = [
-        spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("report_name"), "row_count"
-        )
+        spark.read.schema(reports[name](t).schema)
+        .parquet(f"{root}/{name}")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("report_name"), "row_count")
         for name in reports
     ]
     return reduce(lambda a, b: a.unionByName(b), counts)
