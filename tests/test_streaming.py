@@ -44,21 +44,23 @@ def _same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-@pytest.mark.parametrize("files_per_batch", [None, 1])
-def test_line_ingest_keeps_one_copy_across_restarts(spark, scratch_dir, files_per_batch):
+@pytest.mark.parametrize(
+    "files_per_batch, dedupe_on", [(None, streams.LINE_KEY), (1, streams.LINE_KEY), (2, None)]
+)
+def test_line_ingest_keeps_one_copy_across_restarts(spark, scratch_dir, files_per_batch, dedupe_on):
     incoming = os.path.join(scratch_dir, "incoming")
     table = os.path.join(scratch_dir, "lines")
     checkpoint = os.path.join(scratch_dir, "checkpoint")
     for first in (True, False):
         _write_arrivals(incoming, first)
         streams.start_line_ingest(
-            spark, incoming, table, checkpoint, max_files_per_trigger=files_per_batch
+            spark, incoming, table, checkpoint, dedupe_on=dedupe_on, max_files_per_trigger=files_per_batch
         ).awaitTermination()
     stored = streams.read_line_table(spark, table)
     assert stored.schema == streams.PURCHASE_LINE
     _same(stored, _distinct_lines(spark))
     # a third run with nothing new leaves the table as it is
-    streams.start_line_ingest(spark, incoming, table, checkpoint).awaitTermination()
+    streams.start_line_ingest(spark, incoming, table, checkpoint, dedupe_on=dedupe_on).awaitTermination()
     _same(streams.read_line_table(spark, table), _distinct_lines(spark))
 
 
