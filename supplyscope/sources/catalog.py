@@ -13,6 +13,7 @@ never read.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -136,15 +137,18 @@ class Tables:
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._loader = loader
         self._small: dict[str, bool] = {}
+        # Reports of one suite may run in several driver threads at once.
+        self._lock = threading.RLock()
 
     def table(self, name: str) -> DataFrame:
         if name not in TABLE_SCHEMAS:
             raise KeyError(f"unknown table {name!r}; expected one of {', '.join(TABLE_NAMES)}")
-        if name not in self._frames:
-            if self._loader is None:
-                raise KeyError(f"table {name!r} was not given")
-            self._frames[name] = self._loader(name)
-        return self._frames[name]
+        with self._lock:
+            if name not in self._frames:
+                if self._loader is None:
+                    raise KeyError(f"table {name!r} was not given")
+                self._frames[name] = self._loader(name)
+            return self._frames[name]
 
     geo_region = property(lambda self: self.table("geo_region"))
     geo_nation = property(lambda self: self.table("geo_nation"))
@@ -165,9 +169,11 @@ class Tables:
         bound the hint is withheld and the planner decides.
         """
         df = self.table(name)
-        if name not in self._small:
-            self._small[name] = is_small(df)
-        return F.broadcast(df) if self._small[name] else df
+        with self._lock:
+            if name not in self._small:
+                self._small[name] = is_small(df)
+            small = self._small[name]
+        return F.broadcast(df) if small else df
 
     def register_views(self, prefix: str = "") -> None:
         """Register each table as a temporary view, for ad hoc ``spark.sql``."""
