@@ -43,8 +43,10 @@ PIECES = (
 class WordTokenizer:
     """Token ids of whole texts, through a cache of the ids of space-separated words.
 
-    It holds for tokenizers whose tokens never span a space and whose normalizer
-    treats every word by itself.  Ids are little-endian unsigned 32-bit integers.
+    It holds for tokenizers that lower-case texts, split them into runs of letters
+    and runs of signs, and let no token span a space.  A run of plain letters is
+    then coded by the vocabulary alone, without normalizing and splitting it first.
+    Ids are little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, path: str, cached_words: int = CACHED_WORDS):
@@ -52,16 +54,33 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._bytes = [i.to_bytes(ID_BYTES, "little") for i in range(self._tokenizer.get_vocab_size())]
         self._cached_words = cached_words
         self._cache: dict[str, bytes] = {}
 
+    def _signs(self, signs: str) -> bytes:
+        if signs not in self._cache:
+            self._learn([signs])
+        return self._cache[signs]
+
+    def _learn(self, words: Sequence[str]) -> None:
+        """Put the ids of new words into the cache."""
+        code, run, others = self._bytes, self._tokenizer.model.tokenize, []
+        for word in words:
+            letters = word.rstrip(".,")
+            if letters.isalpha() and letters.isascii():
+                ids = b"".join([code[t.id] for t in run(letters.lower())])
+                self._cache[word] = ids if letters == word else ids + self._signs(word[len(letters) :])
+            else:
+                others.append(word)
+        for word, coded in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self._cache[word] = b"".join([code[i] for i in coded.ids])
+
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self._cache) > self._cached_words:
             self._cache = {}
-        new = list(set().union(*split).difference(self._cache)) if split else []
-        for word, coded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._cache[word] = b"".join(i.to_bytes(ID_BYTES, "little") for i in coded.ids)
+        self._learn(list(set().union(*split).difference(self._cache)))
         return [b"".join(map(self._cache.__getitem__, words)) for words in split]
 
 
