@@ -205,6 +205,13 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, words: int =
     return read.select("doc_id", "set_id").join(of_set, "set_id").select("doc_id", "class_id", "n_links")
 
 
+def first_of_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The row of ``docs`` that gave each class of :func:`similar_texts` its name; repeated rows are kept once."""
+    names = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("class_id").alias("name of the class")).distinct()
+    kept = docs.join(names, F.col("doc_id").eqNullSafe(F.col("name of the class")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"])
+
+
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies of every document, on five-word n-grams with a similarity of 0.8 or more."""
     return similar_texts(read_table(spark, folder, "documents"))

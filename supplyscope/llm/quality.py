@@ -166,16 +166,18 @@ def rate(docs: DataFrame, model: OrdinalModel, wanted: int) -> DataFrame:
     return packed.select(*kept, both["expected_grade"].alias("expected_grade"), both["chance"].alias("chance"))
 
 
-def rated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with the grade of their label: toxic, poor or good."""
-    labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("labelled"), "quality", "toxic")
+def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts of labelled documents with their grade: toxic, poor or good.
+
+    Labels that say neither are left out.
+    """
     grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, GOOD)
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return docs.join(labels, F.col("doc_id") == F.col("labelled")).select("doc_id", "text", grade.alias("grade"))
+    labels = labels.select("doc_id", grade.alias("grade")).where("grade is not null").distinct()
+    return docs.select("doc_id", "text").join(labels, "doc_id").select("text", "grade")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade and chance of being good for every document, and whether it is kept."""
-    model = fit(rated_documents(spark, folder), n_grades=3)
-    rated = rate(read_table(spark, folder, "documents").select("doc_id", "text"), model, GOOD)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    rated = rate(docs, fit(graded(docs, read_table(spark, folder, "labels")), n_grades=3), GOOD)
     return rated.select("doc_id", "expected_grade", "chance", (F.col("chance") >= 0.5).alias("keep"))

@@ -120,6 +120,40 @@ def scan_versions(versions: DataFrame, path: str, text: str, ledger: str, rules:
     return result.select(F.col("path").alias(path), "blob", F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings"))
 
 
+def merged(spans: Iterable[Span]) -> list[Span]:
+    """``spans`` with overlapping and touching ones made one, the last first."""
+    runs: list[Span] = []
+    for start, end in sorted(spans):
+        if runs and start <= runs[-1][1]:
+            runs[-1] = (runs[-1][0], max(end, runs[-1][1]))
+        else:
+            runs.append((start, end))
+    return runs[::-1]
+
+
+def redacted(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES, placeholder: str = "[secret]") -> DataFrame:
+    """``docs`` (``doc_id``, ``text``, ``n_chars`` and others) with each secret in its texts replaced by ``placeholder``.
+
+    ``n_chars`` follows the new text.  Documents without secrets stay as they are.
+    """
+
+    def runs(findings: pd.Series) -> pd.Series:
+        return pd.Series([[{"start": s, "length": e - s} for s, e in merged((f["start"], f["end"]) for f in own)] for own in findings], dtype=object)
+
+    found = scan_versions(docs, "doc_id", "text", ledger, rules).where(F.size("findings") > 0)
+    found = found.dropDuplicates(["blob"]).select(
+        F.col("blob").alias("blob of the text"),
+        F.pandas_udf(runs, "array<struct<start:int,length:int>>")("findings").alias("runs in the text"),
+    )
+    joined = docs.join(found, F.unhex(F.sha2(text_or_empty(), 256)) == F.col("blob of the text"), "left")
+    # The last run goes first, so that the places of the others stay right.
+    hidden = F.aggregate("runs in the text", F.col("text"), lambda t, r: F.overlay(t, F.lit(placeholder), r["start"] + 1, r["length"]))
+    dirty = F.col("runs in the text").isNotNull()
+    new = {"text": F.when(dirty, hidden).otherwise(F.col("text"))}
+    new["n_chars"] = F.when(dirty, F.length(new["text"])).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    return joined.withColumns(new).select(*docs.columns)
+
+
 def _joined(findings: Column) -> Column:
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
