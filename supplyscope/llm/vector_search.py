@@ -8,8 +8,8 @@ their estimated chance of holding a neighbour, until the chances add up to the
 table's target.  The candidates of all tables are merged and ranked by the exact
 inner product of the original vectors.
 
-Cells and the queries that visit them are dealt to tasks in blocks of bounded
-size, so a cell with very many vectors is shared by many tasks.
+Cells are dealt to blocks of vectors.  A cell larger than a block is split over
+several, and a block that very many queries visit is searched by several tasks.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from supplyscope.llm.common import read_table, stored
 
 SAMPLE_ROWS = 4096
 CELL_ROWS = 2000
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 32_768
 STEP = 1.5
 ERF = np.vectorize(math.erf, otypes=[float])
 
@@ -38,6 +38,7 @@ class Index:
 
     projections: np.ndarray  # table, hash, component
     shifts: np.ndarray  # table, hash
+    rows: int
     norm: float
     neighbour_distance: float
     chance: float
@@ -50,13 +51,21 @@ class Index:
         return np.einsum("thc,nc->nth", self.projections, unit) / STEP + self.shifts
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
-        """The cell of each vector in each table: (vector, table, hash)."""
+        """The cell of each vector in each table: (vector, table)."""
         scaled = vectors / self.norm
         rest = np.sqrt(np.maximum(0.0, 1.0 - np.square(scaled).sum(axis=1)))
-        return np.floor(self._positions(np.column_stack([scaled, rest]))).astype(np.int64)
-
-    def probes(self, query: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Per table, the cells that ``query`` visits, most promising first."""
+        return self._names(np.floor(self._positions(np.column_stack([scaled, rest]))).astype(np.int64))
+
+    def _names(self, steps: np.ndarray) -> np.ndarray:
+        """One number per table and cell, from the steps (vector, table, hash) of its hashes."""
+        names = np.broadcast_to(np.arange(steps.shape[1], dtype=np.int64), steps.shape[:2]).copy()
+        for hash_steps in np.moveaxis(steps, 2, 0):
+            names = (names * 1_000_003) ^ hash_steps
+        return names
+
+    def probes(self, query: np.ndarray) -> np.ndarray:
+        """The cells that ``query`` visits: table by table, the most promising first."""
+        visited = []
         unit = np.append(query / np.linalg.norm(query), 0.0)
         spread = self.neighbour_distance / STEP * math.sqrt(2.0)
         reach = math.ceil(3 * self.neighbour_distance / STEP) + 1
@@ -74,7 +83,10 @@ class Index:
                 total = np.cumsum(chance)
                 if total[-1] >= self.chance:
                     break
-            yield table, cells[: int(np.searchsorted(total, self.chance)) + 1]
+            steps = np.zeros((np.searchsorted(total, self.chance) + 1, self.tables, len(at)), dtype=np.int64)
+            steps[:, table] = cells[: len(steps)]
+            visited.append(self._names(steps)[:, table])
+        return np.concatenate(visited)
 
 
 def _usable(vector: str) -> Column:
@@ -103,7 +115,7 @@ def fit_index(vectors: DataFrame, k: int, tables: int = 2, recall: float = 0.97,
     hashes = max(0, round(math.log2(max(1.0, rows / CELL_ROWS)) / bits))
     random = np.random.default_rng(seed)
     projections = random.standard_normal((tables, hashes, sample.shape[1] + 1))
-    return Index(projections, random.random((tables, hashes)), float(largest), distance, 1 - (1 - recall) ** (1 / tables))
+    return Index(projections, random.random((tables, hashes)), rows, float(largest), distance, 1 - (1 - recall) ** (1 / tables))
 
 
 def _inner(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -112,21 +124,32 @@ def _inner(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
 
 
 def _best(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` nearest vectors of a block for each of its queries."""
+    """The ``k`` nearest vectors in the visited cells of a block, for each of its queries."""
     found: list[tuple] = []
     if len(vectors) and len(queries):
-        ids, all_vectors = vectors["id"].to_numpy(), np.stack(vectors["vector"].to_numpy())
-        all_queries = np.stack(queries["vector"].to_numpy())
-        near = all_queries @ all_vectors.T
-        for q, query, scores in zip(queries["id"], all_queries, near):
-            scores[ids == q] = -np.inf
-            least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-            slack = 1e-12 * (1 + abs(least)) * len(query) if np.isfinite(least) else 0.0
-            among = np.flatnonzero((scores >= least - slack) & (ids != q))
-            exact = _inner(all_vectors[among], query)
-            for i in np.lexsort((ids[among], -exact))[:k]:
-                found.append((q, ids[among[i]], exact[i]))
-    return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
+        vectors = vectors.sort_values("cell")
+        ids, held = vectors["id"].to_numpy(), np.stack(vectors["vector"].to_numpy())
+        cells, starts = np.unique(vectors["cell"].to_numpy(), return_index=True)
+        range_of = dict(zip(cells.tolist(), zip(starts.tolist(), [*starts[1:].tolist(), len(ids)])))
+        for q, query, visited in zip(queries["id"], queries["vector"], queries["cells"]):
+            ranges = [range_of[c] for c in visited if c in range_of]
+            if not ranges:
+                continue
+            at = np.concatenate([np.arange(a, b) for a, b in ranges])
+            scores = np.concatenate([held[a:b] @ query for a, b in ranges])
+            # A vector can be in a visited cell of several tables.
+            once = np.unique(ids[at], return_index=True)[1]
+            once = once[ids[at[once]] != q]
+            at, scores = at[once], scores[once]
+            if len(at) > k:
+                # Products that differ by rounding alone are told apart below.
+                least = np.partition(scores, -k)[-k]
+                at = at[scores >= least - 1e-12 * len(query) * (1 + abs(least))]
+            exact = _inner(held[at], query)
+            for i in np.lexsort((ids[at], -exact))[:k]:
+                found.append((q, ids[at[i]], exact[i]))
+    result = pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+    return result.astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
 
 def nearest(rows: DataFrame, is_query: Column, k: int = 20, tables: int = 2, recall: float = 0.97) -> DataFrame:
@@ -150,34 +173,33 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, tables: int = 2, rec
 
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 4096):
-                part = batch.iloc[at : at + 4096]
-                found = index.cells(np.stack(part["vector"].to_numpy()))
-                for table in range(index.tables):
-                    yield pd.DataFrame({"id": part["id"], "vector": part["vector"], "cell": [[table, *c] for c in found[:, table]]})
+            found = index.cells(np.stack(batch["vector"].to_numpy()))
+            for own in found.T:
+                yield pd.DataFrame({"id": batch["id"], "vector": batch["vector"], "cell": own})
 
     def probes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for i, vector in zip(batch["id"], batch["vector"]):
-                visited = [[table, *c] for table, own in index.probes(vector) for c in own]
-                yield pd.DataFrame({"id": i, "vector": [vector] * len(visited), "cell": visited})
-
-    placed = "id long, vector array<double>, cell array<long>"
-    held = stored(usable.select("id", "vector").mapInPandas(cells, placed), "vector-cells")
-    visits = usable.where("is_query").select("id", "vector").mapInPandas(probes, placed)
-    filled = held.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
-    visits = stored(visits.join(filled, "cell"), "vector-probes")
-    asked = visits.groupBy("cell").agg(F.first("parts").alias("parts"), F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("query_parts"))
-
-    # Every block of a cell's vectors meets every block of its queries.
-    share = lambda parts: F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
-    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-    vectors = held.join(asked, "cell").select("id", "vector", "cell", share("parts").alias("part"), every("query_parts").alias("query_part"))
-    queries = visits.join(asked.drop("parts"), "cell").select(
-        "id", "vector", "cell", every("parts").alias("part"), share("query_parts").alias("query_part")
-    )
-    block = ["cell", "part", "query_part"]
-    found = vectors.groupBy(*block).cogroup(queries.groupBy(*block)).applyInPandas(lambda v, q: _best(v, q, k), schema)
+            visited = [index.probes(v) for v in batch["vector"]]
+            yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), [len(v) for v in visited]), "cell": np.concatenate(visited)})
+
+    held = stored(usable.select("id", "vector").mapInPandas(cells, "id long, vector array<double>, cell long"), "vector-cells")
+    asking = usable.where("is_query").select("id", "vector").dropDuplicates(["id"])
+    visits = asking.mapInPandas(probes, "id long, cell long")
+    pieces = held.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("pieces"))
+    blocks = math.ceil(index.rows * index.tables / BLOCK_ROWS)
+    block = F.pmod(F.xxhash64("cell", "piece"), F.lit(blocks)).cast("int").alias("block")
+
+    visits = visits.join(pieces, "cell").select("id", "cell", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
+    visits = visits.select("id", "cell", block).groupBy("id", "block").agg(F.collect_set("cell").alias("cells"))
+    queries = stored(visits.join(asking, "id"), "vector-queries")
+    shares = queries.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("shares"))
+    part = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+
+    vectors = held.join(pieces, "cell").select("id", "vector", "cell", part("pieces").alias("piece")).select("id", "vector", "cell", block)
+    vectors = vectors.join(shares, "block").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares")
+    queries = queries.join(shares, "block").withColumn("share", part("shares")).drop("shares")
+    both = vectors.groupBy("block", "share").cogroup(queries.groupBy("block", "share"))
+    found = both.applyInPandas(lambda v, q: _best(v, q, k), schema)
     merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
