@@ -82,7 +82,7 @@ def fit_ordinal(
     features: list[np.ndarray], grades: np.ndarray, n_grades: int, steps: int = 120, rate: float = 0.05, penalty: float = 2e-4
 ) -> OrdinalModel:
     """Maximum likelihood with an absolute-value penalty on the weights, by Adam over all examples."""
-    lengths = np.array([len(f) for f in features])
+    lengths = np.array([len(f) for f in features], dtype=np.int64)
     index = np.concatenate(features) if len(features) else np.zeros(0, dtype=np.int32)
     row = np.repeat(np.arange(len(features)), lengths)
     common = np.bincount(index, minlength=BUCKETS) >= 3
