@@ -1,4 +1,4 @@
-"""Run a job by name: ``python -m supplyscope run <job> <data folder> [--output PATH]``.
+"""Run a job by name: ``python -m supplyscope run <job> <data folder> [name=value ...] [--output PATH]``.
 
 ``python -m supplyscope list`` prints the job names and ``explain`` a job's
 physical plan.  Under ``spark-submit``
@@ -9,7 +9,6 @@ starts a local session.
 from __future__ import annotations
 
 import argparse
-import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -19,11 +18,7 @@ from supplyscope.sources.storage import write_parquet_replacing
 
 
 def job_names() -> list[str]:
-    return sorted(
-        name
-        for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_") and name != "arriving_line_files"
-    )
+    return sorted(jobs.JOBS)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -33,6 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", choices=job_names())
     run.add_argument("root", help="folder holding <table>.parquet for the eight tables")
+    run.add_argument("parameters", nargs="*", metavar="name=value", help="parameters of the report, such as region=EASTHOLD")
     run.add_argument(
         "--output", help="write the result here as Parquet instead of printing it (replaces only its own earlier output)"
     )
@@ -40,16 +36,22 @@ def main(argv: list[str] | None = None) -> int:
     explain = sub.add_parser("explain", help="print a job's physical plan without running it")
     explain.add_argument("job", choices=job_names())
     explain.add_argument("root", help="folder holding <table>.parquet for the eight tables")
+    explain.add_argument("parameters", nargs="*", metavar="name=value", help="parameters of the report")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("\n".join(job_names()))
         return 0
+    try:
+        given = dict(p.split("=", 1) for p in args.parameters)
+        parameters = jobs.parameter_values(args.job, given)
+    except ValueError as fault:
+        parser.error(str(fault) if "parameter" in str(fault) else "parameters are given as name=value")
     spark = SparkSession.builder.appName(f"supplyscope {args.job}").getOrCreate()
     if args.command == "explain":
-        getattr(jobs, args.job)(spark, args.root).explain("formatted")
+        jobs.JOBS[args.job](spark, args.root, **parameters).explain("formatted")
         return 0
-    result = getattr(jobs, args.job)(spark, args.root)
+    result = jobs.JOBS[args.job](spark, args.root, **parameters)
     if args.output:
         write_parquet_replacing(result, args.output)
     else:

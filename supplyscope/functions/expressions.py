@@ -11,6 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 DateLike = str | dt.date
 
@@ -43,6 +44,20 @@ def decimal_lit(value: float | int | str | Decimal) -> Column:
     return F.lit(value if isinstance(value, Decimal) else Decimal(str(value)))
 
 
+def exceeds_share(value: Column, fraction: float | int | str | Decimal, total: Column) -> Column:
+    """Whether ``value`` is above ``fraction * total``, for money sums, without rounding.
+
+    Spark rounds a decimal product that needs more than 38 digits.  The sums are
+    therefore compared with as many whole digits as leave room for all decimals of
+    the fraction; a sum too large for that is an error, never a wrong answer.
+    """
+    part = fraction if isinstance(fraction, Decimal) else Decimal(str(fraction))
+    decimals = max(0, -part.as_tuple().exponent)
+    whole = max(1, part.adjusted() + 1)
+    money = DecimalType(37 - decimals - whole, 2)
+    return value.cast(money) > F.lit(part) * total.cast(money)
+
+
 def net_revenue(price: str = "l_extendedprice", discount: str = "l_discount") -> Column:
     """``price * (1 - discount)``: exact decimal, null when either term is null."""
     return F.col(price) * (F.lit(1) - F.col(discount))

@@ -1,452 +1,277 @@
 """Runnable jobs: every report and data job as a function of a session and a data folder.
 
-Each job reads the tables below ``root`` (``<table>.parquet`` files or
-folders) and returns a lazy DataFrame; jobs that store results put them under
-the session's shared checkpoint folder (see
-:mod:`supplyscope.sources.storage`).  ``python -m supplyscope`` runs any of
-them by name.
+Each job reads the tables below ``root`` (``<table>.parquet`` files or folders),
+takes the parameters of its report by name and returns a DataFrame.  Jobs that
+store results keep them under the session's shared checkpoint folder, in one
+folder per job and input (see :mod:`supplyscope.sources.storage`), where a later
+run finds them.  ``python -m supplyscope`` runs any of them by name.
 """
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from decimal import Decimal
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyscope.plans import customers, fulfilment, quality, revenue, sourcing, sql_features, suite
-from supplyscope.sources.catalog import load_tables
+from supplyscope.plans import customers, fulfilment, marts, quality, revenue, sourcing, sql_features, suite
+from supplyscope.sources.catalog import Tables, load_tables
 from supplyscope.sources.storage import is_directory, job_dir
 from supplyscope.streaming import lines as streams
 
+JOBS: dict[str, Callable[..., DataFrame]] = {}
+
+
+def listed(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make ``job`` available by name on the command line."""
+    JOBS[job.__name__] = job
+    return job
+
+
+def report_job(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The job that loads the tables of a folder and runs ``report`` with the given parameters."""
+
+    @wraps(report)
+    def job(spark: SparkSession, root: str, **parameters) -> DataFrame:
+        return report(load_tables(spark, root), **parameters)
+
+    return listed(job)
+
+
+def parameter_values(job: str, given: Mapping[str, str]) -> dict[str, object]:
+    """Parameters given as text, in the types of the job's defaults.
+
+    Several values are separated by commas and ``none`` stands for no value.  An
+    unknown name is an error.
+    """
+    parameters = inspect.signature(JOBS[job]).parameters
+    known = {n: p.default for n, p in parameters.items() if p.default is not p.empty}
+    values: dict[str, object] = {}
+    for name, text in given.items():
+        if name not in known:
+            raise ValueError(f"{job} has no parameter {name!r}; it takes {', '.join(known) or 'none'}")
+        default = known[name]
+        if text.lower() == "none":
+            values[name] = None
+        elif isinstance(default, tuple):
+            of = type(default[0]) if default else str
+            values[name] = tuple(of(v) for v in text.split(","))
+        elif isinstance(default, (int, float, Decimal)):
+            values[name] = type(default)(text)
+        elif "int" in str(parameters[name].annotation):
+            values[name] = int(text)
+        else:
+            values[name] = text
+    return values
+
+
+customer_geography = report_job(customers.customer_geography)
+returned_item_losses = report_job(customers.returned_item_losses)
+returned_item_losses_by_quarter = report_job(customers.returned_item_losses_by_quarter)
+order_count_distribution = report_job(customers.order_count_distribution)
+large_volume_orders = report_job(customers.large_volume_orders)
+large_volume_orders_top100 = report_job(customers.large_volume_orders_top100)
+dormant_customers = report_job(customers.dormant_customers)
+dormant_customers_all_codes = report_job(customers.dormant_customers_all_codes)
+dormant_customers_since = report_job(customers.dormant_customers_since)
+returned_item_losses_since = report_job(customers.returned_item_losses_since)
+buyer_cohort_retention = report_job(customers.buyer_cohort_retention)
+
+shipping_priority = report_job(revenue.shipping_priority)
+shipping_priority_by_segment = report_job(revenue.shipping_priority_by_segment)
+local_supplier_volume = report_job(revenue.local_supplier_volume)
+local_supplier_volume_all_regions = report_job(revenue.local_supplier_volume_all_regions)
+bundle_revenue = report_job(revenue.bundle_revenue)
+bundle_revenue_med_case = report_job(revenue.bundle_revenue_med_case)
+top_part_revenue = report_job(revenue.top_part_revenue)
+most_sold_part_revenue = report_job(revenue.most_sold_part_revenue)
+top_part_revenue_by_year = report_job(revenue.top_part_revenue_by_year)
+nation_trade_volume = report_job(revenue.nation_trade_volume)
+nation_trade_both_ways = report_job(revenue.nation_trade_both_ways)
+nation_trade_matrix = report_job(revenue.nation_trade_matrix)
+market_share = report_job(revenue.market_share)
+market_share_all_nations = report_job(revenue.market_share_all_nations)
+product_profit = report_job(revenue.product_profit)
+promo_revenue_share = report_job(revenue.promo_revenue_share)
+promo_revenue_share_monthly = report_job(revenue.promo_revenue_share_monthly)
+small_quantity_revenue = report_job(revenue.small_quantity_revenue)
+small_quantity_revenue_per_part = report_job(revenue.small_quantity_revenue_per_part)
+pricing_summary = report_job(revenue.pricing_summary)
+top_revenue_providers_by_quarter = report_job(revenue.top_revenue_providers_by_quarter)
+products_bought_together = report_job(revenue.products_bought_together)
+
+ship_mode_lateness = report_job(fulfilment.ship_mode_lateness)
+ship_mode_lateness_by_year = report_job(fulfilment.ship_mode_lateness_by_year)
+late_order_priority = report_job(fulfilment.late_order_priority)
+late_order_priority_q2 = report_job(fulfilment.late_order_priority_q2)
+late_order_priority_by_quarter = report_job(fulfilment.late_order_priority_by_quarter)
+sole_late_suppliers = report_job(fulfilment.sole_late_suppliers)
+sole_late_suppliers_all_nations = report_job(fulfilment.sole_late_suppliers_all_nations)
+late_delivery_by_provider_month = report_job(fulfilment.late_delivery_by_provider_month)
+
+key_frequency = report_job(quality.key_frequency)
+non_key_frequency = report_job(quality.non_key_frequency)
+key_profile = report_job(quality.key_profile)
+repeated_row_profile = report_job(quality.repeated_row_profile)
+orphan_reference_check = report_job(quality.orphan_reference_check)
+
+min_cost_supplier = report_job(sourcing.min_cost_supplier)
+min_cost_supplier_top100 = report_job(sourcing.min_cost_supplier_top100)
+min_cost_supplier_all_regions = report_job(sourcing.min_cost_supplier_all_regions)
+important_stock = report_job(sourcing.important_stock)
+important_stock_global = report_job(sourcing.important_stock_global)
+important_stock_all_nations = report_job(sourcing.important_stock_all_nations)
+supplier_coverage = report_job(sourcing.supplier_coverage)
+supplier_coverage_brand_excluded = report_job(sourcing.supplier_coverage_brand_excluded)
+supplier_coverage_approx = report_job(sourcing.supplier_coverage_approx)
+excess_stock_suppliers = report_job(sourcing.excess_stock_suppliers)
+excess_stock_name_contains = report_job(sourcing.excess_stock_name_contains)
+excess_stock_suppliers_all_nations = report_job(sourcing.excess_stock_suppliers_all_nations)
+
+buyer_rows = report_job(sql_features.buyer_rows)
+provider_rows_by_qualified_name = report_job(sql_features.provider_rows_by_qualified_name)
+buyer_nation_names = report_job(sql_features.buyer_nation_names)
+buyer_contacts = report_job(sql_features.buyer_contacts)
+line_net_revenue = report_job(sql_features.line_net_revenue)
+frequent_buyers = report_job(sql_features.frequent_buyers)
+orders_with_lines = report_job(sql_features.orders_with_lines)
+discounted_bulk_lines = report_job(sql_features.discounted_bulk_lines)
+late_received_lines = report_job(sql_features.late_received_lines)
+lines_by_listed_modes = report_job(sql_features.lines_by_listed_modes)
+orders_in_date_range = report_job(sql_features.orders_in_date_range)
+product_name_patterns = report_job(sql_features.product_name_patterns)
+orders_without_special_requests = report_job(sql_features.orders_without_special_requests)
+line_discount_bands = report_job(sql_features.line_discount_bands)
+brand_line_revenue = report_job(sql_features.brand_line_revenue)
+line_supply_cost = report_job(sql_features.line_supply_cost)
+above_average_orders = report_job(sql_features.above_average_orders)
+order_totals_by_status_priority_year = report_job(sql_features.order_totals_by_status_priority_year)
+buyers_per_segment = report_job(sql_features.buyers_per_segment)
+line_totals = report_job(sql_features.line_totals)
+revenue_per_ship_year = report_job(sql_features.revenue_per_ship_year)
+lines_and_discounts_per_status = report_job(sql_features.lines_and_discounts_per_status)
+buyers_per_order_year = report_job(sql_features.buyers_per_order_year)
+average_quantity_per_mode = report_job(sql_features.average_quantity_per_mode)
+first_order_per_nation = report_job(sql_features.first_order_per_nation)
+busy_clerks = report_job(sql_features.busy_clerks)
+buyers_by_nation_and_balance = report_job(sql_features.buyers_by_nation_and_balance)
+buyers_per_nation_ranked = report_job(sql_features.buyers_per_nation_ranked)
+orders_since_date = report_job(sql_features.orders_since_date)
+orders_in_quarter = report_job(sql_features.orders_in_quarter)
+orders_per_year = report_job(sql_features.orders_per_year)
+buyers_per_phone_code = report_job(sql_features.buyers_per_phone_code)
+lines_on_shared_orders = report_job(sql_features.lines_on_shared_orders)
+lines_on_unshared_orders = report_job(sql_features.lines_on_unshared_orders)
+brands_above_average_price = report_job(sql_features.brands_above_average_price)
+
+
+# --------------------------------------------------------------------------- loading, copies, stored reports
+
+
+@listed
+def load_order_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Type-check every file of the eight tables, register them as views and count their rows."""
+    _, counts = quality.load_order_tables(spark, root)
+    return counts
 
-def customer_geography(spark: SparkSession, root: str) -> DataFrame:
-    """Every buyer with its nation and region names."""
-    return customers.customer_geography(load_tables(spark, root))
-
-def shipping_priority(spark: SparkSession, root: str) -> DataFrame:
-    """Top 20 orders by revenue still to ship at the cutoff, one segment."""
-    return revenue.shipping_priority(load_tables(spark, root))
-
-def shipping_priority_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    """Top 20 orders by revenue still to ship, for every segment."""
-    return revenue.shipping_priority_by_segment(load_tables(spark, root))
-
-def local_supplier_volume(spark: SparkSession, root: str) -> DataFrame:
-    """Domestic trade revenue per nation of one region for one year."""
-    return revenue.local_supplier_volume(load_tables(spark, root))
-
-def local_supplier_volume_all_regions(spark: SparkSession, root: str) -> DataFrame:
-    """Domestic trade revenue per region, nation and order year."""
-    return revenue.local_supplier_volume_all_regions(load_tables(spark, root))
-
-def returned_item_losses(spark: SparkSession, root: str) -> DataFrame:
-    """The 20 buyers losing most revenue through returns in one quarter."""
-    return customers.returned_item_losses(load_tables(spark, root))
-
-def returned_item_losses_by_quarter(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue lost through returns per buyer and order quarter."""
-    return customers.returned_item_losses_by_quarter(load_tables(spark, root))
-
-def ship_mode_lateness(spark: SparkSession, root: str) -> DataFrame:
-    """Late-received lines per ship mode, split by order priority."""
-    return fulfilment.ship_mode_lateness(load_tables(spark, root))
-
-def ship_mode_lateness_by_year(spark: SparkSession, root: str) -> DataFrame:
-    """Late-received lines per receipt year and ship mode."""
-    return fulfilment.ship_mode_lateness_by_year(load_tables(spark, root))
-
-def bundle_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue of lines matching the three brand bundles."""
-    return revenue.bundle_revenue(load_tables(spark, root))
-
-def bundle_revenue_med_case(spark: SparkSession, root: str) -> DataFrame:
-    """Bundle revenue with MED CASE in the second bundle."""
-    return revenue.bundle_revenue_med_case(load_tables(spark, root))
-
-def key_frequency(spark: SparkSession, root: str) -> DataFrame:
-    """Occurrences of each buyer key."""
-    return quality.key_frequency(load_tables(spark, root))
-
-def non_key_frequency(spark: SparkSession, root: str) -> DataFrame:
-    """Buyers per nation key."""
-    return quality.non_key_frequency(load_tables(spark, root))
-
-def top_part_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """The product name with most revenue."""
-    return revenue.top_part_revenue(load_tables(spark, root))
-
-def most_sold_part_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """The product on most lines, with its revenue."""
-    return revenue.most_sold_part_revenue(load_tables(spark, root))
-
-def top_part_revenue_by_year(spark: SparkSession, root: str) -> DataFrame:
-    """The product name with most revenue in every ship year."""
-    return revenue.top_part_revenue_by_year(load_tables(spark, root))
-
-def min_cost_supplier(spark: SparkSession, root: str) -> DataFrame:
-    """Cheapest regional offers per matching product."""
-    return sourcing.min_cost_supplier(load_tables(spark, root))
-
-def min_cost_supplier_top100(spark: SparkSession, root: str) -> DataFrame:
-    """The first 100 cheapest regional offers by provider balance."""
-    return sourcing.min_cost_supplier_top100(load_tables(spark, root))
-
-def min_cost_supplier_all_regions(spark: SparkSession, root: str) -> DataFrame:
-    """Cheapest offers per matching product in every region."""
-    return sourcing.min_cost_supplier_all_regions(load_tables(spark, root))
-
-def late_order_priority(spark: SparkSession, root: str) -> DataFrame:
-    """Orders with a late line per priority, one quarter."""
-    return fulfilment.late_order_priority(load_tables(spark, root))
-
-def late_order_priority_q2(spark: SparkSession, root: str) -> DataFrame:
-    """Orders with a late line per priority, second quarter."""
-    return fulfilment.late_order_priority_q2(load_tables(spark, root))
-
-def late_order_priority_by_quarter(spark: SparkSession, root: str) -> DataFrame:
-    """Orders with a late line per order quarter and priority."""
-    return fulfilment.late_order_priority_by_quarter(load_tables(spark, root))
-
-def nation_trade_volume(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue per ship year from one nation's providers to another's buyers."""
-    return revenue.nation_trade_volume(load_tables(spark, root))
-
-def nation_trade_both_ways(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue per ship year between two nations in either direction."""
-    return revenue.nation_trade_both_ways(load_tables(spark, root))
-
-def nation_trade_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue per ship year for every provider and buyer nation pair."""
-    return revenue.nation_trade_matrix(load_tables(spark, root))
-
-def market_share(spark: SparkSession, root: str) -> DataFrame:
-    """One provider nation's yearly share of a part type's regional revenue."""
-    return revenue.market_share(load_tables(spark, root))
-
-def market_share_all_nations(spark: SparkSession, root: str) -> DataFrame:
-    """Every provider nation's yearly share per buyer region."""
-    return revenue.market_share_all_nations(load_tables(spark, root))
-
-def product_profit(spark: SparkSession, root: str) -> DataFrame:
-    """Profit per provider nation and year on products named with a word."""
-    return revenue.product_profit(load_tables(spark, root))
-
-def important_stock(spark: SparkSession, root: str) -> DataFrame:
-    """Products holding a large share of one nation's stock value."""
-    return sourcing.important_stock(load_tables(spark, root))
-
-def important_stock_global(spark: SparkSession, root: str) -> DataFrame:
-    """Products of one nation holding a large share of all stock value."""
-    return sourcing.important_stock_global(load_tables(spark, root))
-
-def important_stock_all_nations(spark: SparkSession, root: str) -> DataFrame:
-    """Products holding a large share of their nation's stock value, every nation."""
-    return sourcing.important_stock_all_nations(load_tables(spark, root))
-
-def order_count_distribution(spark: SparkSession, root: str) -> DataFrame:
-    """Buyers per number of orders, special-request orders left out."""
-    return customers.order_count_distribution(load_tables(spark, root))
-
-def promo_revenue_share(spark: SparkSession, root: str) -> DataFrame:
-    """Percentage of one month's revenue from promotional types."""
-    return revenue.promo_revenue_share(load_tables(spark, root))
-
-def promo_revenue_share_monthly(spark: SparkSession, root: str) -> DataFrame:
-    """Percentage of revenue from promotional types, every ship month."""
-    return revenue.promo_revenue_share_monthly(load_tables(spark, root))
-
-def supplier_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct providers per brand, type and size."""
-    return sourcing.supplier_coverage(load_tables(spark, root))
-
-def supplier_coverage_brand_excluded(spark: SparkSession, root: str) -> DataFrame:
-    """Provider coverage excluding Brand#45 itself."""
-    return sourcing.supplier_coverage_brand_excluded(load_tables(spark, root))
-
-def supplier_coverage_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Provider coverage with estimated distinct counts."""
-    return sourcing.supplier_coverage_approx(load_tables(spark, root))
-
-def small_quantity_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Yearly revenue of small-quantity lines against the global average."""
-    return revenue.small_quantity_revenue(load_tables(spark, root))
-
-def small_quantity_revenue_per_part(spark: SparkSession, root: str) -> DataFrame:
-    """Yearly revenue of small-quantity lines against each product's average."""
-    return revenue.small_quantity_revenue_per_part(load_tables(spark, root))
-
-def large_volume_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Orders whose lines total more than 300 units."""
-    return customers.large_volume_orders(load_tables(spark, root))
-
-def large_volume_orders_top100(spark: SparkSession, root: str) -> DataFrame:
-    """The 100 most expensive orders of more than 300 units."""
-    return customers.large_volume_orders_top100(load_tables(spark, root))
-
-def excess_stock_suppliers(spark: SparkSession, root: str) -> DataFrame:
-    """Providers of one nation holding excess stock of a named product."""
-    return sourcing.excess_stock_suppliers(load_tables(spark, root))
-
-def excess_stock_name_contains(spark: SparkSession, root: str) -> DataFrame:
-    """Excess-stock providers, the name word matched anywhere."""
-    return sourcing.excess_stock_name_contains(load_tables(spark, root))
-
-def excess_stock_suppliers_all_nations(spark: SparkSession, root: str) -> DataFrame:
-    """Excess-stock providers of every nation."""
-    return sourcing.excess_stock_suppliers_all_nations(load_tables(spark, root))
-
-def sole_late_suppliers(spark: SparkSession, root: str) -> DataFrame:
-    """Providers of one nation that alone were late on multi-provider orders."""
-    return fulfilment.sole_late_suppliers(load_tables(spark, root))
-
-def sole_late_suppliers_all_nations(spark: SparkSession, root: str) -> DataFrame:
-    """Sole late providers of every nation."""
-    return fulfilment.sole_late_suppliers_all_nations(load_tables(spark, root))
-
-def dormant_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Dormant buyers with above-average balance per phone code."""
-    return customers.dormant_customers(load_tables(spark, root))
-
-def dormant_customers_all_codes(spark: SparkSession, root: str) -> DataFrame:
-    """Dormant buyers with above-average balance, every phone code."""
-    return customers.dormant_customers_all_codes(load_tables(spark, root))
-
-def dormant_customers_since(spark: SparkSession, root: str) -> DataFrame:
-    """Buyers with no orders in the last seven years of the data."""
-    return customers.dormant_customers_since(load_tables(spark, root))
-
-def key_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Key validation for every table."""
-    return quality.key_profile(load_tables(spark, root))
-
-def repeated_row_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Exact repeated rows per table."""
-    return quality.repeated_row_profile(load_tables(spark, root))
-
-def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
-    """Dangling foreign keys per reference."""
-    return quality.orphan_reference_check(load_tables(spark, root))
-
-
-def late_delivery_by_provider_month(spark: SparkSession, root: str) -> DataFrame:
-    """Lines received, received late and mean days late per provider and receipt month."""
-    return fulfilment.late_delivery_by_provider_month(load_tables(spark, root))
-
-
-# --------------------------------------------------------------------------- one SQL feature each
-
-
-def buyer_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every buyer row as stored, with the declared columns and types."""
-    return sql_features.buyer_rows(load_tables(spark, root))
-
-
-def provider_rows_by_qualified_name(spark: SparkSession, root: str) -> DataFrame:
-    """Every provider row, read back through a schema-qualified name (``global_temp.<view>``)."""
-    return sql_features.provider_rows_by_qualified_name(load_tables(spark, root))
-
-
-def buyer_nation_names(spark: SparkSession, root: str) -> DataFrame:
-    """Each buyer's key and name with its nation name, through aliased relations."""
-    return sql_features.buyer_nation_names(load_tables(spark, root))
-
-
-def buyer_contacts(spark: SparkSession, root: str) -> DataFrame:
-    """Buyer key, name and phone under report-friendly names."""
-    return sql_features.buyer_contacts(load_tables(spark, root))
-
-
-def line_net_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Every line's key and its discounted revenue, a computed column."""
-    return sql_features.line_net_revenue(load_tables(spark, root))
-
-
-def frequent_buyers(spark: SparkSession, root: str) -> DataFrame:
-    """Buyer keys with at least ``min_orders`` order rows, from a derived per-buyer count."""
-    return sql_features.frequent_buyers(load_tables(spark, root))
-
-
-def orders_with_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every order row (all columns) that has at least one line."""
-    return sql_features.orders_with_lines(load_tables(spark, root))
-
-
-def discounted_bulk_lines(spark: SparkSession, root: str) -> DataFrame:
-    """First lines of large, well-discounted, low-tax orders not yet invoiced as normal."""
-    return sql_features.discounted_bulk_lines(load_tables(spark, root))
-
-
-def late_received_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines received after their commit date, a comparison of two columns."""
-    return sql_features.late_received_lines(load_tables(spark, root))
-
-
-def lines_by_listed_modes(spark: SparkSession, root: str) -> DataFrame:
-    """Line count per ship mode for the listed modes."""
-    return sql_features.lines_by_listed_modes(load_tables(spark, root))
-
-
-def orders_in_date_range(spark: SparkSession, root: str) -> DataFrame:
-    """Key, date and price of orders placed in ``[first, last]``, inclusive."""
-    return sql_features.orders_in_date_range(load_tables(spark, root))
-
-
-def product_name_patterns(spark: SparkSession, root: str) -> DataFrame:
-    """Products matched by a prefix, a suffix, a substring and words in order, counted."""
-    return sql_features.product_name_patterns(load_tables(spark, root))
-
-
-def orders_without_special_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Orders per status whose comment does not mention special requests; a null comment does not count."""
-    return sql_features.orders_without_special_requests(load_tables(spark, root))
-
-
-def line_discount_bands(spark: SparkSession, root: str) -> DataFrame:
-    """Lines per discount band; a null discount falls to the last band."""
-    return sql_features.line_discount_bands(load_tables(spark, root))
-
-
-def brand_line_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Lines and revenue per product brand, an inner join on the product key."""
-    return sql_features.brand_line_revenue(load_tables(spark, root))
-
-
-def line_supply_cost(spark: SparkSession, root: str) -> DataFrame:
-    """Supply cost of the lines per ship mode: lines joined to their offer on both keys."""
-    return sql_features.line_supply_cost(load_tables(spark, root))
-
-
-def above_average_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Orders per priority whose price is above the average order price (a scalar subquery)."""
-    return sql_features.above_average_orders(load_tables(spark, root))
-
-
-def order_totals_by_status_priority_year(spark: SparkSession, root: str) -> DataFrame:
-    """Order rows and total price per status, priority and order year."""
-    return sql_features.order_totals_by_status_priority_year(load_tables(spark, root))
-
-
-def buyers_per_segment(spark: SparkSession, root: str) -> DataFrame:
-    """Buyer rows per market segment, grouped and sorted by select-list position."""
-    return sql_features.buyers_per_segment(load_tables(spark, root))
-
-
-def line_totals(spark: SparkSession, root: str) -> DataFrame:
-    """One row over all lines: row count, total quantity and total revenue."""
-    return sql_features.line_totals(load_tables(spark, root))
-
-
-def revenue_per_ship_year(spark: SparkSession, root: str) -> DataFrame:
-    """Sum of discounted revenue per ship year."""
-    return sql_features.revenue_per_ship_year(load_tables(spark, root))
-
-
-def lines_and_discounts_per_status(spark: SparkSession, root: str) -> DataFrame:
-    """Per line status, all lines and the lines with a known discount."""
-    return sql_features.lines_and_discounts_per_status(load_tables(spark, root))
-
-
-def buyers_per_order_year(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct buyers with an order, per order year."""
-    return sql_features.buyers_per_order_year(load_tables(spark, root))
-
-
-def average_quantity_per_mode(spark: SparkSession, root: str) -> DataFrame:
-    """Mean line quantity per ship mode, as a double."""
-    return sql_features.average_quantity_per_mode(load_tables(spark, root))
-
-
-def first_order_per_nation(spark: SparkSession, root: str) -> DataFrame:
-    """Earliest order date of the buyers of each nation."""
-    return sql_features.first_order_per_nation(load_tables(spark, root))
-
-
-def busy_clerks(spark: SparkSession, root: str) -> DataFrame:
-    """Clerks who handled more than ``min_orders`` order rows (a filter on a group count)."""
-    return sql_features.busy_clerks(load_tables(spark, root))
-
-
-def buyers_by_nation_and_balance(spark: SparkSession, root: str) -> DataFrame:
-    """Buyers sorted by nation key, then balance descending, then name."""
-    return sql_features.buyers_by_nation_and_balance(load_tables(spark, root))
-
-
-def buyers_per_nation_ranked(spark: SparkSession, root: str) -> DataFrame:
-    """Buyer rows per nation key, most buyers first, sorted by select-list position."""
-    return sql_features.buyers_per_nation_ranked(load_tables(spark, root))
-
-
-def orders_since_date(spark: SparkSession, root: str) -> DataFrame:
-    """Orders per status placed on or after a date given as ISO text."""
-    return sql_features.orders_since_date(load_tables(spark, root))
 
+@listed
+def dedupe_order_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write a copy of every table without exact repeated rows; rows in and out."""
+    return quality.dedupe_order_tables(load_tables(spark, root), job_dir(spark, "dedupe_order_tables", root))
 
-def orders_in_quarter(spark: SparkSession, root: str) -> DataFrame:
-    """Orders per priority placed in ``[start, start + months)``, the end by month arithmetic."""
-    return sql_features.orders_in_quarter(load_tables(spark, root))
 
+@listed
+def order_line_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Write one wide table of order lines with all they refer to."""
+    return marts.order_line_mart(load_tables(spark, root), job_dir(spark, "order_line_mart", root))
 
-def orders_per_year(spark: SparkSession, root: str) -> DataFrame:
-    """Orders per calendar year of the order date."""
-    return sql_features.orders_per_year(load_tables(spark, root))
 
+@listed
+def quarantine_unlinked_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Split orders and lines into clean tables and a quarantine; the rejected rows and why."""
+    return marts.quarantine_unlinked_orders(load_tables(spark, root), job_dir(spark, "quarantine_unlinked_orders", root))
 
-def buyers_per_phone_code(spark: SparkSession, root: str) -> DataFrame:
-    """Buyer rows per phone country code, the first two characters of the phone."""
-    return sql_features.buyers_per_phone_code(load_tables(spark, root))
 
+@listed
+def report_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Store the 23 standard reports, going on with a stopped run; rows per report."""
+    return suite.report_suite(load_tables(spark, root), job_dir(spark, "report_suite", root))
 
-# --------------------------------------------------------------------------- loading, copies, suite
 
+# The questions of the standard reports, asked for places that the order data names.
+EXAMPLE_REQUESTS: tuple[tuple[str, Mapping[str, object]], ...] = (
+    ("local_supplier_volume", {"region": "EASTHOLD"}),
+    ("min_cost_supplier", {"region": "EASTHOLD"}),
+    ("nation_trade_volume", {"supplier_nation": "MERRODEN", "customer_nation": "HALVERNE"}),
+    ("market_share", {"nation": "MERRODEN", "region": "EASTHOLD"}),
+    ("important_stock", {"nation": "MERRODEN"}),
+    ("excess_stock_suppliers", {"nation": "MERRODEN"}),
+    ("sole_late_suppliers", {"nation": "MERRODEN"}),
+)
 
-def load_order_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Type-check all eight tables, register them as views and count their rows."""
-    _, counts = quality.load_order_tables(spark, root)
-    return counts
 
+@listed
+def report_requests(
+    spark: SparkSession, root: str, requests: Sequence[tuple[str, Mapping[str, object]]] = EXAMPLE_REQUESTS
+) -> DataFrame:
+    """Store reports with parameters chosen by the caller; rows per request."""
+    return suite.run_requests(load_tables(spark, root), job_dir(spark, "report_requests", root), requests)
 
-def dedupe_order_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Write a copy of every table without exact repeated rows; rows in and out."""
-    target = job_dir(spark, "dedupe_order_tables", root)
-    return quality.dedupe_order_tables(load_tables(spark, root), target)
 
+# --------------------------------------------------------------------------- streams
 
-def report_suite(spark: SparkSession, root: str) -> DataFrame:
-    """Store the 23 standard reports, resuming a stopped run; rows per report."""
-    target = job_dir(spark, "report_suite", root)
-    return suite.report_suite(load_tables(spark, root), target, resume=True)
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-# --------------------------------------------------------------------------- streams
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start streams whose state is kept in RocksDB, on local disk and in the checkpoint, not in memory."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
-def arriving_line_files(spark: SparkSession, root: str) -> str:
+def _line_files(spark: SparkSession, root: str) -> str:
     """The order-line files under ``root`` as a stream source: the folder, or a
     glob that matches exactly the single file."""
     path = f"{root.rstrip('/')}/purchase_line.parquet"
     return path if is_directory(spark, path) else f"{path[:-1]}[{path[-1]}]"
 
 
+@listed
 def streaming_line_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest the arriving line files into a stored line table without copies."""
-    work = job_dir(spark, "streaming_line_ingest", root, fresh=True)
-    streams.start_line_ingest(
-        spark, arriving_line_files(spark, root), f"{work}/lines", f"{work}/checkpoint"
-    ).awaitTermination()
+    """Append newly arrived lines to the stored line table without copies."""
+    work = job_dir(spark, "streaming_line_ingest", root)
+    with _state_on_disk(spark):
+        streams.start_line_ingest(spark, _line_files(spark, root), f"{work}/lines", f"{work}/checkpoint").awaitTermination()
     return streams.read_line_table(spark, f"{work}/lines")
 
 
+@listed
 def streaming_order_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Per-order revenue and line count kept current as lines arrive."""
-    work = job_dir(spark, "streaming_order_revenue", root, fresh=True)
-    streams.start_order_revenue(
-        spark, arriving_line_files(spark, root), f"{work}/orders", f"{work}/checkpoint"
-    ).awaitTermination()
+    """Bring revenue and line count per order up to date with the lines that arrived."""
+    work = job_dir(spark, "streaming_order_revenue", root)
+    with _state_on_disk(spark):
+        streams.start_order_revenue(spark, _line_files(spark, root), f"{work}/orders", f"{work}/checkpoint").awaitTermination()
     return streams.read_order_revenue(spark, f"{work}/orders")
 
 
+@listed
 def streaming_late_line_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Running late-line counts per receipt month and ship mode as lines arrive."""
-    work = job_dir(spark, "streaming_late_line_counts", root, fresh=True)
-    streams.start_late_line_counts(
-        spark, load_tables(spark, root), arriving_line_files(spark, root), f"{work}/counts", f"{work}/checkpoint"
-    ).awaitTermination()
+    """Bring late-line counts per receipt month and ship mode up to date with the lines that arrived."""
+    work = job_dir(spark, "streaming_late_line_counts", root)
+    tables: Tables = load_tables(spark, root)
+    with _state_on_disk(spark):
+        streams.start_late_line_counts(spark, tables, _line_files(spark, root), f"{work}/counts", f"{work}/checkpoint").awaitTermination()
     return streams.read_late_line_counts(spark, f"{work}/counts")

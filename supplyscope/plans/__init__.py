@@ -2,23 +2,23 @@
 
 Every report is a function from :class:`~supplyscope.sources.catalog.Tables`
 and parameters to a lazy DataFrame.  Beside each module lie ``<report>.sql``
-files: the same report written as plain SQL in the nested-subquery style over
-views named after the tables, with the default parameters, used to check the
-DataFrame plans against an independent engine.
+files: what the report returns with its default parameters, stated in SQL over
+views named after the tables, to check the DataFrame plans against an independent
+engine.  Many of them query the joined views that ``facts.sql`` defines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from importlib import resources
 
 
 def plain_sql(name: str) -> str:
-    """The plain-SQL statement of report ``name`` with its default parameters."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The SQL statement of report ``name`` with its default parameters."""
+    folder = resources.files(__package__)
+    return folder.joinpath(f"{name}.sql").read_text().replace("{facts}", folder.joinpath("facts.sql").read_text())
 
 
-def plain_sql_names() -> list[str]:
-    """Names of the reports that have a plain-SQL statement."""
-    return sorted(
-        p.name[: -len(".sql")] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
-    )
+def row_count_sql(names: Iterable[str]) -> str:
+    """A statement that counts the rows of several reports: ``report_name, row_count``."""
+    return " UNION ALL ".join(f"SELECT '{n}' AS report_name, count(*) AS row_count FROM ({plain_sql(n)})" for n in names)

@@ -1,5 +1,4 @@
-SELECT c.c_name AS customer_name, n.n_name AS nation, r.r_name AS region
-FROM buyer c
-JOIN geo_nation n ON c.c_nationkey = n.n_nationkey
-JOIN geo_region r ON n.n_regionkey = r.r_regionkey
-ORDER BY customer_name NULLS LAST
+WITH {facts}SELECT c_name AS customer_name, nation, region
+FROM place JOIN buyer ON c_nationkey = place_key
+WHERE region IS NOT NULL
+ORDER BY 1

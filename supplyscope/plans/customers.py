@@ -19,6 +19,7 @@ from supplyscope.functions.expressions import (
     has_words_in_order,
     in_period,
     net_revenue,
+    month_start,
     quarter_start,
 )
 from supplyscope.operators.relational import top_k
@@ -98,6 +99,44 @@ def returned_item_losses_by_quarter(t: Tables) -> DataFrame:
     )
 
 
+def returned_item_losses_since(t: Tables, months: int = 3) -> DataFrame:
+    """Revenue lost through returned lines per buyer, in periods of ``months`` counted back from the latest order date.
+
+    Period ends are shifted from the latest date itself; a day that a month lacks
+    becomes its last day.
+    """
+    latest = t.purchase.agg(F.max("o_orderdate")).scalar()
+    month = lambda date: 12 * F.year(date) + F.month(date)
+    # An order of the same calendar month as a period's end, but after it, is in the next later period.
+    whole = F.floor((month(latest) - month("o_orderdate")) / months).cast("int")
+    period = whole - (F.col("o_orderdate") > F.add_months(latest, -months * whole)).cast("int")
+    orders = t.purchase.select("o_orderkey", "o_custkey", period.alias("period"))
+    per_buyer = _returned_revenue_per_buyer(t, orders, ["period"])
+    buyers = t.buyer.join(t.dimension("geo_nation").select("n_nationkey", "n_name"), F.col("c_nationkey") == F.col("n_nationkey"))
+    grouped = buyers.join(per_buyer, F.col("c_custkey") == F.col("o_custkey")).groupBy("period", *_BUYER_GROUP).agg(F.sum("rev").alias("revenue"))
+    end = F.add_months(latest, -months * F.col("period"))
+    start = F.date_add(F.add_months(latest, -months * (F.col("period") + 1)), 1)
+    columns = ["c_custkey", "c_name", "revenue", "c_acctbal", "n_name", "c_address", "c_phone", "c_comment"]
+    return grouped.select(start.alias("period_start"), end.alias("period_end"), *columns).orderBy(
+        F.desc("period_end"), F.desc_nulls_last("revenue"), "c_custkey"
+    )
+
+
+def buyer_cohort_retention(t: Tables) -> DataFrame:
+    """For buyers grouped by the month of their first order, the share that orders again in each later month."""
+    months = t.purchase.select("o_custkey", month_start("o_orderdate").alias("month")).distinct()
+    months = months.join(t.buyer.select("c_custkey").distinct(), F.col("o_custkey") == F.col("c_custkey"), "left_semi")
+    first = months.groupBy(F.col("o_custkey").alias("buyer")).agg(F.min("month").alias("cohort_month"))
+    since = (12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")).cast("int")
+    active = months.join(first, F.col("o_custkey") == F.col("buyer")).groupBy("cohort_month", since.alias("months_since"))
+    active = active.agg(F.count(F.lit(1)).alias("active_buyers"))
+    # Every buyer of a cohort is active in its first month.
+    sizes = active.where("months_since = 0").select(F.col("cohort_month").alias("cohort"), F.col("active_buyers").alias("cohort_size"))
+    joined = active.join(sizes, F.col("cohort_month") == F.col("cohort"))
+    share = F.col("active_buyers").cast("double") / F.col("cohort_size")
+    return joined.select("cohort_month", "months_since", "active_buyers", "cohort_size", share.alias("retention")).orderBy("cohort_month", "months_since")
+
+
 # --------------------------------------------------------------------------- order counts
 
 

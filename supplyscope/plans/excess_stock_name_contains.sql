@@ -1,16 +1,8 @@
-SELECT s_name, s_address
-FROM provider, geo_nation
-WHERE s_suppkey IN (
-        SELECT ps_suppkey FROM offer
-        WHERE ps_partkey IN (SELECT p_partkey FROM product WHERE p_name LIKE '%forest%')
-          AND ps_availqty > (
-              SELECT 0.5 * SUM(l_quantity) FROM purchase_line
-              WHERE l_partkey = ps_partkey
-                AND l_suppkey = ps_suppkey
-                AND l_shipdate >= DATE '1994-01-01'
-                AND l_shipdate < DATE '1995-01-01'
-          )
-      )
-  AND s_nationkey = n_nationkey
-  AND n_name = 'CANADA'
-ORDER BY s_name, s_address
+WITH {facts}, shipped AS (
+    SELECT l_partkey, l_suppkey, sum(l_quantity) AS units FROM purchase_line WHERE year(l_shipdate) = 1994 GROUP BY ALL
+), excess AS (
+    SELECT DISTINCT ps_suppkey, nation AS n_name, s_name, s_address
+    FROM offered JOIN shipped ON l_partkey = ps_partkey AND l_suppkey = ps_suppkey
+    WHERE 2 * ps_availqty > units AND contains(p_name, 'forest') AND nation = 'CANADA'
+)
+SELECT s_name, s_address FROM excess

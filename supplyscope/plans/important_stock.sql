@@ -1,14 +1,5 @@
-SELECT ps_partkey, CAST(SUM(ps_supplycost * ps_availqty) AS DECIMAL(36,2)) AS value
-FROM offer, provider, geo_nation
-WHERE ps_suppkey = s_suppkey
-  AND s_nationkey = n_nationkey
-  AND n_name = 'GERMANY'
-GROUP BY ps_partkey
-HAVING SUM(ps_supplycost * ps_availqty) > (
-    SELECT SUM(ps_supplycost * ps_availqty) * 0.0001
-    FROM offer, provider, geo_nation
-    WHERE ps_suppkey = s_suppkey
-      AND s_nationkey = n_nationkey
-      AND n_name = 'GERMANY'
-)
-ORDER BY value DESC, ps_partkey
+WITH {facts}SELECT ps_partkey, CAST(sum(stock_value) AS DECIMAL(36,2)) AS value
+FROM offered
+WHERE nation = 'GERMANY'
+GROUP BY 1
+QUALIFY CAST(sum(stock_value) AS DECIMAL(28,2)) > 0.0001 * CAST(sum(sum(stock_value)) OVER () AS DECIMAL(28,2))

@@ -1,13 +1,4 @@
-SELECT n_name, ps_partkey, CAST(SUM(ps_supplycost * ps_availqty) AS DECIMAL(36,2)) AS value
-FROM offer, provider, geo_nation n
-WHERE ps_suppkey = s_suppkey
-  AND s_nationkey = n.n_nationkey
-GROUP BY n_name, ps_partkey
-HAVING SUM(ps_supplycost * ps_availqty) > (
-    SELECT SUM(ps2.ps_supplycost * ps2.ps_availqty) * 0.0001
-    FROM offer ps2, provider s2, geo_nation n2
-    WHERE ps2.ps_suppkey = s2.s_suppkey
-      AND s2.s_nationkey = n2.n_nationkey
-      AND n2.n_name = n.n_name
-)
-ORDER BY n_name, value DESC, ps_partkey
+WITH {facts}SELECT nation AS n_name, ps_partkey, CAST(sum(stock_value) AS DECIMAL(36,2)) AS value
+FROM offered
+GROUP BY nation, ps_partkey
+QUALIFY CAST(sum(stock_value) AS DECIMAL(28,2)) > 0.0001 * CAST(sum(sum(stock_value)) OVER (PARTITION BY nation) AS DECIMAL(28,2))

@@ -1,10 +1,9 @@
-SELECT c_name, c_custkey, o_orderkey, o_orderdate, o_totalprice,
-       CAST(SUM(l_quantity) AS DECIMAL(25,2)) AS total_quantity
-FROM buyer, purchase, purchase_line
-WHERE o_orderkey IN (
-        SELECT l_orderkey FROM purchase_line GROUP BY l_orderkey HAVING SUM(l_quantity) > 300
-      )
-  AND c_custkey = o_custkey
-  AND o_orderkey = l_orderkey
-GROUP BY c_name, c_custkey, o_orderkey, o_orderdate, o_totalprice
-ORDER BY o_totalprice DESC NULLS LAST, o_orderdate, o_orderkey
+WITH volume AS (
+    SELECT l_orderkey, sum(l_quantity) AS units FROM purchase_line GROUP BY 1
+)
+SELECT c_name, c_custkey, o_orderkey, o_orderdate, o_totalprice, CAST(sum(units) AS DECIMAL(25,2)) AS total_quantity
+FROM volume
+JOIN purchase ON o_orderkey = l_orderkey
+JOIN buyer ON c_custkey = o_custkey
+WHERE units > 300
+GROUP BY ALL

@@ -1,10 +1,4 @@
-SELECT o_orderpriority, COUNT(*) AS order_count
-FROM purchase
-WHERE o_orderdate >= DATE '1993-07-01'
-  AND o_orderdate < DATE '1993-10-01'
-  AND EXISTS (
-      SELECT * FROM purchase_line
-      WHERE l_orderkey = o_orderkey AND l_commitdate < l_receiptdate
-  )
-GROUP BY o_orderpriority
-ORDER BY o_orderpriority NULLS LAST
+SELECT o_orderpriority, count(*) AS order_count
+FROM purchase SEMI JOIN purchase_line ON l_orderkey = o_orderkey AND l_receiptdate > l_commitdate
+WHERE date_trunc('quarter', o_orderdate) = DATE '1993-07-01'
+GROUP BY 1

@@ -1,8 +1,3 @@
-SELECT CAST(date_trunc('quarter', o_orderdate) AS DATE) AS quarter_start, o_orderpriority, COUNT(*) AS order_count
-FROM purchase
-WHERE EXISTS (
-    SELECT * FROM purchase_line
-    WHERE l_orderkey = o_orderkey AND l_commitdate < l_receiptdate
-)
-GROUP BY quarter_start, o_orderpriority
-ORDER BY quarter_start, o_orderpriority NULLS LAST
+SELECT CAST(date_trunc('quarter', o_orderdate) AS DATE) AS quarter_start, o_orderpriority, count(*) AS order_count
+FROM purchase SEMI JOIN purchase_line ON l_orderkey = o_orderkey AND l_receiptdate > l_commitdate
+GROUP BY ALL

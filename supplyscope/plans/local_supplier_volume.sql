@@ -1,13 +1,4 @@
-SELECT n_name, CAST(SUM(l_extendedprice * (1 - l_discount)) AS DECIMAL(38,4)) AS revenue
-FROM buyer, purchase, purchase_line, provider, geo_nation, geo_region
-WHERE c_custkey = o_custkey
-  AND l_orderkey = o_orderkey
-  AND l_suppkey = s_suppkey
-  AND c_nationkey = s_nationkey
-  AND s_nationkey = n_nationkey
-  AND n_regionkey = r_regionkey
-  AND r_name = 'ASIA'
-  AND o_orderdate >= DATE '1994-01-01'
-  AND o_orderdate < DATE '1995-01-01'
-GROUP BY n_name
-ORDER BY revenue DESC NULLS LAST, n_name
+WITH {facts}SELECT buyer_nation AS n_name, sum(revenue) AS revenue
+FROM sold
+WHERE s_nationkey = c_nationkey AND buyer_region = 'ASIA' AND o_year = 1994
+GROUP BY 1

@@ -1,11 +1,4 @@
-SELECT r_name, n_name, CAST(EXTRACT(year FROM o_orderdate) AS INTEGER) AS o_year,
-       CAST(SUM(l_extendedprice * (1 - l_discount)) AS DECIMAL(38,4)) AS revenue
-FROM buyer, purchase, purchase_line, provider, geo_nation, geo_region
-WHERE c_custkey = o_custkey
-  AND l_orderkey = o_orderkey
-  AND l_suppkey = s_suppkey
-  AND c_nationkey = s_nationkey
-  AND s_nationkey = n_nationkey
-  AND n_regionkey = r_regionkey
-GROUP BY r_name, n_name, o_year
-ORDER BY r_name, n_name, o_year
+WITH {facts}SELECT buyer_region AS r_name, buyer_nation AS n_name, o_year, sum(revenue) AS revenue
+FROM sold
+WHERE s_nationkey = c_nationkey AND buyer_region IS NOT NULL
+GROUP BY ALL

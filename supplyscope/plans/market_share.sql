@@ -1,20 +1,4 @@
-SELECT o_year,
-       CAST(SUM(CASE WHEN nation = 'BRAZIL' THEN volume ELSE 0 END) AS DOUBLE)
-         / NULLIF(CAST(SUM(volume) AS DOUBLE), 0) AS mkt_share
-FROM (
-    SELECT r_name, CAST(EXTRACT(year FROM o_orderdate) AS INTEGER) AS o_year,
-           l_extendedprice * (1 - l_discount) AS volume, n2.n_name AS nation
-    FROM product, provider, purchase_line, purchase, buyer, geo_nation n1, geo_nation n2, geo_region
-    WHERE p_partkey = l_partkey
-      AND s_suppkey = l_suppkey
-      AND l_orderkey = o_orderkey
-      AND o_custkey = c_custkey
-      AND c_nationkey = n1.n_nationkey
-      AND n1.n_regionkey = r_regionkey
-      AND s_nationkey = n2.n_nationkey
-      AND o_orderdate BETWEEN DATE '1995-01-01' AND DATE '1996-12-31'
-      AND p_type = 'ECONOMY ANODIZED STEEL'
-      AND r_name = 'AMERICA'
-) all_nations
-GROUP BY o_year
-ORDER BY o_year
+WITH {facts}SELECT o_year, CAST(coalesce(sum(revenue) FILTER (seller_nation = 'BRAZIL'), 0) AS DOUBLE) / CAST(sum(revenue) AS DOUBLE) AS mkt_share
+FROM sold
+WHERE p_type = 'ECONOMY ANODIZED STEEL' AND o_year IN (1995, 1996) AND buyer_region = 'AMERICA' AND seller_nation IS NOT NULL
+GROUP BY 1

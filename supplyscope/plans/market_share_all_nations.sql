@@ -1,26 +1,12 @@
-WITH all_nations AS (
-    SELECT r_name, CAST(EXTRACT(year FROM o_orderdate) AS INTEGER) AS o_year,
-           l_extendedprice * (1 - l_discount) AS volume, n2.n_name AS nation
-    FROM product, provider, purchase_line, purchase, buyer, geo_nation n1, geo_nation n2, geo_region
-    WHERE p_partkey = l_partkey
-      AND s_suppkey = l_suppkey
-      AND l_orderkey = o_orderkey
-      AND o_custkey = c_custkey
-      AND c_nationkey = n1.n_nationkey
-      AND n1.n_regionkey = r_regionkey
-      AND s_nationkey = n2.n_nationkey
-      AND o_orderdate BETWEEN DATE '1995-01-01' AND DATE '1996-12-31'
-      AND p_type = 'ECONOMY ANODIZED STEEL'
-),
-totals AS (
-    SELECT r_name, o_year, SUM(volume) AS total FROM all_nations GROUP BY r_name, o_year
-),
-per_nation AS (
-    SELECT r_name, o_year, nation, SUM(volume) AS volume FROM all_nations GROUP BY r_name, o_year, nation
+WITH {facts}, volumes AS (
+    SELECT buyer_region AS r_name, o_year, map_from_entries(list((seller_nation, volume))) AS by_nation, sum(volume) AS total
+    FROM (
+        SELECT buyer_region, o_year, seller_nation, sum(revenue) AS volume
+        FROM sold
+        WHERE p_type = 'ECONOMY ANODIZED STEEL' AND o_year IN (1995, 1996) AND buyer_region IS NOT NULL AND seller_nation IS NOT NULL
+        GROUP BY ALL
+    )
+    GROUP BY ALL
 )
-SELECT t.r_name, t.o_year, n.n_name,
-       CAST(COALESCE(p.volume, 0) AS DOUBLE) / NULLIF(CAST(t.total AS DOUBLE), 0) AS mkt_share
-FROM totals t
-CROSS JOIN (SELECT DISTINCT n_name FROM geo_nation) n
-LEFT JOIN per_nation p ON p.r_name = t.r_name AND p.o_year = t.o_year AND p.nation = n.n_name
-ORDER BY t.r_name, t.o_year, n.n_name
+SELECT r_name, o_year, n_name, CAST(coalesce(by_nation[n_name], 0) AS DOUBLE) / CAST(total AS DOUBLE) AS mkt_share
+FROM volumes, (SELECT DISTINCT n_name FROM geo_nation)

@@ -1,19 +1,4 @@
-SELECT s_acctbal, s_name, n_name, p_partkey, p_mfgr, s_address, s_phone, s_comment
-FROM product, provider, offer, geo_nation, geo_region
-WHERE p_partkey = ps_partkey
-  AND s_suppkey = ps_suppkey
-  AND p_size = 20
-  AND p_type LIKE '%BRASS'
-  AND s_nationkey = n_nationkey
-  AND n_regionkey = r_regionkey
-  AND r_name = 'EUROPE'
-  AND ps_supplycost = (
-      SELECT MIN(ps2.ps_supplycost)
-      FROM offer ps2, provider s2, geo_nation n2, geo_region r2
-      WHERE p_partkey = ps2.ps_partkey
-        AND s2.s_suppkey = ps2.ps_suppkey
-        AND s2.s_nationkey = n2.n_nationkey
-        AND n2.n_regionkey = r2.r_regionkey
-        AND r2.r_name = 'EUROPE'
-  )
-ORDER BY s_acctbal DESC NULLS LAST, n_name, s_name, p_partkey
+WITH {facts}SELECT s_acctbal, s_name, nation AS n_name, p_partkey, p_mfgr, s_address, s_phone, s_comment
+FROM offered
+WHERE suffix(p_type, 'BRASS') AND p_size = 20 AND region = 'EUROPE'
+QUALIFY rank() OVER (PARTITION BY p_partkey ORDER BY ps_supplycost) = 1

@@ -1,10 +1,6 @@
-SELECT part_name, revenue
-FROM (
-    SELECT p_partkey, p_name AS part_name, COUNT(*) AS line_count,
-           CAST(SUM(l_extendedprice * (1 - l_discount)) AS DECIMAL(38,4)) AS revenue
-    FROM purchase_line, product
-    WHERE l_partkey = p_partkey
-    GROUP BY p_partkey, p_name
-) per_part
-ORDER BY line_count DESC, p_partkey
-LIMIT 1
+WITH per_part AS (
+    SELECT p_partkey, p_name, count(*) AS lines, sum(l_extendedprice * (1 - l_discount)) AS revenue
+    FROM purchase_line JOIN product ON p_partkey = l_partkey
+    GROUP BY ALL
+)
+SELECT p_name AS part_name, revenue FROM per_part ORDER BY lines DESC, p_partkey LIMIT 1

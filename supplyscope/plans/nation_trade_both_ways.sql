@@ -1,16 +1,4 @@
-SELECT supp_nation, cust_nation, l_year, CAST(SUM(volume) AS DECIMAL(38,4)) AS revenue
-FROM (
-    SELECT n1.n_name AS supp_nation, n2.n_name AS cust_nation,
-           CAST(EXTRACT(year FROM l_shipdate) AS INTEGER) AS l_year,
-           l_extendedprice * (1 - l_discount) AS volume
-    FROM provider, purchase_line, purchase, buyer, geo_nation n1, geo_nation n2
-    WHERE s_suppkey = l_suppkey
-      AND o_orderkey = l_orderkey
-      AND c_custkey = o_custkey
-      AND s_nationkey = n1.n_nationkey
-      AND c_nationkey = n2.n_nationkey
-      AND ((n1.n_name = 'FRANCE' AND n2.n_name = 'GERMANY') OR (n1.n_name = 'GERMANY' AND n2.n_name = 'FRANCE'))
-      AND l_shipdate BETWEEN DATE '1995-01-01' AND DATE '1996-12-31'
-) shipping
-GROUP BY supp_nation, cust_nation, l_year
-ORDER BY supp_nation, cust_nation, l_year
+WITH {facts}SELECT seller_nation AS supp_nation, buyer_nation AS cust_nation, l_year, sum(revenue) AS revenue
+FROM sold
+WHERE l_year IN (1995, 1996) AND (seller_nation, buyer_nation) IN (('FRANCE', 'GERMANY'), ('GERMANY', 'FRANCE'))
+GROUP BY ALL

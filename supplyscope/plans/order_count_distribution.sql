@@ -1,9 +1,8 @@
-SELECT c_count, COUNT(*) AS custdist
-FROM (
-    SELECT c_custkey, COUNT(o_orderkey) AS c_count
-    FROM buyer LEFT OUTER JOIN purchase
-      ON c_custkey = o_custkey AND o_comment NOT LIKE '%special%requests%'
-    GROUP BY c_custkey
-) c_orders
-GROUP BY c_count
-ORDER BY custdist DESC, c_count DESC
+WITH rows_of_buyer AS (
+    SELECT c_custkey, count(*) AS copies FROM buyer GROUP BY 1
+), orders_of_buyer AS (
+    SELECT o_custkey, count(*) AS orders FROM purchase WHERE NOT regexp_matches(o_comment, 'special.*requests', 's') GROUP BY 1
+)
+SELECT copies * coalesce(orders, 0) AS c_count, count(*) AS custdist
+FROM rows_of_buyer LEFT JOIN orders_of_buyer ON o_custkey = c_custkey
+GROUP BY 1

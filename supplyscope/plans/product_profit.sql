@@ -1,15 +1,4 @@
-SELECT nation, o_year, CAST(SUM(amount) AS DECIMAL(38,4)) AS sum_profit
-FROM (
-    SELECT n_name AS nation, CAST(EXTRACT(year FROM o_orderdate) AS INTEGER) AS o_year,
-           l_extendedprice * (1 - l_discount) - ps_supplycost * l_quantity AS amount
-    FROM product, provider, purchase_line, offer, purchase, geo_nation
-    WHERE s_suppkey = l_suppkey
-      AND ps_suppkey = l_suppkey
-      AND ps_partkey = l_partkey
-      AND p_partkey = l_partkey
-      AND o_orderkey = l_orderkey
-      AND s_nationkey = n_nationkey
-      AND p_name LIKE '%green%'
-) profit
-GROUP BY nation, o_year
-ORDER BY nation, o_year DESC
+WITH {facts}SELECT nation, o_year, sum(revenue - ps_supplycost * l_quantity) AS sum_profit
+FROM ordered JOIN offered ON ps_suppkey = l_suppkey AND ps_partkey = l_partkey
+WHERE contains(p_name, 'green')
+GROUP BY ALL

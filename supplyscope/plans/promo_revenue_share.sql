@@ -1,6 +1,4 @@
-SELECT 100.0 * CAST(SUM(CASE WHEN p_type LIKE 'PROMO%' THEN l_extendedprice * (1 - l_discount) ELSE 0 END) AS DOUBLE)
-         / NULLIF(CAST(SUM(l_extendedprice * (1 - l_discount)) AS DOUBLE), 0) AS promo_revenue
-FROM purchase_line, product
-WHERE l_partkey = p_partkey
-  AND l_shipdate >= DATE '1995-09-01'
-  AND l_shipdate < DATE '1995-10-01'
+SELECT 100 * CAST(coalesce(sum(l_extendedprice * (1 - l_discount)) FILTER (starts_with(p_type, 'PROMO')), 0) AS DOUBLE)
+    / CAST(sum(l_extendedprice * (1 - l_discount)) AS DOUBLE) AS promo_revenue
+FROM purchase_line JOIN product ON p_partkey = l_partkey
+WHERE date_trunc('month', l_shipdate) = DATE '1995-09-01'

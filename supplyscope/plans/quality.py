@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from supplyscope.functions.expressions import all_not_null, any_null
 from supplyscope.operators.relational import value_frequency
 from supplyscope.plans.concurrency import run_all
-from supplyscope.sources.catalog import Tables, load_tables
+from supplyscope.sources.catalog import Tables, check_every_file, load_tables
 from supplyscope.sources.schemas import TABLE_NAMES
 from supplyscope.sources.storage import write_parquet_replacing
 
@@ -192,14 +192,13 @@ def row_counts(t: Tables) -> DataFrame:
 def load_order_tables(spark: SparkSession, root: str, view_prefix: str | None = "") -> tuple[Tables, DataFrame]:
     """Read and type-check the eight tables, register them as views, count rows.
 
-    The schemas of all files of each table are read and merged before the
-    check.  Fails with :class:`~supplyscope.sources.catalog.SchemaError` naming the
+    The schema of every file is checked.  Fails with :class:`~supplyscope.sources.catalog.SchemaError` naming the
     table and column when a declared column is missing or unreadable.  With
     ``view_prefix=None`` no view is registered.  Returns the tables and the
     per-table row counts.
     """
-    t = load_tables(spark, root, every_file=True)
-    t.items()
+    check_every_file(spark, root)
+    t = load_tables(spark, root)
     if view_prefix is not None:
         t.register_views(view_prefix)
     return t, row_counts(t)

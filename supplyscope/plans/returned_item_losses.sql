@@ -1,12 +1,6 @@
-SELECT c_custkey, c_name, CAST(SUM(l_extendedprice * (1 - l_discount)) AS DECIMAL(38,4)) AS revenue,
-       c_acctbal, n_name, c_address, c_phone, c_comment
-FROM buyer, purchase, purchase_line, geo_nation
-WHERE c_custkey = o_custkey
-  AND l_orderkey = o_orderkey
-  AND o_orderdate >= DATE '1993-10-01'
-  AND o_orderdate < DATE '1994-01-01'
-  AND l_returnflag = 'R'
-  AND c_nationkey = n_nationkey
-GROUP BY c_custkey, c_name, c_acctbal, c_phone, n_name, c_address, c_comment
+WITH {facts}SELECT c_custkey, c_name, sum(revenue) AS revenue, c_acctbal, buyer_nation AS n_name, c_address, c_phone, c_comment
+FROM sold
+WHERE l_returnflag = 'R' AND date_trunc('quarter', o_orderdate) = DATE '1993-10-01' AND buyer_nation IS NOT NULL
+GROUP BY ALL
 ORDER BY revenue DESC NULLS LAST, c_custkey
 LIMIT 20

@@ -1,9 +1,5 @@
-SELECT CAST(date_trunc('quarter', o_orderdate) AS DATE) AS quarter_start, c_custkey, c_name, n_name,
-       CAST(SUM(l_extendedprice * (1 - l_discount)) AS DECIMAL(38,4)) AS revenue
-FROM buyer, purchase, purchase_line, geo_nation
-WHERE c_custkey = o_custkey
-  AND l_orderkey = o_orderkey
-  AND l_returnflag = 'R'
-  AND c_nationkey = n_nationkey
-GROUP BY quarter_start, c_custkey, c_name, n_name
-ORDER BY quarter_start, revenue DESC NULLS LAST, c_custkey
+WITH {facts}SELECT CAST(date_trunc('quarter', o_orderdate) AS DATE) AS quarter_start, c_custkey, c_name, buyer_nation AS n_name,
+    sum(revenue) AS revenue
+FROM sold
+WHERE l_returnflag = 'R' AND buyer_nation IS NOT NULL
+GROUP BY ALL

@@ -30,6 +30,7 @@ from supplyscope.functions.expressions import (
     in_range,
     month_start,
     net_revenue,
+    quarter_start,
     share,
 )
 from supplyscope.operators.relational import top_k, top_k_per_group
@@ -537,15 +538,17 @@ def small_quantity_revenue(
         )
         kept = lines.where(F.col("l_quantity") * stats.getField("n") < r * stats.getField("s"))
     elif baseline == "part":
-        lines = t.purchase_line.select("l_partkey", "l_quantity", "l_extendedprice").join(
-            parts, F.col("l_partkey") == F.col("p_partkey")
-        )
-        stats = lines.groupBy(F.col("l_partkey").alias("sk")).agg(
-            F.sum("l_quantity").alias("s"), F.count("l_quantity").alias("n")
+        # A product has few different quantities, so summing per quantity first folds a hot one.
+        sums = (
+            t.purchase_line.groupBy("l_partkey", "l_quantity")
+            .agg(F.sum("l_extendedprice").alias("l_extendedprice"), F.count("l_quantity").alias("lines"))
+            .join(parts, F.col("l_partkey") == F.col("p_partkey"))
         )
-        kept = lines.join(stats, F.col("l_partkey") == F.col("sk")).where(
-            F.col("l_quantity") * F.col("n") < r * F.col("s")
+        one = F.struct("l_quantity", "l_extendedprice", "lines")
+        per_part = sums.groupBy("l_partkey").agg(
+            F.sum(F.col("l_quantity") * F.col("lines")).alias("s"), F.sum("lines").alias("n"), F.collect_list(one).alias("quantities")
         )
+        kept = per_part.select("s", "n", F.inline("quantities")).where(F.col("l_quantity") * F.col("n") < r * F.col("s"))
     else:
         raise ValueError(f"baseline must be 'global' or 'part', not {baseline!r}")
     return kept.agg((F.sum("l_extendedprice").cast("double") / F.lit(float(years))).alias("avg_yearly"))
@@ -554,3 +557,58 @@ def small_quantity_revenue(
 def small_quantity_revenue_per_part(t: Tables) -> DataFrame:
     """``small_quantity_revenue`` with each product's own average quantity as the baseline."""
     return small_quantity_revenue(t, baseline="part")
+
+
+# --------------------------------------------------------------------------- summaries
+
+
+def pricing_summary(t: Tables) -> DataFrame:
+    """Quantities, prices, discounts and charges of all lines per return flag and line status."""
+    charge = net_revenue() * (F.lit(1) + F.col("l_tax"))
+    mean = lambda c: (F.sum(c).cast("double") / F.count(c)).alias
+    return (
+        t.purchase_line.groupBy("l_returnflag", "l_linestatus")
+        .agg(
+            F.sum("l_quantity").alias("sum_qty"),
+            F.sum("l_extendedprice").alias("sum_base_price"),
+            F.sum(net_revenue()).alias("sum_disc_price"),
+            F.sum(charge).alias("sum_charge"),
+            mean("l_quantity")("avg_qty"),
+            mean("l_extendedprice")("avg_price"),
+            F.try_divide(F.sum("l_discount").cast("double"), F.count("l_discount")).alias("avg_disc"),
+            F.count(F.lit(1)).alias("count_order"),
+        )
+        .orderBy("l_returnflag", "l_linestatus")
+    )
+
+
+def top_revenue_providers_by_quarter(t: Tables) -> DataFrame:
+    """For every ship quarter, the providers with the largest revenue; ties all stay.
+
+    Lines are summed per provider and quarter before the provider join.
+    """
+    sums = t.purchase_line.groupBy(quarter_start("l_shipdate").alias("quarter_start"), "l_suppkey").agg(F.sum(net_revenue()).alias("total_revenue"))
+    known = sums.join(t.provider.select("s_suppkey", "s_name", "s_address", "s_phone"), F.col("l_suppkey") == F.col("s_suppkey"))
+    best = known.groupBy(F.col("quarter_start").alias("quarter")).agg(F.max("total_revenue").alias("most"))
+    at_most = (F.col("quarter_start") == F.col("quarter")) & (F.col("total_revenue") == F.col("most"))
+    columns = ["quarter_start", "s_suppkey", "s_name", "s_address", "s_phone", "total_revenue"]
+    return known.join(best, at_most).select(*columns).orderBy("quarter_start", "s_suppkey")
+
+
+def products_bought_together(t: Tables, min_orders: int = 2) -> DataFrame:
+    """Pairs of products on at least ``min_orders`` common orders, with their lift over chance.
+
+    Each order lists its distinct products once, and pairs are formed within an
+    order; counts of a pair or product are folded in the map tasks, however common it is.
+    """
+    baskets = t.purchase_line.groupBy("l_orderkey").agg(F.array_sort(F.collect_set("l_partkey")).alias("parts"))
+    orders = baskets.agg(F.count(F.lit(1))).scalar()
+    each = baskets.select(F.explode("parts").alias("part")).groupBy("part").agg(F.count(F.lit(1)).alias("orders"))
+    firsts = baskets.select("parts", F.posexplode("parts").alias("place", "part_a"))
+    pairs = firsts.select("part_a", F.explode(F.slice("parts", F.col("place") + 2, F.size("parts"))).alias("part_b"))
+    common = pairs.groupBy("part_a", "part_b").agg(F.count(F.lit(1)).alias("pair_orders")).where(F.col("pair_orders") >= min_orders)
+    of = lambda role: each.select(F.col("part").alias(f"part_{role}"), F.col("orders").alias(f"{role}_orders"))
+    lift = (F.col("pair_orders") * orders).cast("double") / (F.col("a_orders") * F.col("b_orders")).cast("double")
+    return common.join(of("a"), "part_a").join(of("b"), "part_b").select(
+        "part_a", "part_b", "pair_orders", "a_orders", "b_orders", lift.alias("lift")
+    )

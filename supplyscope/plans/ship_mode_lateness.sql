@@ -1,12 +1,6 @@
-SELECT l_shipmode,
-       CAST(SUM(CASE WHEN o_orderpriority = '1-URGENT' OR o_orderpriority = '2-HIGH' THEN 1 ELSE 0 END) AS BIGINT) AS high_line_count,
-       CAST(SUM(CASE WHEN o_orderpriority <> '1-URGENT' AND o_orderpriority <> '2-HIGH' THEN 1 ELSE 0 END) AS BIGINT) AS low_line_count
-FROM purchase, purchase_line
-WHERE o_orderkey = l_orderkey
-  AND l_shipmode IN ('MAIL', 'SHIP')
-  AND l_commitdate < l_receiptdate
-  AND l_shipdate < l_commitdate
-  AND l_receiptdate >= DATE '1994-01-01'
-  AND l_receiptdate < DATE '1995-01-01'
-GROUP BY l_shipmode
-ORDER BY l_shipmode
+WITH {facts}SELECT l_shipmode, count(*) FILTER (o_orderpriority SIMILAR TO '(1-URGENT|2-HIGH)') AS high_line_count,
+    count(*) FILTER (o_orderpriority NOT SIMILAR TO '(1-URGENT|2-HIGH)') AS low_line_count
+FROM ordered
+WHERE l_receiptdate > l_commitdate AND l_commitdate > l_shipdate
+    AND year(l_receiptdate) = 1994 AND l_shipmode IN ('MAIL', 'SHIP')
+GROUP BY 1

@@ -1,9 +1,6 @@
-SELECT CAST(EXTRACT(year FROM l_receiptdate) AS INTEGER) AS l_year, l_shipmode,
-       CAST(SUM(CASE WHEN o_orderpriority = '1-URGENT' OR o_orderpriority = '2-HIGH' THEN 1 ELSE 0 END) AS BIGINT) AS high_line_count,
-       CAST(SUM(CASE WHEN o_orderpriority <> '1-URGENT' AND o_orderpriority <> '2-HIGH' THEN 1 ELSE 0 END) AS BIGINT) AS low_line_count
-FROM purchase, purchase_line
-WHERE o_orderkey = l_orderkey
-  AND l_commitdate < l_receiptdate
-  AND l_shipdate < l_commitdate
-GROUP BY l_year, l_shipmode
-ORDER BY l_year, l_shipmode
+WITH {facts}SELECT CAST(year(l_receiptdate) AS INTEGER) AS l_year, l_shipmode,
+    count(*) FILTER (o_orderpriority SIMILAR TO '(1-URGENT|2-HIGH)') AS high_line_count,
+    count(*) FILTER (o_orderpriority NOT SIMILAR TO '(1-URGENT|2-HIGH)') AS low_line_count
+FROM ordered
+WHERE l_receiptdate > l_commitdate AND l_commitdate > l_shipdate
+GROUP BY ALL

@@ -1,10 +1,6 @@
-SELECT l_orderkey, CAST(SUM(l_extendedprice * (1 - l_discount)) AS DECIMAL(38,4)) AS revenue, o_orderdate, o_shippriority
-FROM buyer, purchase, purchase_line
-WHERE c_mktsegment = 'BUILDING'
-  AND c_custkey = o_custkey
-  AND l_orderkey = o_orderkey
-  AND o_orderdate < DATE '1995-03-15'
-  AND l_shipdate > DATE '1995-03-15'
-GROUP BY l_orderkey, o_orderdate, o_shippriority
+WITH {facts}SELECT l_orderkey, sum(revenue) AS revenue, o_orderdate, o_shippriority
+FROM sold
+WHERE c_mktsegment = 'BUILDING' AND DATE '1995-03-15' > o_orderdate AND DATE '1995-03-15' < l_shipdate
+GROUP BY ALL
 ORDER BY revenue DESC NULLS LAST, o_orderdate, l_orderkey
 LIMIT 20

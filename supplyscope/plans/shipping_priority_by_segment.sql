@@ -1,17 +1,5 @@
-SELECT c_mktsegment, l_orderkey, revenue, o_orderdate, o_shippriority
-FROM (
-    SELECT *, ROW_NUMBER() OVER (
-        PARTITION BY c_mktsegment ORDER BY revenue DESC NULLS LAST, o_orderdate, l_orderkey) AS rn
-    FROM (
-        SELECT c_mktsegment, l_orderkey, CAST(SUM(l_extendedprice * (1 - l_discount)) AS DECIMAL(38,4)) AS revenue, o_orderdate, o_shippriority
-        FROM buyer, purchase, purchase_line
-        WHERE c_mktsegment IS NOT NULL
-          AND c_custkey = o_custkey
-          AND l_orderkey = o_orderkey
-          AND o_orderdate < DATE '1995-03-15'
-          AND l_shipdate > DATE '1995-03-15'
-        GROUP BY c_mktsegment, l_orderkey, o_orderdate, o_shippriority
-    ) grouped
-) ranked
-WHERE rn <= 20
-ORDER BY c_mktsegment, revenue DESC NULLS LAST, o_orderdate, l_orderkey
+WITH {facts}SELECT c_mktsegment, l_orderkey, sum(revenue) AS revenue, o_orderdate, o_shippriority
+FROM sold
+WHERE c_mktsegment IS NOT NULL AND DATE '1995-03-15' > o_orderdate AND DATE '1995-03-15' < l_shipdate
+GROUP BY c_mktsegment, l_orderkey, o_orderdate, o_shippriority
+QUALIFY row_number() OVER (PARTITION BY c_mktsegment ORDER BY sum(revenue) DESC NULLS LAST, o_orderdate, l_orderkey) <= 20

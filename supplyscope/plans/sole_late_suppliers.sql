@@ -1,20 +1,13 @@
-SELECT s_name, COUNT(*) AS numwait
-FROM provider, purchase_line l1, purchase, geo_nation
-WHERE s_suppkey = l1.l_suppkey
-  AND o_orderkey = l1.l_orderkey
-  AND o_orderstatus = 'F'
-  AND l1.l_receiptdate > l1.l_commitdate
-  AND EXISTS (
-      SELECT * FROM purchase_line l2
-      WHERE l2.l_orderkey = l1.l_orderkey AND l2.l_suppkey <> l1.l_suppkey
-  )
-  AND NOT EXISTS (
-      SELECT * FROM purchase_line l3
-      WHERE l3.l_orderkey = l1.l_orderkey
-        AND l3.l_suppkey <> l1.l_suppkey
-        AND l3.l_receiptdate > l3.l_commitdate
-  )
-  AND s_nationkey = n_nationkey
-  AND n_name = 'SAUDI ARABIA'
-GROUP BY s_name
-ORDER BY numwait DESC, s_name
+WITH {facts}, blame AS (
+    SELECT l_orderkey AS order_key, count(DISTINCT l_suppkey) AS providers,
+        count(DISTINCT l_suppkey) FILTER (l_receiptdate > l_commitdate) AS late_providers
+    FROM purchase_line
+    GROUP BY 1
+)
+SELECT s_name, count(*) AS numwait
+FROM ordered
+JOIN blame ON order_key = l_orderkey AND providers > 1 AND late_providers = 1
+JOIN provider ON s_suppkey = l_suppkey
+JOIN place ON place_key = s_nationkey
+WHERE l_receiptdate > l_commitdate AND o_orderstatus = 'F' AND nation = 'SAUDI ARABIA'
+GROUP BY ALL

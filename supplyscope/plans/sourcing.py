@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from supplyscope.functions.expressions import (
     DateLike,
     decimal_lit,
+    exceeds_share,
     has_words_in_order,
     in_period,
     name_matches,
 )
-from supplyscope.operators.relational import not_in, rows_at_group_min, top_k
-from supplyscope.sources.catalog import Tables, broadcast_if_small
+from supplyscope.operators.relational import not_in, top_k
+from supplyscope.sources.catalog import Tables, broadcast_if_small, is_small
 
 # --------------------------------------------------------------------------- cheapest offers
 
@@ -28,8 +29,12 @@ def _min_cost_order() -> list:
     return [F.desc_nulls_last("s_acctbal"), F.asc("n_name"), F.asc("s_name"), F.asc("p_partkey")]
 
 
-def _regional_offers(t: Tables, size: int | None, type_suffix: str, region: str | None) -> DataFrame:
-    """Offers of matching products with their provider, nation and region."""
+def _cheapest_offers(t: Tables, size: int | None, type_suffix: str, region: str | None, group: Sequence[str]) -> DataFrame:
+    """The offers of matching products at the least cost of their ``group``, with product, provider and place.
+
+    The minimum is found on keys and costs alone; the wide columns of providers
+    are joined to the winners.
+    """
     part_test = F.col("p_type").endswith(type_suffix)
     if size is not None:
         part_test = part_test & (F.col("p_size") == size)
@@ -42,12 +47,20 @@ def _regional_offers(t: Tables, size: int | None, type_suffix: str, region: str
         .join(regions, F.col("n_regionkey") == F.col("r_regionkey"))
         .select("n_nationkey", "n_name", "r_name")
     )
-    providers = t.provider.join(places, F.col("s_nationkey") == F.col("n_nationkey"))
-    return (
+    providers = t.provider.select("s_suppkey", "s_nationkey").join(places, F.col("s_nationkey") == F.col("n_nationkey"))
+    offers = (
         t.offer.select("ps_partkey", "ps_suppkey", "ps_supplycost")
         .join(parts, F.col("ps_partkey") == F.col("p_partkey"))
-        .join(providers, F.col("ps_suppkey") == F.col("s_suppkey"))
+        .join(providers.select("s_suppkey", "n_name", "r_name"), F.col("ps_suppkey") == F.col("s_suppkey"))
+        .drop("s_suppkey")
     )
+    # Offers of one group and cost share a list, so the offers are read and joined once.
+    entry = F.struct("ps_suppkey", "p_mfgr", "n_name", *[c for c in ("r_name",) if c not in group])
+    by_cost = offers.where(F.col("ps_supplycost").isNotNull()).groupBy(*group, "ps_supplycost").agg(F.collect_list(entry).alias("offers"))
+    cheapest = by_cost.groupBy(*group).agg(F.min_by("offers", "ps_supplycost").alias("offers"))
+    winners = cheapest.select(*group, F.explode("offers").alias("offer")).select(*group, "offer.*")
+    details = t.provider.select("s_suppkey", "s_acctbal", "s_name", "s_address", "s_phone", "s_comment")
+    return winners.join(details, F.col("ps_suppkey") == F.col("s_suppkey"))
 
 
 def min_cost_supplier(
@@ -64,8 +77,7 @@ def min_cost_supplier(
     sets it.  ``size=None`` drops the size test; ``limit`` keeps the first rows
     by balance descending, nation, provider and product.
     """
-    candidates = _regional_offers(t, size, type_suffix, region)
-    cheapest = rows_at_group_min(candidates, ["p_partkey"], "ps_supplycost")
+    cheapest = _cheapest_offers(t, size, type_suffix, region, ["p_partkey"])
     return top_k(cheapest, _min_cost_order(), limit).select(*_MIN_COST_COLUMNS)
 
 
@@ -78,8 +90,7 @@ def min_cost_supplier_top100(
 
 def min_cost_supplier_all_regions(t: Tables, size: int | None = 20, type_suffix: str = "BRASS") -> DataFrame:
     """``min_cost_supplier`` for every region at once, the minimum taken per region."""
-    candidates = _regional_offers(t, size, type_suffix, None)
-    cheapest = rows_at_group_min(candidates, ["r_name", "p_partkey"], "ps_supplycost")
+    cheapest = _cheapest_offers(t, size, type_suffix, None, ["r_name", "p_partkey"])
     return cheapest.select("r_name", *_MIN_COST_COLUMNS).orderBy("r_name", *_min_cost_order())
 
 
@@ -118,7 +129,7 @@ def important_stock(
     else:
         raise ValueError(f"total must be 'nation' or 'global', not {total!r}")
     return (
-        per_part.where(F.col("value") > decimal_lit(fraction) * grand)
+        per_part.where(exceeds_share(F.col("value"), fraction, grand))
         .orderBy(F.desc("value"), F.asc("ps_partkey"))
     )
 
@@ -131,14 +142,16 @@ def important_stock_global(t: Tables, nation: str = "GERMANY", fraction: float |
 def important_stock_all_nations(t: Tables, fraction: float | Decimal = Decimal("0.0001")) -> DataFrame:
     """``important_stock`` for every nation at once.
 
-    Values are summed per nation and product; the nation totals come from
-    that result and have one row per nation.
+    Values are summed per nation and product.  The totals come from that result;
+    they have one row per nation, so they are broadcast if the nation table is small.
     """
     per_part = _stock_values(t, None).groupBy("n_name", "ps_partkey").agg(F.sum("stock_value").alias("value"))
     totals = per_part.groupBy(F.col("n_name").alias("tn")).agg(F.sum("value").alias("total"))
+    if is_small(t.geo_nation):
+        totals = F.broadcast(totals)
     return (
-        per_part.join(broadcast_if_small(totals), F.col("n_name") == F.col("tn"))
-        .where(F.col("value") > decimal_lit(fraction) * F.col("total"))
+        per_part.join(totals, F.col("n_name") == F.col("tn"))
+        .where(exceeds_share(F.col("value"), fraction, F.col("total")))
         .select("n_name", "ps_partkey", "value")
         .orderBy("n_name", F.desc("value"), "ps_partkey")
     )
@@ -221,10 +234,9 @@ def _excess_stock_keys(
     """Provider keys with an offer of a matching product holding more than ``ratio``
     times what they shipped of it in the period.  No shipment means no."""
     parts = t.product.where(name_matches("p_name", name, match)).select("p_partkey")
+    # Lines are summed per offer before any join, so a hot product folds in the map tasks.
     shipped = (
         t.purchase_line.where(in_period("l_shipdate", start, months))
-        .select("l_partkey", "l_suppkey", "l_quantity")
-        .join(parts, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
         .groupBy("l_partkey", "l_suppkey")
         .agg(F.sum("l_quantity").alias("shipped"))
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyscope.functions.expressions import date_lit, in_range, net_revenue
@@ -323,3 +323,33 @@ def buyers_per_phone_code(t: Tables) -> DataFrame:
         .orderBy(F.asc_nulls_last("cntrycode"))
     )
 
+
+# --------------------------------------------------------------------------- further conditions on joins and groups
+
+
+def _other_provider(t: Tables) -> tuple[DataFrame, Column]:
+    """The providers of each order under neutral names, and the condition that a line's order has another one."""
+    others = t.purchase_line.select(F.col("l_orderkey").alias("other_order"), F.col("l_suppkey").alias("other_provider")).distinct()
+    return others, (F.col("l_orderkey") == F.col("other_order")) & (F.col("l_suppkey") != F.col("other_provider"))
+
+
+def lines_on_shared_orders(t: Tables) -> DataFrame:
+    """Lines per ship mode whose order also has a line of a different provider (a semi join with an inequality)."""
+    others, shared = _other_provider(t)
+    return t.purchase_line.join(others, shared, "left_semi").groupBy("l_shipmode").agg(F.count(F.lit(1)).alias("line_count")).orderBy("l_shipmode")
+
+
+def lines_on_unshared_orders(t: Tables) -> DataFrame:
+    """Lines per ship mode whose order has no line of a different provider (an anti join with an inequality).
+
+    A line without a provider differs from none, so it counts.
+    """
+    others, shared = _other_provider(t)
+    return t.purchase_line.join(others, shared, "left_anti").groupBy("l_shipmode").agg(F.count(F.lit(1)).alias("line_count")).orderBy("l_shipmode")
+
+
+def brands_above_average_price(t: Tables) -> DataFrame:
+    """Brands whose mean list price is above that of all products (a group compared with one global value)."""
+    mean = lambda: F.sum("p_retailprice").cast("double") / F.count("p_retailprice")
+    overall = t.product.agg(mean()).scalar()
+    return t.product.groupBy("p_brand").agg(mean().alias("mean_price")).where(F.col("mean_price") > overall).orderBy("p_brand")

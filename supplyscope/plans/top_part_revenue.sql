@@ -1,6 +1,4 @@
-SELECT p_name AS part_name, CAST(SUM(l_extendedprice * (1 - l_discount)) AS DECIMAL(38,4)) AS revenue
-FROM purchase_line, product
-WHERE l_partkey = p_partkey
-GROUP BY p_name
-ORDER BY revenue DESC NULLS LAST, part_name
-LIMIT 1
+SELECT p_name AS part_name, sum(l_extendedprice * (1 - l_discount)) AS revenue
+FROM purchase_line JOIN product ON p_partkey = l_partkey
+GROUP BY 1
+QUALIFY row_number() OVER (ORDER BY sum(l_extendedprice * (1 - l_discount)) DESC NULLS LAST, p_name) = 1

@@ -1,14 +1,6 @@
-SELECT l_year, part_name, revenue
-FROM (
-    SELECT l_year, part_name, revenue,
-           ROW_NUMBER() OVER (PARTITION BY l_year ORDER BY revenue DESC NULLS LAST, part_name) AS rn
-    FROM (
-        SELECT CAST(EXTRACT(year FROM l_shipdate) AS INTEGER) AS l_year, p_name AS part_name,
-               CAST(SUM(l_extendedprice * (1 - l_discount)) AS DECIMAL(38,4)) AS revenue
-        FROM purchase_line, product
-        WHERE l_partkey = p_partkey
-        GROUP BY l_year, p_name
-    ) by_name
-) ranked
-WHERE rn = 1
-ORDER BY l_year
+WITH per_name AS (
+    SELECT CAST(year(l_shipdate) AS INTEGER) AS l_year, p_name AS part_name, sum(l_extendedprice * (1 - l_discount)) AS revenue
+    FROM purchase_line JOIN product ON p_partkey = l_partkey
+    GROUP BY ALL
+)
+FROM per_name QUALIFY row_number() OVER (PARTITION BY l_year ORDER BY revenue DESC NULLS LAST) = 1

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,50 +186,35 @@ def _table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Stored schema per table location, so that repeated loads in one process skip
-# the footer-reading job Spark runs to infer a Parquet schema.
-_stored_schemas: dict[str, StructType] = {}
-
-
-def read_stored(spark: SparkSession, path: str, every_file: bool = False) -> DataFrame:
-    """Read a Parquet table with its stored schema, inferred once per location.
-
-    With ``every_file`` the schemas of all files are read (in parallel) and
-    merged, so a file holding a column in a conflicting type fails the read.
-    """
-    known = _stored_schemas.get(path)
-    if known is not None and not every_file:
-        return spark.read.schema(known).parquet(path)
-    reader = spark.read.option("mergeSchema", "true") if every_file else spark.read
-    df = reader.parquet(path)
-    _stored_schemas[path] = df.schema
-    return df
-
-
-def forget_stored_schemas() -> None:
-    """Drop remembered stored schemas, after tables were rewritten with other types."""
-    _stored_schemas.clear()
-
-
-def load_tables(
-    spark: SparkSession, root: str, paths: Mapping[str, str] | None = None, every_file: bool = False
-) -> Tables:
+def load_tables(spark: SparkSession, root: str, paths: Mapping[str, str] | None = None) -> Tables:
     """The eight tables below ``root``, each ``<name>.parquet`` (a file or a folder).
 
     ``paths`` may name another location for any table.  Each table is read and
-    checked against its declared schema (see :func:`conform`) when first used,
-    with the schemas of all its files merged when ``every_file`` is set;
-    :func:`~supplyscope.plans.quality.load_order_tables` checks all eight at once.
+    checked against its declared schema (see :func:`conform`) when first used;
+    :func:`~supplyscope.plans.quality.load_order_tables` checks every file of all eight.
     """
     paths = dict(paths or {})
 
     def read(name: str) -> DataFrame:
-        path = paths.get(name) or _table_path(root, name)
-        return conform(read_stored(spark, path, every_file), name, TABLE_SCHEMAS[name])
+        return conform(spark.read.parquet(paths.get(name) or _table_path(root, name)), name, TABLE_SCHEMAS[name])
 
     return Tables(loader=read)
 
 
+def check_every_file(spark: SparkSession, root: str, concurrent: int = 16) -> None:
+    """Check each Parquet file of the eight tables against the declared schemas.
+
+    A column missing from a single file, or held there in an unreadable type,
+    raises :class:`SchemaError`.  Spark's schema inference reads each footer in a
+    task of its own; ``concurrent`` such reads run at once.
+    """
+    with ThreadPoolExecutor(concurrent) as pool:
+        for name, schema in TABLE_SCHEMAS.items():
+            files = sorted(spark.read.schema(schema).parquet(_table_path(root, name)).inputFiles())
+            for _ in pool.map(lambda f: conform(spark.read.parquet(f), name, schema), files):
+                pass
+
+
 def tables_from_frames(frames: Mapping[str, DataFrame]) -> Tables:
     """Build ``Tables`` from given DataFrames, checking each against its schema."""
     missing = [n for n in TABLE_NAMES if n not in frames]

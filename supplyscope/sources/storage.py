@@ -11,50 +11,27 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-import uuid
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set for local sessions if missing."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder that ``spark.checkpoint.dir`` names, the same in every run; set for local sessions if missing."""
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="supplyscope-checkpoints-"))
+        return configured
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="supplyscope-checkpoints-"))
     return sc.getCheckpointDir()
 
 
-def code_tag() -> str:
-    """A short fingerprint of this library's code and SQL, so outputs of one version are never resumed by another."""
-    root = Path(__file__).resolve().parents[1]
-    digest = hashlib.sha1()
-    for f in sorted(root.rglob("*")):
-        if f.suffix in (".py", ".sql") and "__pycache__" not in f.parts:
-            digest.update(f.relative_to(root).as_posix().encode())
-            digest.update(f.read_bytes())
-    return digest.hexdigest()[:12]
-
-
-def input_tag(path: str) -> str:
-    """A short stable name for an input location, to keep outputs of different inputs apart."""
-    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
-
-
-def job_dir(spark: SparkSession, job: str, input_path: str, fresh: bool = False) -> str:
-    """``<checkpoint root>/supplyscope/<job>/<input tag>-<code tag>``, plus a run id when ``fresh``."""
-    parts = [checkpoint_root(spark).rstrip("/"), "supplyscope", job, f"{input_tag(input_path)}-{code_tag()}"]
-    if fresh:
-        parts.append(uuid.uuid4().hex[:12])
-    return "/".join(parts)
+def job_dir(spark: SparkSession, job: str, input_path: str) -> str:
+    """``<checkpoint root>/supplyscope/<job>/<tag of the input>``: the same folder for every run on one input."""
+    tag = hashlib.sha1(input_path.rstrip("/").encode()).hexdigest()[:12]
+    return "/".join([checkpoint_root(spark).rstrip("/"), "supplyscope", job, tag])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -99,7 +76,8 @@ def _marker(path: str) -> str:
     return f"{parent}/{MARKER_PREFIX}{name}"
 
 
-def _touch(spark: SparkSession, path: str) -> None:
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -119,5 +97,5 @@ def write_parquet_replacing(df, path: str) -> None:
     if path_exists(spark, path) and not path_exists(spark, marker):
         raise ForeignOutputError(f"{path} exists and was not written by this library; refusing to replace it")
     if not path_exists(spark, marker):
-        _touch(spark, marker)
+        touch(spark, marker)
     df.write.mode("overwrite").parquet(path)

@@ -8,8 +8,8 @@ commits live in the checkpoint folder, so a stopped job restarts where it
 left off without losing or repeating rows.
 
 The de-duplication state holds every line key seen, because a copy may arrive
-at any time.  For very large streams run the session with the RocksDB state
-store provider, which keeps that state on local disk and in the checkpoint
+at any time.  The jobs in :mod:`supplyscope.jobs` start these streams with the
+RocksDB state store, which keeps that state on local disk and in the checkpoint
 instead of in executor memory.
 """
 
@@ -30,7 +30,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from supplyscope.functions.expressions import net_revenue
+from supplyscope.functions.expressions import net_revenue, received_late
 from supplyscope.plans.fulfilment import late_receipt_counts
 from supplyscope.sources.catalog import Tables
 from supplyscope.sources.schemas import PURCHASE_LINE
@@ -222,7 +222,8 @@ def start_late_line_counts(
     Each distinct arriving line is joined to the order table as it stands at
     that batch; a late line updates the month it was received in, however old.
     """
-    lines = distinct_lines(line_stream(spark, source, max_files_per_trigger), dedupe_on)
+    # Only late lines count, so only their keys are remembered.
+    lines = distinct_lines(line_stream(spark, source, max_files_per_trigger).where(received_late()), dedupe_on)
     log = BatchLog(output, MONTH_KEYS, LATE_LINE_COUNTS, snapshot_every)
     return _start_update_stream(late_receipt_counts(tables, lines), log, checkpoint)
 

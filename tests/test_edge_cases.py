@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from supplyscope.plans import customers, fulfilment, quality, revenue, sourcing
+from supplyscope.plans import customers, fulfilment, quality, revenue, sourcing, sql_features
 from tests.builders import NATIONS, REGIONS, d, line, m, make_tables
 
 
@@ -369,3 +369,66 @@ def test_late_delivery_by_provider_month(spark):
     )
     # three received lines in March, two late by 4 and 10 days; the unreceived line counts nowhere
     assert rows(fulfilment.late_delivery_by_provider_month(t)) == [(1, "P1", d("1995-03-01"), 3, 2, 7.0)]
+
+
+def test_bundles_take_matching_lines_and_no_near_misses(spark):
+    """One line on each bound of each bundle, and lines that miss one bound each."""
+    products, lines = [], []
+
+    def sold(bundle, quantity, size, container=None, price=1, **other):
+        key = len(products)
+        products.append({"p_partkey": key, "p_brand": bundle.brand, "p_container": container or bundle.containers[0], "p_size": size})
+        own = {"l_partkey": key, "l_quantity": m(quantity), "l_extendedprice": m(price), "l_shipmode": "AIR", "l_shipinstruct": "DELIVER IN PERSON"}
+        lines.append(line(key, **(own | other)))
+
+    for n, b in enumerate(revenue.DEFAULT_BUNDLES):
+        sold(b, b.min_quantity, b.min_size, price=10**n)
+        sold(b, b.max_quantity, b.max_size, b.containers[-1], price=10**n, l_shipmode="AIR REG")
+        for quantity, size in ((b.min_quantity - 1, 1), (b.max_quantity + 1, 1), (b.min_quantity, 0), (b.min_quantity, b.max_size + 1)):
+            sold(b, quantity, size, price=5000)
+        sold(b, b.min_quantity, 1, "JUMBO JAR", price=5000)
+        sold(b, b.min_quantity, 1, price=5000, l_shipmode="RAIL")
+        sold(b, b.min_quantity, 1, price=5000, l_shipinstruct="NONE")
+    t = make_tables(spark, product=products, purchase_line=lines)
+    assert revenue.bundle_revenue(t).first().revenue == 222
+
+
+def test_important_stock_threshold_is_not_rounded(spark):
+    offers = [
+        {"ps_partkey": 1, "ps_suppkey": 1, "ps_availqty": 1, "ps_supplycost": m(100)},
+        {"ps_partkey": 2, "ps_suppkey": 1, "ps_availqty": 1, "ps_supplycost": m("999899.99")},
+    ]
+    t = make_tables(
+        spark, offer=offers, provider=[{"s_suppkey": 1, "s_nationkey": 0}], geo_nation=NATIONS, geo_region=REGIONS
+    )
+    for report in (sourcing.important_stock, sourcing.important_stock_global):
+        assert {r.ps_partkey for r in report(t, nation="ALPHA").collect()} == {1, 2}
+        assert {r.ps_partkey for r in report(t, nation="ALPHA", fraction="0.00010000000101").collect()} == {2}
+    assert {r.ps_partkey for r in sourcing.important_stock_all_nations(t).collect()} == {1, 2}
+
+
+def test_profit_takes_the_cost_of_the_line_s_own_offer(spark):
+    t = make_tables(
+        spark,
+        geo_nation=NATIONS,
+        provider=[{"s_suppkey": 1, "s_nationkey": 0}, {"s_suppkey": 2, "s_nationkey": 1}],
+        product=[{"p_partkey": 1, "p_name": "dark green sea"}, {"p_partkey": 2, "p_name": "red"}],
+        offer=[{"ps_partkey": p, "ps_suppkey": s, "ps_supplycost": m(10 * s)} for p in (1, 2) for s in (1, 2)],
+        purchase=[{"o_orderkey": 1, "o_orderdate": d("1995-03-01")}],
+        purchase_line=[line(1, n, l_partkey=p, l_suppkey=s, l_quantity=m(2)) for n, (p, s) in enumerate([(1, 1), (1, 2), (2, 1)])],
+    )
+    assert [tuple(r) for r in revenue.product_profit(t).collect()] == [("ALPHA", 1995, 80), ("BETA", 1995, 60)]
+
+
+def test_conditions_on_other_providers_and_on_a_global_value(spark):
+    t = make_tables(
+        spark,
+        purchase_line=[
+            line(1, 1, l_suppkey=1, l_shipmode="AIR"), line(1, 2, l_suppkey=2, l_shipmode="AIR"),
+            line(2, 1, l_suppkey=1, l_shipmode="MAIL"), line(2, 2, l_suppkey=1, l_shipmode="MAIL"), line(1, 3, l_shipmode="RAIL"),
+        ],
+        product=[{"p_partkey": i, "p_brand": b, "p_retailprice": m(p)} for i, (b, p) in enumerate([("a", 1), ("a", 9), ("b", 4), ("c", 2)])],
+    )
+    assert [tuple(r) for r in sql_features.lines_on_shared_orders(t).collect()] == [("AIR", 2)]
+    assert [tuple(r) for r in sql_features.lines_on_unshared_orders(t).collect()] == [("MAIL", 2), ("RAIL", 1)]
+    assert [tuple(r) for r in sql_features.brands_above_average_price(t).collect()] == [("a", 5.0)]

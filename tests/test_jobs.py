@@ -9,16 +9,18 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from supplyscope.plans import quality, suite
-from supplyscope.sources.catalog import SchemaError, load_tables
+from supplyscope import jobs
+from supplyscope.plans import marts, plain_sql, quality, suite
+from supplyscope.sources.catalog import SchemaError, load_tables, tables_from_frames
 from supplyscope.sources.schemas import TABLE_NAMES
-from tests.support import dataset_dir
+from supplyscope.streaming import plain_sql as stream_sql
+from tests.support import assert_same_rows, dataset_dir, run_sql
 
 
 def _copy_tables(target: str, source: str = "sf0.001") -> str:
     os.makedirs(target, exist_ok=True)
     for name in TABLE_NAMES:
-        shutil.copy(os.path.join(dataset_dir(source), f"{name}.parquet"), os.path.join(target, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(dataset_dir(source), f"{name}.parquet"), os.path.join(target, f"{name}.parquet"))
     return target
 
 
@@ -81,27 +83,115 @@ def test_dedupe_writes_distinct_rows_and_reruns_the_same(spark, scratch_dir):
         assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, snapshot[name]), key=str)
 
 
-def test_report_suite_resumes_after_a_stop(spark, scratch_dir):
-    t = load_tables(spark, dataset_dir("sf0.001"))
+def test_one_bad_file_of_many_is_found(spark, scratch_dir):
+    root = _copy_tables(os.path.join(scratch_dir, "data"))
+    good = pq.read_table(os.path.join(dataset_dir("sf0.001"), "buyer.parquet"))
+    i = good.schema.get_field_index("c_acctbal")
+    for case, bad in (
+        ("lacks", good.drop(["c_acctbal"])),
+        ("holds", good.set_column(i, "c_acctbal", pc.cast(good["c_acctbal"], "string"))),
+    ):
+        folder = os.path.join(scratch_dir, case)
+        shutil.copytree(root, folder, copy_function=shutil.copyfile)
+        os.rename(os.path.join(folder, "buyer.parquet"), os.path.join(folder, "part-0.parquet"))
+        os.makedirs(os.path.join(folder, "buyer.parquet"))
+        os.rename(os.path.join(folder, "part-0.parquet"), os.path.join(folder, "buyer.parquet", "part-0.parquet"))
+        pq.write_table(bad, os.path.join(folder, "buyer.parquet", "part-1.parquet"))
+        with pytest.raises(SchemaError) as err:
+            quality.load_order_tables(spark, folder, view_prefix=None)
+        assert (err.value.table, err.value.column) == ("buyer", "c_acctbal")
+
+
+def test_a_rewritten_table_is_checked_again(spark, scratch_dir):
+    root = _copy_tables(os.path.join(scratch_dir, "data"))
+    assert load_tables(spark, root).buyer.count() > 0
+    path = os.path.join(root, "buyer.parquet")
+    pq.write_table(pq.read_table(path).drop(["c_phone"]), path)
+    with pytest.raises(SchemaError):
+        load_tables(spark, root).buyer
+
+
+SOME = ("customer_geography", "key_frequency", "top_part_revenue", "local_supplier_volume")
+
+
+def test_report_suite_goes_on_after_a_stop_and_starts_afresh_after_the_end(spark, scratch_dir):
+    root = _copy_tables(os.path.join(scratch_dir, "data"))
     out = os.path.join(scratch_dir, "suite")
-    names = list(suite.STANDARD_REPORTS)
-    stop_at = names[5]
+    reports = {n: suite.STANDARD_REPORTS[n] for n in SOME}
+    runs = []
+
+    def watched(name):
+        def report(t):
+            runs.append(name)
+            return reports[name](t)
+
+        return report
 
     def failing(tables):
         raise RuntimeError("stopped")
 
-    partial = dict(suite.STANDARD_REPORTS)
-    partial[stop_at] = failing
+    stored = lambda chosen: {r.report_name: r.row_count for r in suite.report_suite(load_tables(spark, root), out, chosen, 1).collect()}
     with pytest.raises(RuntimeError):
-        suite.report_suite(t, out, reports=partial)
-    finished = {n: os.path.getmtime(os.path.join(out, n, "_SUCCESS")) for n in names[:5]}
-    assert not os.path.exists(os.path.join(out, stop_at))
-    counts = {r.report_name: r.row_count for r in suite.report_suite(t, out).collect()}
-    assert list(counts) == names
-    for n, mtime in finished.items():
-        assert os.path.getmtime(os.path.join(out, n, "_SUCCESS")) == mtime
-    for n in names:
-        assert counts[n] == suite.STANDARD_REPORTS[n](t).count()
-    assert counts["local_supplier_volume"] == 0
-    replaced = {r.report_name: r.row_count for r in suite.report_suite(t, out, resume=False).collect()}
-    assert replaced == counts
+        stored({**{n: watched(n) for n in SOME}, SOME[2]: failing})
+    written = {n: os.path.getmtime(os.path.join(out, n, "_SUCCESS")) for n in SOME[:2]}
+    counts = stored(reports)
+    assert {n: os.path.getmtime(os.path.join(out, n, "_SUCCESS")) for n in SOME[:2]} == written
+    assert counts == {n: r(load_tables(spark, root)).count() for n, r in reports.items()} and counts["local_supplier_volume"] == 0
+    path = os.path.join(root, "buyer.parquet")
+    pq.write_table(pq.read_table(path).slice(0, 5), path)
+    assert stored(reports)["customer_geography"] <= 5 < counts["customer_geography"]
+
+
+def test_requests_take_parameters_and_name_what_is_unknown(spark, scratch_dir):
+    t = load_tables(spark, dataset_dir("sf0.01"))
+    out = os.path.join(scratch_dir, "requests")
+    requests = [("local_supplier_volume", {"region": "EASTHOLD"}), ("important_stock", {"nation": "nowhere"})]
+    for _ in range(2):
+        counts = {r.report_name: r.row_count for r in suite.run_requests(t, out, requests).collect()}
+        assert counts["local_supplier_volume"] > 0 and counts["important_stock"] == 0
+    for bad in [("no_report", {})], [("important_stock", {"colour": 1})], [("important_stock", {"t": t})], requests * 2:
+        with pytest.raises(ValueError):
+            suite.run_requests(t, out, bad)
+
+
+def test_quarantine_splits_every_row_once(spark, scratch_dir):
+    t = load_tables(spark, dataset_dir("odd"))
+    rejected = marts.quarantine_unlinked_orders(t, os.path.join(scratch_dir, "split"))
+    cols, _, expected = run_sql("odd", plain_sql("quarantine_unlinked_orders"))
+    assert_same_rows(rejected.collect(), expected, rejected.columns, cols)
+    read = lambda part, name: spark.read.parquet(os.path.join(scratch_dir, "split", part, name))
+    for name in ("purchase", "purchase_line"):
+        parts = read("clean", name).union(read("quarantine", name).drop("reason"))
+        assert parts.count() == t.table(name).distinct().count() and parts.exceptAll(t.table(name).distinct()).count() == 0
+    frames = dict(t.items()) | {n: read("clean", n) for n in ("purchase", "purchase_line")}
+    assert marts.quarantine_unlinked_orders(tables_from_frames(frames), os.path.join(scratch_dir, "again")).count() == 0
+
+
+def test_line_mart_is_replaced(spark, scratch_dir):
+    t = load_tables(spark, dataset_dir("sf0.001"))
+    first = marts.order_line_mart(t, os.path.join(scratch_dir, "mart")).count()
+    assert first == t.purchase_line.distinct().count() == marts.order_line_mart(t, os.path.join(scratch_dir, "mart")).count()
+
+
+def test_stream_jobs_go_on_where_they_stopped(spark, scratch_dir):
+    """New files are read once, and every line is stored once, over two runs of the registered jobs."""
+    root = _copy_tables(os.path.join(scratch_dir, "data"))
+    lines = pq.read_table(os.path.join(root, "purchase_line.parquet"))
+    folder = os.path.join(scratch_dir, "stream")
+    shutil.copytree(root, folder, copy_function=shutil.copyfile, ignore=shutil.ignore_patterns("purchase_line.parquet"))
+    os.makedirs(os.path.join(folder, "purchase_line.parquet"))
+    write = lambda part, rows: pq.write_table(rows, os.path.join(folder, "purchase_line.parquet", f"part-{part}.parquet"))
+    write(0, lines.slice(0, 2000))
+    for job in (jobs.streaming_line_ingest, jobs.streaming_order_revenue, jobs.streaming_late_line_counts):
+        job(spark, folder)
+    before = jobs.streaming_line_ingest(spark, folder).inputFiles()
+    write(1, lines.slice(1500))
+    stored = jobs.streaming_line_ingest(spark, folder)
+    assert set(before) < set(stored.inputFiles())
+    distinct = load_tables(spark, root).purchase_line.dropDuplicates(["l_orderkey", "l_linenumber"])
+    assert stored.count() == distinct.count() and stored.select("l_orderkey", "l_linenumber").distinct().count() == distinct.count()
+    revenue = jobs.streaming_order_revenue(spark, folder).agg({"line_count": "sum"}).first()[0]
+    assert revenue == distinct.count()
+    late = jobs.streaming_late_line_counts(spark, folder)
+    _, _, expected = run_sql("sf0.001", stream_sql("streaming_late_line_counts"))
+    assert_same_rows(late.collect(), expected)

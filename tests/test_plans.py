@@ -3,6 +3,8 @@ and never pairs rows without a key."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from supplyscope import jobs
@@ -10,14 +12,8 @@ from supplyscope.plans import revenue
 from supplyscope.sources.catalog import tables_from_frames
 from tests.support import dataset_dir, tables_for
 
-BATCH_JOBS = [
-    name
-    for name in dir(jobs)
-    if not name.startswith(("_", "streaming_", "arriving_"))
-    and callable(getattr(jobs, name))
-    and getattr(getattr(jobs, name), "__module__", "") == jobs.__name__
-    and name not in ("dedupe_order_tables", "report_suite", "load_order_tables")
-]
+STORING = ("dedupe_order_tables", "report_suite", "report_requests", "load_order_tables", "order_line_mart", "quarantine_unlinked_orders")
+BATCH_JOBS = sorted(name for name in jobs.JOBS if not name.startswith("streaming_") and name not in STORING)
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas")
 
@@ -90,3 +86,25 @@ def test_windows_are_bounded_per_group(spark, name):
     plan = plan_text(getattr(jobs, name)(spark, dataset_dir("sf0.01")))
     if "Window" in plan.replace("WindowGroupLimit", ""):
         assert "WindowGroupLimit" in plan, f"{name} plans an unbounded window"
+
+
+@pytest.mark.parametrize(
+    "name, keys",
+    [
+        ("small_quantity_revenue_per_part", "l_partkey, l_quantity"),
+        ("excess_stock_suppliers", "l_partkey, l_suppkey"),
+        ("excess_stock_suppliers_all_nations", "l_partkey, l_suppkey"),
+    ],
+)
+def test_lines_are_summed_before_the_product_join(spark, name, keys):
+    """Without broadcasts the lines' scan feeds a partial sum, so a product on very many lines folds in the map tasks."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = re.sub(r"#\d+L?", "", plan_text(jobs.JOBS[name](spark, dataset_dir("sf0.01"))))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = plan.split("\n")
+    scan = next(i for i, text in enumerate(lines) if "purchase_line" in text)
+    above = next(text for text in reversed(lines[:scan]) if "Join" in text or "Aggregate" in text)
+    assert f"HashAggregate(keys=[{keys}]" in above and "partial_sum" in above

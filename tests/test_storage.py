@@ -1,4 +1,4 @@
-"""Job output folders: under the session's checkpoint folder, apart per input and library version."""
+"""Job output folders: under the session's checkpoint folder, one per job and input."""
 
 from __future__ import annotations
 
@@ -9,19 +9,11 @@ import pytest
 from supplyscope.sources import storage
 
 
-def test_job_folders_live_under_the_checkpoint_folder(spark):
-    root = storage.checkpoint_root(spark)
+def test_job_folders_are_fixed_below_the_configured_folder(spark):
     a = storage.job_dir(spark, "report_suite", "/data/one")
-    b = storage.job_dir(spark, "report_suite", "/data/two")
-    assert a.startswith(root.rstrip("/") + "/supplyscope/report_suite/")
-    assert a != b and a == storage.job_dir(spark, "report_suite", "/data/one/")
-    assert a.endswith(storage.code_tag())
-
-
-def test_fresh_folders_differ_per_run(spark):
-    first = storage.job_dir(spark, "streaming_order_revenue", "/data/one", fresh=True)
-    second = storage.job_dir(spark, "streaming_order_revenue", "/data/one", fresh=True)
-    assert first != second and first.rsplit("/", 1)[0] == second.rsplit("/", 1)[0]
+    assert a.startswith(spark.conf.get("spark.checkpoint.dir").rstrip("/") + "/supplyscope/report_suite/")
+    assert a != storage.job_dir(spark, "report_suite", "/data/two")
+    assert a == storage.job_dir(spark, "report_suite", "/data/one/")
 
 
 def test_listing_numbered_entries(spark, scratch_dir):
