@@ -10,10 +10,9 @@ its own.
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,10 +67,22 @@ def letters_of(word: str) -> str:
     return low if low.isalpha() else "".join(c for c in low if c.isalpha())
 
 
-def ngrams(letters: str) -> list[int]:
-    """Hashed runs of two to four letters of a word, its ends included."""
-    coded = f"^{letters}$".encode()
-    return [zlib.crc32(coded[i : i + n]) % BUCKETS for n in (2, 3, 4) for i in range(max(1, len(coded) - n + 1))]
+def ngrams(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed runs of two to four bytes of each word with its ends marked, and where each word's rows begin.
+
+    There is a row per byte.  Runs that would leave the word have the number ``BUCKETS``.
+    """
+    coded = [f"^{w}$".encode() for w in words]
+    lengths = np.array([len(c) for c in coded])
+    ends = np.cumsum(lengths)
+    data = np.frombuffer(b"".join(coded) + b"\0\0\0", dtype=np.uint8).astype(np.uint32)
+    room = np.repeat(ends, lengths) - np.arange(len(data) - 3)
+    hashed, found = data[:-3].copy(), np.full((len(room), 3), BUCKETS)
+    for i in (1, 2, 3):
+        hashed = (hashed ^ (hashed >> np.uint32(15))) * np.uint32(0x9E3779B1) + data[i : len(room) + i]
+        mixed = hashed * np.uint32(0x85EBCA6B)
+        found[:, i - 1] = np.where(room > i, mixed >> np.uint32(16), BUCKETS)
+    return found, ends - lengths
 
 
 def word_starts(text: str, words: list[str]) -> list[int]:
@@ -109,13 +120,23 @@ def fit(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageMode
             for text, lang in zip(batch["text"], batch["lang"]):
                 words.setdefault(lang, Counter()).update(text.split())
         for lang, own in words.items():
-            grams, scripts = Counter(), Counter()
+            letters, scripts = Counter(), Counter()
             for word, times in own.items():
-                if letters := letters_of(word):
-                    scripts[script(letters)] += times
-                    for gram in ngrams(letters):
-                        grams[gram] += times
-            yield pd.DataFrame({"lang": lang, "script": None, "ngram": grams.keys(), "times": grams.values()})
+                letters[letters_of(word)] += times
+            del letters[""]
+            for word, times in letters.items():
+                scripts[script(word)] += times
+            grams = np.zeros(BUCKETS + 1, dtype=np.int64)
+            known = list(letters)
+            for at in range(0, len(known), 50_000):
+                part = known[at : at + 50_000]
+                found, starts = ngrams(part)
+                times = np.repeat([letters[w] for w in part], np.diff([*starts, len(found)]))
+                np.add.at(grams, found, times[:, None])
+            if not scripts:
+                continue
+            used = np.flatnonzero(grams[:BUCKETS])
+            yield pd.DataFrame({"lang": lang, "script": None, "ngram": used, "times": grams[used]})
             yield pd.DataFrame({"lang": lang, "script": scripts.keys(), "ngram": -1, "times": scripts.values()})
 
     counts = chosen.mapInPandas(counted, "lang string, script string, ngram int, times long")
@@ -132,7 +153,9 @@ def fit(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageMode
         scripts.setdefault(name, np.zeros(len(languages)))[i] = times
         words[i] += times
     used = {name: times >= 0.01 * words for name, times in scripts.items()}
-    return LanguageModel(languages, np.log(grams / grams.sum(axis=0)), {n: u & (scripts[n] > 0) for n, u in used.items()})
+    # The last row stands for no n-gram.
+    scores = np.vstack([np.log(grams / grams.sum(axis=0)), np.zeros(len(languages))])
+    return LanguageModel(languages, scores, {n: u & (scripts[n] > 0) for n, u in used.items()})
 
 
 class Labeller:
@@ -141,6 +164,7 @@ class Labeller:
     def __init__(self, model: LanguageModel, penalty: float = SWITCH_PENALTY):
         self.model = model
         self.penalty = penalty
+        self._candidates = {name: used for name, used in model.scripts.items() if used.any()}
         self._place: dict[str, int] = {}
         self._scores = np.zeros((0, len(model.languages)))
 
@@ -148,15 +172,13 @@ class Labeller:
         """The log-probability of each language given each word alone, at least ``LEAST_SCORE``."""
         scores = np.zeros((len(words), len(self.model.languages)))
         letters = [letters_of(w) for w in words]
-        candidates = [self.model.scripts.get(script(w)) if w else None for w in letters]
-        known = [i for i, c in enumerate(candidates) if c is not None and c.any()]
+        known = [i for i, w in enumerate(letters) if w and script(w) in self._candidates]
         if not known:
             return scores
-        grams = [ngrams(letters[i]) for i in known]
-        starts = np.cumsum([0] + [len(g) for g in grams[:-1]])
+        grams, starts = ngrams([letters[i] for i in known])
         # Longer n-grams contain the shorter ones, so a third of the sum counts each letter about once.
-        likely = np.add.reduceat(self.model.ngram_scores[np.concatenate(grams)], starts, axis=0) / 3
-        likely[~np.array([candidates[i] for i in known])] = -np.inf
+        likely = np.add.reduceat(self.model.ngram_scores[grams].sum(axis=1), starts, axis=0) / 3
+        likely[~np.array([self._candidates[script(letters[i])] for i in known])] = -np.inf
         likely -= likely.max(axis=1, keepdims=True)
         scores[known] = np.maximum(likely - np.log(np.exp(likely).sum(axis=1, keepdims=True)), LEAST_SCORE)
         return scores
