@@ -120,8 +120,8 @@ class BatchLog:
     current result is the latest row per key across batches.
 
     Every ``snapshot_every`` batches the current result is also written as a
-    snapshot; reads take the newest complete snapshot and only the batches
-    after it, so the cost of a read stays bounded as the stream runs.  Older
+    snapshot; reads take the newest complete snapshot and only the finished
+    batches after it, so the cost of a read stays bounded as the stream runs.  Older
     folders are left in place and simply no longer read.
     """
 
@@ -151,19 +151,19 @@ class BatchLog:
     def latest(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """Latest row per key (up to batch ``upto`` when given); empty before the first batch."""
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        if not path_exists(spark, self.path):
-            return spark.createDataFrame([], self.schema)
-        logged = spark.read.schema(
-            StructType(self.schema.fields + [StructField(BATCH_COLUMN, IntegerType())])
-        ).parquet(self.path)
-        if upto is not None:
-            logged = logged.where(F.col(BATCH_COLUMN) <= upto)
         snapshot = self._newest_snapshot(spark, upto)
+        after = -1 if snapshot is None else snapshot
+        batches = [
+            f"{self.path}/{BATCH_COLUMN}={n}"
+            for n in list_numbered(spark, self.path, f"{BATCH_COLUMN}=")
+            if n > after and (upto is None or n <= upto) and path_exists(spark, f"{self.path}/{BATCH_COLUMN}={n}/_SUCCESS")
+        ]
+        logged = spark.createDataFrame([], StructType(self.schema.fields + [StructField(BATCH_COLUMN, IntegerType())]))
+        if batches:
+            logged = spark.read.schema(logged.schema).option("basePath", self.path).parquet(*batches)
         if snapshot is not None:
             base = spark.read.schema(self.schema).parquet(f"{self._snapshots}/upto={snapshot}")
-            logged = logged.where(F.col(BATCH_COLUMN) > snapshot).unionByName(
-                base.withColumn(BATCH_COLUMN, F.lit(snapshot))
-            )
+            logged = logged.unionByName(base.withColumn(BATCH_COLUMN, F.lit(snapshot)))
         newest = logged.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__row")
         )
