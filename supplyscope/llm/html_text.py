@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyscope.llm.common import read_table
+from supplyscope.llm.common import read_table, stored
+from supplyscope.sources.catalog import broadcast_if_small
 
 MIN_PAGES = 5
 MIN_SHARE = 0.1
@@ -172,7 +173,9 @@ def extract(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN
     Repeated rows are repeated in the result and count as pages of their own.
     """
     rows = pages.select("page_id", "url", host_of("url").alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    joined = rows.join(site_templates(rows, min_pages, min_share), "host", "left")
+    # Pages stay where they are read as long as the templates are small enough to broadcast.
+    templates = stored(site_templates(rows, min_pages, min_share), "site-templates")
+    joined = rows.join(broadcast_if_small(templates), "host", "left")
 
     def texts(html: pd.Series, template: pd.Series) -> pd.Series:
         return pd.Series([main_text(h, frozenset(() if t is None else t)) for h, t in zip(html, template)], dtype=object)
