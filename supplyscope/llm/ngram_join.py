@@ -5,11 +5,11 @@ sets, MinHash signatures are cut into bands; sets that agree on a whole band mee
 in a bucket, and the pairs of a bucket are verified on their full n-gram sets.
 The numbers of bands and rows follow from the wanted similarity and recall.
 
-A bucket of up to ``SMALL_BUCKET`` sets gives all its pairs.  A larger one is
-first held together by links to its smallest member; only sets which that leaves in
-another class are then compared with the rest of the bucket.  So a group of
-thousands of near copies costs links in proportion to its size, and no two similar
-sets that share a bucket end up in different classes.
+A bucket is first held together by links to its smallest member; only sets which
+that leaves in another class are then compared with the other classes of the
+bucket.  So a group of thousands of near copies costs links in proportion to its
+size, and no two similar sets that share a bucket end up in different classes.
+Classes of up to ``SMALL_CLASS`` sets are then verified pair by pair.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 MOST_HASHES = 140
-SMALL_BUCKET = 16
+SMALL_CLASS = 64
 SKETCH_BITS = 128
 CACHED_WORDS = 600_000
 BATCH_GRAMS = 400_000
@@ -154,8 +154,8 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, words: int =
     Rows are of one class if links of at least this similarity connect them;
     ``class_id`` is the smallest ``doc_id`` of the class.  ``n_links`` counts the
     other rows that a row was found similar to: its copies, and the copies of the
-    sets it has verified links with.  In groups larger than ``SMALL_BUCKET`` not
-    all pairs are verified, so there it is a lower bound.
+    sets it has verified links with.  In classes of more than ``SMALL_CLASS``
+    different sets not all pairs are verified, so there it is a lower bound.
 
     A null text is the empty text, and empty texts are copies of each other.
     Repeated rows are copies.  A null ``doc_id`` stays and never names a class
@@ -175,26 +175,30 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, words: int =
     members = read.select(F.explode("bands").alias("band"), member.alias("x")).distinct()
     buckets = members.groupBy("band").agg(F.count("*").alias("members"), F.min_by("x", "x.set_id").alias("y")).where("members > 1")
     placed = stored(members.join(buckets, "band"), "buckets")
-    large = placed.where(F.col("members") > SMALL_BUCKET)
-    small = placed.where(F.col("members") <= SMALL_BUCKET).groupBy("band").agg(F.collect_list("x").alias("all"))
-    small = small.select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y"))
     pair = [F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")]
-    near = lambda df: df.where("x.set_id != y.set_id").where(_hopeful(similarity)).select(*pair)
-    links = stored(_verified(near(small.where("x.set_id < y.set_id")).union(near(large)).distinct(), sets, similarity), "similar-sets")
+    near = lambda df: df.where("x.set_id != y.set_id").where(_hopeful(similarity)).select(*pair).distinct()
+    links = stored(_verified(near(placed), sets, similarity), "similar-sets")
     classes = components(links)
 
-    # Members of a large bucket that are not in the class of its smallest member meet the other classes there.
+    # Sets that are not in the class of their bucket's smallest member meet the other classes there.
     known = lambda name: classes.select(F.col("node").alias(f"{name}_node"), F.col("component").alias(f"{name}_class"))
-    in_class = large.join(known("x"), F.col("x.set_id") == F.col("x_node"), "left").join(known("y"), F.col("y.set_id") == F.col("y_node"), "left")
+    in_class = placed.join(known("x"), F.col("x.set_id") == F.col("x_node"), "left").join(known("y"), F.col("y.set_id") == F.col("y_node"), "left")
     x_class, y_class = F.coalesce("x_class", "x.set_id"), F.coalesce("y_class", "y.set_id")
-    in_class = stored(in_class.select("band", "x", x_class.alias("own"), (x_class != y_class).alias("outside")), "large-buckets")
+    in_class = stored(in_class.select("band", "x", x_class.alias("own"), (x_class != y_class).alias("outside")), "bucket-classes")
     outside = in_class.where("outside").select("band", F.col("x").alias("y"), F.col("own").alias("other"))
-    across = near(in_class.join(outside, "band").where("own != other")).distinct()
+    across = near(in_class.join(outside, "band").where("own != other"))
     more = stored(_verified(across, sets, similarity), "similar-sets")
     if not more.isEmpty():
-        links = links.union(more).distinct()
+        links = links.union(more)
         classes = components(links)
 
+    # All pairs of a small class are verified, for the exact number of links.
+    sizes = classes.groupBy("component").agg(F.count("*").alias("members"))
+    small = classes.join(sizes.where(F.col("members").between(3, SMALL_CLASS)), "component")
+    small = small.groupBy("component").agg(F.collect_list("node").alias("nodes")).select(F.explode("nodes").alias("a"), "nodes")
+    inner = small.select("a", F.explode("nodes").alias("b")).where("a < b")
+    links = stored(links.union(_verified(inner.join(links, ["a", "b"], "left_anti"), sets, similarity)).distinct(), "all-links")
+
     ends = links.union(links.select("b", "a")).toDF("set_id", "other")
     linked = ends.join(copies.select(F.col("set_id").alias("other"), "copies"), "other").groupBy("set_id").agg(F.sum("copies").alias("linked"))
     of_set = copies.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").join(linked, "set_id", "left")

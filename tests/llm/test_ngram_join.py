@@ -34,7 +34,7 @@ def _near(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("small_class", [16, 2])
+@pytest.mark.parametrize("small_class", [64, 2])
 def test_classes_equal_brute_force(spark, monkeypatch, small_class):
     monkeypatch.setattr(ngram_join, "SMALL_CLASS", small_class)
     base = [prose(i, 120) for i in range(12)]
@@ -46,7 +46,7 @@ def test_classes_equal_brute_force(spark, monkeypatch, small_class):
     classes, links = _brute(dict(enumerate(texts)))
     assert found.columns == ["doc_id", "class_id", "n_links"] and len(rows) == len(texts) + 1
     assert {r.doc_id: r.class_id for r in rows} == classes
-    if small_class == 16:
+    if small_class == 64:
         assert all(r.n_links == links[r.doc_id] for r in rows if classes[r.doc_id] != classes[1])
     kept = ngram_join.first_of_class(docs.union(docs), found)
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(classes.values()))
