@@ -5,11 +5,13 @@ sets, MinHash signatures are cut into bands; sets that agree on a whole band mee
 in a bucket, and the pairs of a bucket are verified on their full n-gram sets.
 The numbers of bands and rows follow from the wanted similarity and recall.
 
-A bucket is first held together by links to its smallest member; only sets which
-that leaves in another class are then compared with the other classes of the
-bucket.  So a group of thousands of near copies costs links in proportion to its
-size, and no two similar sets that share a bucket end up in different classes.
-Classes of up to ``SMALL_CLASS`` sets are then verified pair by pair.
+Sketches of the sets tell which members of a bucket may be similar, and their
+links gather the sets into groups: first every member is tried with the bucket's
+smallest one, then those which that leaves in another group with the rest of the
+bucket.  Within a group all pairs are compared on their full sets, in blocks of at
+most about ``BLOCK_SETS`` sets.  A block returns one row per set, with its number of
+links and the smallest set it is connected to, so a group of thousands of near
+copies never becomes a table of pairs.
 """
 
 from __future__ import annotations
@@ -30,7 +32,9 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 MOST_HASHES = 140
-SMALL_CLASS = 64
+BLOCK_SETS = 256
+BLOCK_GRAMS = 1_000_000
+BLOCK_COLUMNS = 8192
 SKETCH_BITS = 128
 CACHED_WORDS = 600_000
 BATCH_GRAMS = 400_000
@@ -94,7 +98,7 @@ def _signatures(sets: list[np.ndarray], multipliers: np.ndarray, shifts: np.ndar
     return found
 
 
-SIGNED = "set_id long, grams array<int>, bands array<long>, sketch array<long>"
+SIGNED = "set_id long, size int, grams array<int>, bands array<long>, sketch array<long>"
 
 
 def _sign(texts: Iterator[pd.Series], words: int, bands: int, rows: int) -> Iterator[pd.DataFrame]:
@@ -109,7 +113,8 @@ def _sign(texts: Iterator[pd.Series], words: int, bands: int, rows: int) -> Iter
         keys = [[xxhash.xxh64_intdigest(part.tobytes(), seed=b) - 2**63 for b, part in enumerate(s)] for s in found[:, : bands * rows].reshape(-1, bands, rows)]
         bits = np.packbits((found[:, :SKETCH_BITS] >> np.uint32(16) & np.uint32(1)).astype(np.uint8), axis=1).view(np.int64)
         ids = [xxhash.xxh64_intdigest(s.tobytes()) - 2**63 for s in sets]
-        return pd.DataFrame({"set_id": ids, "grams": [s.astype(np.uint32).view(np.int32) for s in sets], "bands": keys, "sketch": list(bits)})
+        low = [s.astype(np.uint32).view(np.int32) for s in sets]
+        return pd.DataFrame({"set_id": ids, "size": [len(s) for s in sets], "grams": low, "bands": keys, "sketch": list(bits)})
 
     for batch in texts:
         parts, sets, size = [], [], 0
@@ -137,15 +142,77 @@ def _hopeful(similarity: float) -> Column:
     return sizes & (apart <= int(most))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose full sets are similar enough."""
-    first = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("a_grams"))
-    second = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("b_grams"))
-    both = pairs.join(first, "a").join(second, "b")
-    shared = F.size(F.array_intersect("a_grams", "b_grams"))
+def _shared(sets: list[np.ndarray], left: slice, right: slice) -> np.ndarray:
+    """How many n-grams each set of ``left`` has in common with each one of ``right``."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = holders > 1
+    kept = several[column]
+    owner, column = owner[kept], (np.cumsum(several) - 1)[column[kept]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(range(*left.indices(len(sets)))), len(range(*right.indices(len(sets))))))
+    columns = int(several.sum())
+    for start in range(0, columns, BLOCK_COLUMNS):
+        a, b = np.searchsorted(column, [start, start + BLOCK_COLUMNS])
+        held = np.zeros((len(sets), min(BLOCK_COLUMNS, columns - start)), dtype=np.float32)
+        held[owner[a:b], column[a:b] - start] = 1
+        shared += held[left] @ held[right].T
+    return shared
+
+
+LINKED = "set_id long, linked long, near_id long"
+
+
+def _compare(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Of each linked set, the rows it is linked to in this block and the smallest set that links lead to.
+
+    A block holds one part of a group, whose sets are all compared, or two parts,
+    whose sets are compared across.
+    """
+    block = block.sort_values("part", kind="stable")
+    ids, copies, sizes = (block[c].to_numpy() for c in ("set_id", "copies", "size"))
+    one = block["first"].iat[0] == block["second"].iat[0]
+    cut = int((block["part"] == block["first"]).sum())
+    left, right = (slice(None), slice(None)) if one else (slice(0, cut), slice(cut, None))
     # Two different n-grams of one text share a 32-bit hash only about once in a text of 65,000 words.
-    total = F.size("a_grams") + F.size("b_grams") - shared
-    return both.where(shared >= similarity * total).select("a", "b")
+    shared = _shared(block["grams"].tolist(), left, right)
+    similar = shared >= similarity * (sizes[left][:, None] + sizes[right] - shared)
+    if one:
+        np.fill_diagonal(similar, False)
+    near, far, none = ids[left], ids[right], np.iinfo(np.int64).max
+    while True:
+        far = np.minimum(far, np.where(similar, near[:, None], none).min(axis=0, initial=none))
+        closer = np.minimum(near, np.where(similar, far, none).min(axis=1, initial=none))
+        if np.array_equal(closer, near):
+            break
+        near = closer
+    found = pd.DataFrame({"set_id": ids[left], "linked": similar @ copies[right], "near_id": near})
+    if not one:
+        found = pd.concat([found, pd.DataFrame({"set_id": ids[right], "linked": copies[left] @ similar, "near_id": far})])
+    return found[found["linked"] > 0]
+
+
+def _linked(groups: DataFrame, read: DataFrame, similarity: float) -> DataFrame:
+    """Links within ``groups`` (``node``, ``component``), summed up per set and block as :func:`_compare` does."""
+    groups = groups.withColumnRenamed("node", "set_id")
+    sets = read.groupBy("set_id").agg(F.count("*").alias("copies"), F.first("size").alias("size"))
+    members = stored(groups.join(sets, "set_id"), "groups")
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_GRAMS)).cast("int")
+    members = members.join(members.groupBy("component").agg(parts.alias("parts")), "component")
+    # Groups of one part share tasks; a larger one is dealt out by pairs of its parts.
+    shares = math.ceil(groups.count() / BLOCK_SETS) + 1
+    members = members.withColumn("part", F.pmod(F.xxhash64("set_id"), "parts").cast("int"))
+    grams = read.select("set_id", "grams").join(groups.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
+    placed = members.join(grams, "set_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    placed = placed.withColumns({"first": F.least("part", "other"), "second": F.greatest("part", "other")})
+    share = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(shares))).otherwise(F.xxhash64("component", "first", "second"))
+
+    def compared(blocks: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([_compare(b, similarity) for _, b in blocks.groupby(["component", "first", "second"])])
+
+    placed = placed.select("component", "first", "second", "part", "set_id", "size", "copies", "grams", share.alias("share"))
+    return placed.groupBy("share").applyInPandas(compared, LINKED)
 
 
 def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS, recall: float = RECALL) -> DataFrame:
@@ -153,9 +220,8 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, words: int =
 
     Rows are of one class if links of at least this similarity connect them;
     ``class_id`` is the smallest ``doc_id`` of the class.  ``n_links`` counts the
-    other rows that a row was found similar to: its copies, and the copies of the
-    sets it has verified links with.  In classes of more than ``SMALL_CLASS``
-    different sets not all pairs are verified, so there it is a lower bound.
+    other rows that a row is similar to: its copies, and the rows of all other sets
+    that are similar enough, however large the class is.
 
     A null text is the empty text, and empty texts are copies of each other.
     Repeated rows are copies.  A null ``doc_id`` stays and never names a class
@@ -169,38 +235,28 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, words: int =
     read = docs.select("doc_id", F.pandas_udf(signed, SIGNED)(text_or_empty()).alias("signed"))
     read = stored(read.select("doc_id", "signed.*"), "gram-sets")
     copies = read.groupBy("set_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
-    sets = read.dropDuplicates(["set_id"])
 
-    member = F.struct("set_id", F.size("grams").alias("size"), "sketch")
-    members = read.select(F.explode("bands").alias("band"), member.alias("x")).distinct()
+    members = read.select(F.explode("bands").alias("band"), F.struct("set_id", "size", "sketch").alias("x")).distinct()
     buckets = members.groupBy("band").agg(F.count("*").alias("members"), F.min_by("x", "x.set_id").alias("y")).where("members > 1")
     placed = stored(members.join(buckets, "band"), "buckets")
     pair = [F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")]
     near = lambda df: df.where("x.set_id != y.set_id").where(_hopeful(similarity)).select(*pair).distinct()
-    links = stored(_verified(near(placed), sets, similarity), "similar-sets")
-    classes = components(links)
-
-    # Sets that are not in the class of their bucket's smallest member meet the other classes there.
-    known = lambda name: classes.select(F.col("node").alias(f"{name}_node"), F.col("component").alias(f"{name}_class"))
-    in_class = placed.join(known("x"), F.col("x.set_id") == F.col("x_node"), "left").join(known("y"), F.col("y.set_id") == F.col("y_node"), "left")
-    x_class, y_class = F.coalesce("x_class", "x.set_id"), F.coalesce("y_class", "y.set_id")
-    in_class = stored(in_class.select("band", "x", x_class.alias("own"), (x_class != y_class).alias("outside")), "bucket-classes")
-    outside = in_class.where("outside").select("band", F.col("x").alias("y"), F.col("own").alias("other"))
-    across = near(in_class.join(outside, "band").where("own != other"))
-    more = stored(_verified(across, sets, similarity), "similar-sets")
+    hopeful = stored(near(placed), "hopeful-pairs")
+    groups = components(hopeful)
+
+    # Sets that are not in the group of their bucket's smallest member meet the other groups there.
+    known = lambda name: groups.select(F.col("node").alias(f"{name}_node"), F.col("component").alias(f"{name}_group"))
+    in_group = placed.join(known("x"), F.col("x.set_id") == F.col("x_node"), "left").join(known("y"), F.col("y.set_id") == F.col("y_node"), "left")
+    x_group, y_group = F.coalesce("x_group", "x.set_id"), F.coalesce("y_group", "y.set_id")
+    in_group = stored(in_group.select("band", "x", x_group.alias("own"), (x_group != y_group).alias("outside")), "bucket-groups")
+    outside = in_group.where("outside").select("band", F.col("x").alias("y"), F.col("own").alias("other"))
+    more = stored(near(in_group.join(outside, "band").where("own != other")), "hopeful-pairs")
     if not more.isEmpty():
-        links = links.union(more)
-        classes = components(links)
-
-    # All pairs of a small class are verified, for the exact number of links.
-    sizes = classes.groupBy("component").agg(F.count("*").alias("members"))
-    small = classes.join(sizes.where(F.col("members").between(3, SMALL_CLASS)), "component")
-    small = small.groupBy("component").agg(F.collect_list("node").alias("nodes")).select(F.explode("nodes").alias("a"), "nodes")
-    inner = small.select("a", F.explode("nodes").alias("b")).where("a < b")
-    links = stored(links.union(_verified(inner.join(links, ["a", "b"], "left_anti"), sets, similarity)).distinct(), "all-links")
-
-    ends = links.union(links.select("b", "a")).toDF("set_id", "other")
-    linked = ends.join(copies.select(F.col("set_id").alias("other"), "copies"), "other").groupBy("set_id").agg(F.sum("copies").alias("linked"))
+        groups = components(hopeful.union(more))
+
+    found = stored(_linked(groups, read, similarity), "linked-sets")
+    classes = components(found.select(F.col("set_id").alias("a"), F.col("near_id").alias("b")))
+    linked = found.groupBy("set_id").agg(F.sum("linked").alias("linked"))
     of_set = copies.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").join(linked, "set_id", "left")
     of_set = of_set.withColumn("component", F.coalesce("component", "set_id"))
     names = of_set.groupBy("component").agg(F.min("first_id").alias("class_id"))

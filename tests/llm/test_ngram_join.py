@@ -34,9 +34,9 @@ def _near(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("small_class", [64, 2])
-def test_classes_equal_brute_force(spark, monkeypatch, small_class):
-    monkeypatch.setattr(ngram_join, "SMALL_CLASS", small_class)
+@pytest.mark.parametrize("block_sets", [256, 2])
+def test_classes_equal_brute_force(spark, monkeypatch, block_sets):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", block_sets)
     base = [prose(i, 120) for i in range(12)]
     texts = base + [_near(b, n, 1 + n % 6) for n, b in enumerate(base * 4)] + base[:3]
     texts += ["two words", "Two, words!", "two", None, "", "###", "###", " ".join(base[:6])]
@@ -46,13 +46,22 @@ def test_classes_equal_brute_force(spark, monkeypatch, small_class):
     classes, links = _brute(dict(enumerate(texts)))
     assert found.columns == ["doc_id", "class_id", "n_links"] and len(rows) == len(texts) + 1
     assert {r.doc_id: r.class_id for r in rows} == classes
-    if small_class == 64:
-        assert all(r.n_links == links[r.doc_id] for r in rows if classes[r.doc_id] != classes[1])
+    assert all(r.n_links == links[r.doc_id] for r in rows if classes[r.doc_id] != classes[1])
     kept = ngram_join.first_of_class(docs.union(docs), found)
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(classes.values()))
     assert ngram_join.similar_texts(docs.limit(0)).count() == 0
 
 
+def test_links_of_a_large_class_are_exact(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 40)
+    monkeypatch.setattr(ngram_join, "BLOCK_COLUMNS", 100)
+    base = prose(1, 150)
+    texts = [_near(base, n, 1 + n % 5) for n in range(150)] + [base] * 3
+    classes, links = _brute(dict(enumerate(texts)))
+    rows = ngram_join.similar_texts(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in rows} == {i: (classes[i], links[i]) for i in classes}
+
+
 def test_bands_reach_the_recall():
     bands, rows = ngram_join.band_shape(0.8, 0.999, 140)
     assert bands * rows <= 140 and 1 - (1 - 0.8**rows) ** bands >= 0.999
