@@ -3,8 +3,8 @@
 Every element subtree is hashed and counted over the pages of its host in Spark.
 Subtrees that recur on many pages of a host are its template and are deleted.
 Markup that names its purpose needs no counting: menus, forms, adverts, reader
-comments and the like go wherever they stand, and if a page marks its article, the
-rest of the page goes too.  Inside a marked article only containers can be
+comments and the like go wherever they stand, unless they wrap the article or most
+of the text, and if a page marks its article, the rest of the page goes too.  Inside a marked article only containers can be
 template; its headings, paragraphs and lists are text even if other pages repeat
 them.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html as references
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -35,6 +36,7 @@ TOKEN = re.compile(
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 DROPPED = frozenset("head nav footer aside form button menu dialog audio video canvas".split())
+SIDE_MATTER = DROPPED - {"form"} | {"header"}
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figcaption caption tr address summary".split())
 CONTAINERS = frozenset(
     "html body div section article main header footer nav aside form ul ol dl table thead tbody tfoot figure details fieldset hr menu".split()
@@ -57,6 +59,38 @@ class Element:
         self.dropped = name in DROPPED or (name == "header" and not self.in_article)
 
 
+def _keep_wrappers(html: str, elements: list[Element], tags: list[tuple[int, int, str]]) -> None:
+    """Keep elements that would be dropped but wrap most of the marked articles, or most of the text.
+
+    Whole-page forms and layout names such as ``has-sidebar`` are such wrappers.
+    What is to be dropped inside them still is.
+    """
+    dropped = [e for e in elements if e.dropped]
+    if not dropped:
+        return
+    articles = [e for e in elements if e.marked and not e.in_article]
+    marked = sum(a.end - a.start for a in articles)
+    for e in dropped:
+        if 2 * sum(a.end - a.start for a in articles if e.start <= a.start and a.end <= e.end) > marked:
+            e.dropped = False
+    # Text up to the end of each tag, without that of menus, footers and other side matter.
+    side = [e for e in dropped if e.dropped and e.name in SIDE_MATTER]
+    ends, amounts = [0], [0]
+    at = until = n = 0
+    for start, end, _ in [*tags, (len(html), len(html) + 1, "")]:
+        while n < len(side) and side[n].start < start:
+            until = max(until, side[n].end)
+            n += 1
+        ends.append(end)
+        amounts.append(amounts[-1] + (len(html[at:start].strip()) if at >= until else 0))
+        at = end
+    held = lambda e: amounts[bisect_left(ends, e.end)] - amounts[bisect_right(ends, e.start)]
+    total = sum(map(held, articles)) if articles else amounts[-1]
+    for e in dropped:
+        if e.dropped and e.name not in SIDE_MATTER and (e.in_article or not articles) and 2 * held(e) > total:
+            e.dropped = False
+
+
 def parse(html: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
     """The elements of a page in document order, and its tags as ``(start, end, name)``."""
     elements: list[Element] = []
@@ -99,6 +133,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
         open_.append(element)
         elements.append(element)
     close(0, len(html))
+    _keep_wrappers(html, elements, tags)
     return elements, tags
 
 

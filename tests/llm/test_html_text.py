@@ -17,6 +17,16 @@ def test_marked_article():
     assert html_text.main_text(ARTICLE) == "\n\n".join(wanted)
 
 
+def test_wrappers_of_the_text_stay():
+    article = "<article><p>Long story</p><div class='share'>Share</div></article>"
+    side = "<div class='sidebar'><p>Side</p></div><nav>A very long menu of this site</nav>"
+    assert html_text.main_text(f"<div class='layout has-sidebar'>{article}{side}</div>") == "Long story"
+    assert html_text.main_text(f"<body><form>{article}</form>{side}</body>") == "Long story"
+    assert html_text.main_text(f"<body><form><p>A long story without a mark</p>{side}</form></body>") == "A long story without a mark"
+    assert html_text.main_text(f"<article><div class='with-menu'><p>Inner story</p></div></article>{side}") == "Inner story"
+    assert html_text.main_text(f"<p>A story of some length</p><aside><article>Ad</article></aside>{article}") == "Long story"
+
+
 def test_broken_markup():
     assert html_text.main_text("") == "" and html_text.main_text("plain\n text") == "plain text"
     assert html_text.main_text("<p>a<script>x") == "a"
