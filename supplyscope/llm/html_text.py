@@ -137,21 +137,24 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
     return elements, tags
 
 
-def subtrees(html: str) -> dict[int, Element]:
-    """The hashed subtrees of a page that a template could hold."""
-    found = {}
-    for e in parse(html)[0]:
-        if not e.marked and e.name not in ("html", "body", "head") and (not e.in_article or e.name in CONTAINERS):
-            found[xxhash.xxh64_intdigest(html[e.start : e.end]) - 2**63] = e
-    return found
+def subtrees(html: str, elements: list[Element]) -> list[tuple[int, Element]]:
+    """The subtrees of a page that a template could hold, each with its hash; equal ones are all listed."""
+    return [
+        (xxhash.xxh64_intdigest(html[e.start : e.end]) - 2**63, e)
+        for e in elements
+        if not e.marked and e.name not in ("html", "body", "head") and (not e.in_article or e.name in CONTAINERS)
+    ]
 
 
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     """The blocks of a page's main text, joined by an empty line, without the subtrees of ``template``."""
-    elements, tags = parse(html)
+    return _text(html, *parse(html), template)
+
+
+def _text(html: str, elements: list[Element], tags: list[tuple[int, int, str]], template: frozenset[int] = frozenset()) -> str:
     dropped = [(e.start, e.end) for e in elements if e.dropped]
     if template:
-        dropped += [(e.start, e.end) for h, e in subtrees(html).items() if h in template]
+        dropped += [(e.start, e.end) for h, e in subtrees(html, elements) if h in template]
         dropped.sort()
     articles = [(e.start, e.end) for e in elements if e.marked and not e.in_article] or [(0, len(html))]
     blocks, block = [], []
@@ -188,7 +191,7 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(host, h) for host, html in zip(batch["host"], batch["html"]) for h in (0, *subtrees(html))]
+            found = [(host, h) for host, html in zip(batch["host"], batch["html"]) for h in {0, *(h for h, _ in subtrees(html, parse(html)[0]))}]
             yield pd.DataFrame(found, columns=["host", "subtree"])
 
     rows = pages.where(F.col("host").isNotNull()).select("host", "html")

@@ -46,3 +46,10 @@ def test_site_template_is_removed(spark):
     assert texts[20, "https://other.example/"] == "Welcome to us\n\nCall 123\n\nalone\n\nAll rights reserved"
     assert texts[21, None] == "" and texts[21, "no url"] == "t"
     assert html_text.extract(pages.limit(0)).count() == 0
+
+
+def test_template_blocks_that_stand_twice_go_twice(spark):
+    pager = "<div><a href='/all'>Older and newer</a></div>"
+    rows = [(i, f"https://site.example/{i}", f"<body>{pager}<p>{prose(i)}</p>{pager}</body>") for i in range(6)]
+    got = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: prose(i) for i in range(6)}
