@@ -1,7 +1,8 @@
 """Main text of web pages by removal of each site's template.
 
-Every element subtree is hashed and counted over the pages of its host in Spark.
-Subtrees that recur on many pages of a host are its template and are deleted.
+Every element subtree is hashed and counted over the different pages of its host in
+Spark; pages with the same text count once, so that copies of an article do not turn
+it into template.  Subtrees that recur on many pages of a host are its template and are deleted.
 Markup that names its purpose needs no counting: menus, forms, adverts, reader
 comments and the like go wherever they stand, unless they wrap the article or most
 of the text, and if a page marks its article, the rest of the page goes too.  Inside a marked article only containers can be
@@ -186,16 +187,24 @@ def host_of(url: str) -> Column:
     return F.when(host != "", host)
 
 
+def _page_subtrees(html: str) -> tuple[int, list[int]]:
+    """What tells a page from others, its main text or else its markup, and its distinct subtrees with 0 added."""
+    elements, tags = parse(html)
+    page = xxhash.xxh64_intdigest(_text(html, elements, tags) or html) - 2**63
+    return page, sorted({0, *(h for h, _ in subtrees(html, elements))})
+
+
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Per ``host``, the hashes of subtrees on at least ``min_pages`` of its pages and ``min_share`` of them."""
+    """Per ``host``, the hashes of subtrees on at least ``min_pages`` of its different pages and ``min_share`` of them."""
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(host, h) for host, html in zip(batch["host"], batch["html"]) for h in {0, *(h for h, _ in subtrees(html, parse(html)[0]))}]
-            yield pd.DataFrame(found, columns=["host", "subtree"])
+            found = [(host, *_page_subtrees(html)) for host, html in zip(batch["host"], batch["html"])]
+            yield pd.DataFrame(found, columns=["host", "page", "subtrees"])
 
     rows = pages.where(F.col("host").isNotNull()).select("host", "html")
-    counts = rows.mapInPandas(hashed, "host string, subtree long").groupBy("host", "subtree").agg(F.count("*").alias("pages"))
+    different = rows.mapInPandas(hashed, "host string, page long, subtrees array<long>").groupBy("host", "page").agg(F.min("subtrees").alias("subtrees"))
+    counts = different.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("pages"))
     # Subtree 0 stands on every page, so its count is the number of pages.
     sizes = counts.where("subtree = 0").select("host", F.col("pages").alias("all_pages"))
     recurring = counts.where((F.col("subtree") != 0) & (F.col("pages") >= min_pages)).join(sizes, "host")
@@ -208,7 +217,7 @@ def extract(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN
 
     A null page counts as empty; a page without text gives the empty text.  Pages
     without a readable host have no template but are cleaned by their markup.
-    Repeated rows are repeated in the result and count as pages of their own.
+    Repeated rows are repeated in the result but count as one page of their host.
     """
     rows = pages.select("page_id", "url", host_of("url").alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     # Pages stay where they are read as long as the templates are small enough to broadcast.

@@ -53,3 +53,11 @@ def test_template_blocks_that_stand_twice_go_twice(spark):
     rows = [(i, f"https://site.example/{i}", f"<body>{pager}<p>{prose(i)}</p>{pager}</body>") for i in range(6)]
     got = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == {i: prose(i) for i in range(6)}
+
+
+def test_copies_of_a_page_are_not_template(spark):
+    page = lambda i, text: f"<body><nav>Menu {i}</nav><div><p>Welcome to us</p></div><div><p>{text}</p></div></body>"
+    texts = [prose(i) for i in range(10)] + [prose(10)] * 6
+    rows = [(i, f"https://site.example/{i}", page(i, t)) for i, t in enumerate(texts)]
+    got = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == dict(enumerate(texts))
