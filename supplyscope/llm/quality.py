@@ -79,21 +79,25 @@ class OrdinalModel:
 
 
 def fit_ordinal(
-    features: list[np.ndarray], grades: np.ndarray, n_grades: int, steps: int = 120, rate: float = 0.05, penalty: float = 2e-4
+    features: list[np.ndarray], grades: np.ndarray, copies: np.ndarray, n_grades: int, steps: int = 120, rate: float = 0.05, penalty: float = 2e-4
 ) -> OrdinalModel:
-    """Maximum likelihood with an absolute-value penalty on the weights, by Adam over all examples."""
+    """Maximum likelihood with an absolute-value penalty on the weights, by Adam over all examples.
+
+    An example counts as often as it has ``copies``.
+    """
     lengths = np.array([len(f) for f in features], dtype=np.int64)
     index = np.concatenate(features) if len(features) else np.zeros(0, dtype=np.int32)
     row = np.repeat(np.arange(len(features)), lengths)
-    common = np.bincount(index, minlength=BUCKETS) >= 3
+    common = np.bincount(index, weights=copies[row], minlength=BUCKETS) >= 3
     index, row = index[common[index]], row[common[index]]
     used, index = np.unique(index, return_inverse=True)
-    share = np.cumsum(np.bincount(grades, minlength=n_grades) + 1.0)[:-1] / (len(grades) + n_grades)
+    share = np.cumsum(np.bincount(grades, weights=copies, minlength=n_grades) + 1.0)[:-1] / (copies.sum() + n_grades)
     start = np.log(share / (1 - share))
     # Parameters: weights, the first threshold, and the logarithms of the steps to the next ones.
     x = np.concatenate([np.zeros(len(used)), start[:1], np.log(np.maximum(np.diff(start), 1e-3))])
     mean, square = np.zeros_like(x), np.zeros_like(x)
     n, rows = len(used), np.arange(len(grades))
+    part = copies / max(1, copies.sum())
     for step in range(1, steps + 1 if len(grades) else 1):
         gaps = np.exp(x[n + 1 :])
         thresholds = x[n] + np.concatenate([[0.0], np.cumsum(gaps)])
@@ -102,10 +106,10 @@ def fit_ordinal(
         slope = below * (1 - below)
         chance = np.maximum(below[rows, grades + 1] - below[rows, grades], 1e-12)
         upper, lower = slope[rows, grades + 1] / chance, slope[rows, grades] / chance
-        by_score = (upper - lower) / len(grades)
+        by_score = (upper - lower) * part
         by_threshold = np.zeros(n_grades + 1)
-        np.add.at(by_threshold, grades + 1, -upper / len(grades))
-        np.add.at(by_threshold, grades, lower / len(grades))
+        np.add.at(by_threshold, grades + 1, -upper * part)
+        np.add.at(by_threshold, grades, lower * part)
         inner = by_threshold[1:-1]
         later = np.cumsum(inner[::-1])[::-1]
         gradient = np.concatenate([np.bincount(index, weights=by_score[row], minlength=n), later[:1], later[1:] * gaps])
@@ -121,7 +125,8 @@ def fit_ordinal(
 def fit(rated: DataFrame, n_grades: int, training_rows: int = TRAINING_ROWS) -> OrdinalModel:
     """A model from rated texts (``text``, whole-number ``grade`` from 0).
 
-    At most ``training_rows`` of them are used, chosen by a hash of the text.
+    At most ``training_rows`` different ones are used, chosen by a hash of the
+    text.  Copies with the same grade are one example that counts as often.
     Null texts count as empty; rows with a null grade are left out.  Without any
     row all grades are about equally likely for every text.
     """
@@ -136,12 +141,15 @@ def fit(rated: DataFrame, n_grades: int, training_rows: int = TRAINING_ROWS) ->
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         of = Features().of
         for batch in batches:
-            yield pd.DataFrame({"features": [of(t).tobytes() for t in batch["text"]], "grade": batch["grade"], "key": batch["key"]})
+            batch = batch.groupby(["key", "grade"], as_index=False).agg(text=("text", "first"), copies=("text", "size"))
+            yield pd.DataFrame({"features": [of(t).tobytes() for t in batch["text"]], "grade": batch["grade"], "key": batch["key"], "copies": batch["copies"]})
 
-    found = chosen.mapInPandas(features, "features binary, grade int, key long").collect()
-    found.sort(key=lambda r: (r["key"], r["grade"]))
+    read = chosen.mapInPandas(features, "features binary, grade int, key long, copies long")
+    examples = read.groupBy("key", "grade").agg(F.first("features").alias("features"), F.sum("copies").alias("copies"))
+    found = examples.orderBy("key", "grade").limit(training_rows).collect()
     arrays = [np.frombuffer(r["features"], dtype=np.int32) for r in found]
-    return fit_ordinal(arrays, np.array([r["grade"] for r in found], dtype=np.int64), n_grades)
+    grades, copies = (np.array([r[c] for r in found], dtype=np.int64) for c in ("grade", "copies"))
+    return fit_ordinal(arrays, grades, copies, n_grades)
 
 
 def rate(docs: DataFrame, model: OrdinalModel, wanted: int) -> DataFrame:

@@ -34,3 +34,12 @@ def test_held_out_grades_and_odd_rows(spark):
 def test_without_ratings_nothing_crashes(spark):
     model = quality.fit(spark.createDataFrame([("a", None)], "text string, grade int"), n_grades=3)
     assert quality.rate(documents(spark, ["a b"]), model, quality.GOOD).first().chance > 0
+
+
+def test_copies_are_one_example(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "fit_ordinal", lambda *given: seen.append(given))
+    rated = spark.createDataFrame([(prose(i % 20), i % 2) for i in range(200)], "text string, grade int")
+    quality.fit(rated, n_grades=2, training_rows=100)
+    features, grades, copies, _ = seen[0]
+    assert 0 < len(features) == len(grades) <= 20 and set(copies) == {10}
