@@ -169,7 +169,9 @@ def near_fingerprints(prints: DataFrame, most_apart: int = MOST_APART, shard_row
     values that a chain of such pairs connects.
     """
     rows = prints.count()
-    sample = prints.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_ROWS).collect()
+    # Distinct values fall under the bar independently, so about SAMPLE_ROWS of them reach the driver at any size.
+    bar = int(min(1.0, SAMPLE_ROWS / max(1, rows)) * 2**32)
+    sample = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(2**32)) < bar).select("fingerprint").collect()
     sampled = np.array([r["fingerprint"] for r in sample], dtype=np.int64).view(np.uint64)
     radius = most_apart // TREES
     masks = [sum(1 << bit for bit in range(tree, BITS, TREES)) for tree in range(TREES)]
