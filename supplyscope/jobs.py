@@ -17,7 +17,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyscope.plans import customers, fulfilment, marts, quality, revenue, sourcing, sql_features, suite
+from supplyscope.plans import customers, fulfilment, marts, quality, revenue, sourcing, sql_features, suite, timelines
 from supplyscope.sources.catalog import Tables, load_tables
 from supplyscope.sources.storage import is_directory, job_dir
 from supplyscope.streaming import lines as streams
@@ -102,6 +102,15 @@ small_quantity_revenue_per_part = report_job(revenue.small_quantity_revenue_per_
 pricing_summary = report_job(revenue.pricing_summary)
 top_revenue_providers_by_quarter = report_job(revenue.top_revenue_providers_by_quarter)
 products_bought_together = report_job(revenue.products_bought_together)
+forgone_discount_revenue = report_job(revenue.forgone_discount_revenue)
+line_price_percentiles = report_job(revenue.line_price_percentiles)
+product_revenue_concentration = report_job(revenue.product_revenue_concentration)
+sales_totals_all_levels = report_job(revenue.sales_totals_all_levels)
+
+last_delivery_before_order = report_job(timelines.last_delivery_before_order)
+buyer_active_periods = report_job(timelines.buyer_active_periods)
+possible_double_orders = report_job(timelines.possible_double_orders)
+provider_transit_load = report_job(timelines.provider_transit_load)
 
 ship_mode_lateness = report_job(fulfilment.ship_mode_lateness)
 ship_mode_lateness_by_year = report_job(fulfilment.ship_mode_lateness_by_year)

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplyscope.sources.catalog import has_few_rows
+
 ColumnOrName = Column | str
 
 
@@ -77,6 +79,46 @@ def not_in(df: DataFrame, column: str, values: DataFrame, value_column: str) ->
     return kept.where(no_null_key)
 
 
+def rows_of_few_keys(df: DataFrame, column: str, keys: DataFrame, key_column: str) -> DataFrame:
+    """``df`` without rows of other keys than ``keys``, where few enough keys are wanted to broadcast them.
+
+    Otherwise all rows are returned, for the caller to sum before a later join with the keys.
+    """
+    if not has_few_rows(keys):
+        return df
+    return df.join(F.broadcast(keys.select(F.col(key_column).alias("__wanted"))), F.col(column) == F.col("__wanted"), "left_semi")
+
+
+RANGE_ROWS = 100_000
+MOST_RANGES = 1000
+
+
+def running_totals(df: DataFrame, value: str, total: str, rank: str, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Rows with the sum of all ``value`` at least as large as their own, and the rank of their value from 1.
+
+    Equal values are added up first and share sum and rank.  The different values are
+    cut into ranges at estimated quantiles; each range is summed up in its own task and
+    goes on from the totals of the ranges above it, of which there are at most
+    ``MOST_RANGES``.  So no task holds all rows.  Null values take no part.
+    """
+    each = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("__rows"))
+    ranges = min(MOST_RANGES, each.count() // range_rows + 2)
+    cuts = each.agg(F.percentile_approx(value, [i / ranges for i in range(1, ranges)], 10 * MOST_RANGES)).first()[0] or [0]
+    above = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda cut: cut > F.col(value)))
+    each = each.withColumn("__range", above).withColumn("__sum", F.col(value) * F.col("__rows"))
+
+    earlier = Window.partitionBy(F.lit(1)).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = each.groupBy("__range").agg(F.sum("__sum").alias("__sum"), F.sum("__rows").alias("__rows"))
+    before = sums.select("__range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("__sum", "__rows")])
+    upto = Window.partitionBy("__range").orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = each.join(F.broadcast(before), "__range").select(
+        F.col(value).alias("__value"),
+        (F.sum("__sum").over(upto) + F.col("__sum_before")).alias(total),
+        (F.sum("__rows").over(upto) - F.col("__rows") + F.col("__rows_before") + 1).alias(rank),
+    )
+    return df.join(totals, F.col(value) == F.col("__value")).drop("__value")
+
+
 def value_frequency(df: DataFrame, column: str) -> DataFrame:
     """Non-null occurrences of each value of ``column``; the null value counts 0.
 

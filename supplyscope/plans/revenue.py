@@ -33,7 +33,7 @@ from supplyscope.functions.expressions import (
     quarter_start,
     share,
 )
-from supplyscope.operators.relational import top_k, top_k_per_group
+from supplyscope.operators.relational import rows_of_few_keys, running_totals, top_k, top_k_per_group
 from supplyscope.sources.catalog import Tables, broadcast_if_small
 
 
@@ -540,7 +540,7 @@ def small_quantity_revenue(
     elif baseline == "part":
         # A product has few different quantities, so summing per quantity first folds a hot one.
         sums = (
-            t.purchase_line.groupBy("l_partkey", "l_quantity")
+            rows_of_few_keys(t.purchase_line, "l_partkey", parts, "p_partkey").groupBy("l_partkey", "l_quantity")
             .agg(F.sum("l_extendedprice").alias("l_extendedprice"), F.count("l_quantity").alias("lines"))
             .join(parts, F.col("l_partkey") == F.col("p_partkey"))
         )
@@ -612,3 +612,75 @@ def products_bought_together(t: Tables, min_orders: int = 2) -> DataFrame:
     return common.join(of("a"), "part_a").join(of("b"), "part_b").select(
         "part_a", "part_b", "pair_orders", "a_orders", "b_orders", lift.alias("lift")
     )
+
+
+def forgone_discount_revenue(
+    t: Tables, min_discount: Decimal = Decimal("0.05"), max_discount: Decimal = Decimal("0.07"), quantity_below: int = 24
+) -> DataFrame:
+    """Per ship year, the discounts given on lines of small quantity with a discount in the inclusive range."""
+    given = F.col("l_discount").between(decimal_lit(min_discount), decimal_lit(max_discount)) & (F.col("l_quantity") < quantity_below)
+    return (
+        t.purchase_line.where(given)
+        .groupBy(F.year("l_shipdate").alias("ship_year"))
+        .agg(F.sum(F.col("l_extendedprice") * F.col("l_discount")).cast("decimal(38,4)").alias("forgone_revenue"))
+        .orderBy("ship_year")
+    )
+
+
+def line_price_percentiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
+    """The 50th, 90th and 99th percentile of line prices per brand, estimated by mergeable quantile sketches.
+
+    A percentile is a price that occurs, and its rank is off by at most a share
+    ``1 / accuracy`` of the brand's lines.  Sketches are built in the map tasks, so no
+    line is shuffled for them and a brand with very many lines costs no more.
+    """
+    lines = t.purchase_line.select("l_partkey", "l_extendedprice").join(
+        t.product.select("p_partkey", "p_brand"), F.col("l_partkey") == F.col("p_partkey")
+    )
+    estimates = F.percentile_approx("l_extendedprice", [0.5, 0.9, 0.99], accuracy).alias("prices")
+    found = lines.groupBy("p_brand").agg(F.count(F.lit(1)).alias("line_count"), estimates)
+    names = ("price_p50", "price_p90", "price_p99")
+    return found.select("p_brand", "line_count", *[F.col("prices")[i].alias(n) for i, n in enumerate(names)]).orderBy("p_brand")
+
+
+def product_revenue_concentration(t: Tables) -> DataFrame:
+    """All products by revenue, with the running sum of the products that sold at least as much and its share of the total.
+
+    Products of equal revenue share a rank and a running sum.
+    """
+    sums = t.purchase_line.groupBy("l_partkey").agg(F.sum(net_revenue()).cast("decimal(38,4)").alias("revenue"))
+    products = sums.where("revenue is not null").join(t.product.select("p_partkey", "p_name"), F.col("l_partkey") == F.col("p_partkey"))
+    ranked = running_totals(products.select("p_partkey", "p_name", "revenue"), "revenue", "cumulative_revenue", "revenue_rank")
+    total = products.agg(F.sum("revenue")).scalar()
+    columns = ["p_partkey", "p_name", "revenue", "revenue_rank", F.col("cumulative_revenue").cast("decimal(38,4)").alias("cumulative_revenue")]
+    return ranked.select(*columns, share(F.col("cumulative_revenue"), total).alias("cumulative_share"))
+
+
+def sales_totals_all_levels(t: Tables) -> DataFrame:
+    """Revenue, lines and buyers per region, nation and order year, with the totals over nations, regions and years.
+
+    Lines are summed per order, orders per buyer and year.  A buyer's years are then
+    added up, so that it counts once in totals over years, and only the sums per nation
+    and year go on to the higher levels: the lines are read once for all six.
+    """
+    per_order = t.purchase_line.groupBy("l_orderkey").agg(F.sum(net_revenue()).alias("revenue"), F.count(F.lit(1)).alias("line_count"))
+    orders = t.purchase.select("o_orderkey", "o_custkey", F.year("o_orderdate").alias("order_year"))
+    sums = [F.sum("revenue").alias("revenue"), F.sum("line_count").alias("line_count")]
+    per_buyer = per_order.join(orders, F.col("l_orderkey") == F.col("o_orderkey")).groupBy("o_custkey", "order_year").agg(*sums)
+
+    # A repeated buyer row repeats all that buyer's lines.
+    buyers = t.buyer.groupBy("c_custkey", "c_nationkey").agg(F.count(F.lit(1)).alias("copies"))
+    regions = t.dimension("geo_region").select("r_regionkey", F.col("r_name").alias("region"))
+    nations = t.dimension("geo_nation").join(regions, F.col("n_regionkey") == F.col("r_regionkey"))
+    places = broadcast_if_small(nations.select("n_nationkey", F.col("n_name").alias("nation"), "region"))
+    placed = (
+        per_buyer.join(buyers, F.col("o_custkey") == F.col("c_custkey"))
+        .join(places, F.col("c_nationkey") == F.col("n_nationkey"))
+        .withColumns({c: (F.col(c) * F.col("copies")).cast(kind) for c, kind in (("revenue", "decimal(38,4)"), ("line_count", "bigint"))})
+    )
+    place = ["region", "nation"]
+    every_year = placed.groupingSets([[*place, "c_custkey", "order_year"], [*place, "c_custkey"]], *place, "c_custkey", "order_year").agg(*sums)
+    by_nation = every_year.groupBy(*place, "order_year").agg(*sums, F.count(F.lit(1)).alias("buyer_count"))
+    levels = by_nation.groupingSets([[*place, "order_year"], ["region", "order_year"], ["order_year"]], *place, "order_year")
+    totals = levels.agg(*sums, F.sum("buyer_count").alias("buyer_count"))
+    return totals.select("region", "nation", "order_year", F.col("revenue").cast("decimal(38,4)").alias("revenue"), "line_count", "buyer_count")

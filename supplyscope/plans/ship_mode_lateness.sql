@@ -1,5 +1,5 @@
-WITH {facts}SELECT l_shipmode, count(*) FILTER (o_orderpriority SIMILAR TO '(1-URGENT|2-HIGH)') AS high_line_count,
-    count(*) FILTER (o_orderpriority NOT SIMILAR TO '(1-URGENT|2-HIGH)') AS low_line_count
+WITH {facts}SELECT l_shipmode, count(*) FILTER (o_orderpriority IN ('1-URGENT', '2-HIGH')) AS high_line_count,
+    count(*) FILTER (o_orderpriority NOT IN ('1-URGENT', '2-HIGH')) AS low_line_count
 FROM ordered
 WHERE l_receiptdate > l_commitdate AND l_commitdate > l_shipdate
     AND year(l_receiptdate) = 1994 AND l_shipmode IN ('MAIL', 'SHIP')

@@ -17,7 +17,7 @@ from supplyscope.functions.expressions import (
     in_period,
     name_matches,
 )
-from supplyscope.operators.relational import not_in, top_k
+from supplyscope.operators.relational import not_in, rows_at_group_min, rows_of_few_keys, top_k
 from supplyscope.sources.catalog import Tables, broadcast_if_small, is_small
 
 # --------------------------------------------------------------------------- cheapest offers
@@ -54,11 +54,8 @@ def _cheapest_offers(t: Tables, size: int | None, type_suffix: str, region: str
         .join(providers.select("s_suppkey", "n_name", "r_name"), F.col("ps_suppkey") == F.col("s_suppkey"))
         .drop("s_suppkey")
     )
-    # Offers of one group and cost share a list, so the offers are read and joined once.
-    entry = F.struct("ps_suppkey", "p_mfgr", "n_name", *[c for c in ("r_name",) if c not in group])
-    by_cost = offers.where(F.col("ps_supplycost").isNotNull()).groupBy(*group, "ps_supplycost").agg(F.collect_list(entry).alias("offers"))
-    cheapest = by_cost.groupBy(*group).agg(F.min_by("offers", "ps_supplycost").alias("offers"))
-    winners = cheapest.select(*group, F.explode("offers").alias("offer")).select(*group, "offer.*")
+    # The least costs fold in the map tasks, so a product with very many offers is joined, never gathered.
+    winners = rows_at_group_min(offers, group, "ps_supplycost")
     details = t.provider.select("s_suppkey", "s_acctbal", "s_name", "s_address", "s_phone", "s_comment")
     return winners.join(details, F.col("ps_suppkey") == F.col("s_suppkey"))
 
@@ -234,9 +231,9 @@ def _excess_stock_keys(
     """Provider keys with an offer of a matching product holding more than ``ratio``
     times what they shipped of it in the period.  No shipment means no."""
     parts = t.product.where(name_matches("p_name", name, match)).select("p_partkey")
-    # Lines are summed per offer before any join, so a hot product folds in the map tasks.
+    # Lines are summed per offer before the large join, so a hot product folds in the map tasks.
     shipped = (
-        t.purchase_line.where(in_period("l_shipdate", start, months))
+        rows_of_few_keys(t.purchase_line.where(in_period("l_shipdate", start, months)), "l_partkey", parts, "p_partkey")
         .groupBy("l_partkey", "l_suppkey")
         .agg(F.sum("l_quantity").alias("shipped"))
     )

@@ -60,7 +60,15 @@ def is_small(df: DataFrame) -> bool:
     size = estimated_size_bytes(df)
     if size is not None:
         return size <= SMALL_DIMENSION_BYTES
-    return df.limit(SMALL_DIMENSION_ROWS + 1).count() <= SMALL_DIMENSION_ROWS
+    return has_few_rows(df)
+
+
+def has_few_rows(df: DataFrame, most: int = SMALL_DIMENSION_ROWS) -> bool:
+    """Whether ``df`` has at most so many rows, counted no further than that.
+
+    For keys that a filter picks out of a large table, where the estimate still has the table's size.
+    """
+    return df.limit(most + 1).count() <= most
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from supplyscope import jobs
+from supplyscope.operators import relational
 from supplyscope.plans import revenue
 from supplyscope.sources.catalog import tables_from_frames
 from tests.support import dataset_dir, tables_for
@@ -80,31 +81,60 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert sorted(map(tuple, revenue.nation_trade_matrix(reshaped).collect())) == sorted(map(tuple, base))
 
 
+# Their windows run over one row per day, or per range of values, of a group.
+DAILY_SUMS = ("last_delivery_before_order", "buyer_active_periods", "possible_double_orders", "provider_transit_load", "product_revenue_concentration")
+
+
+@pytest.mark.parametrize("name", DAILY_SUMS)
+def test_windows_over_days_come_after_a_sum(spark, name):
+    """Rows of one buyer, product or provider fold in the map tasks before any window sees them."""
+    plan = plan_text(jobs.JOBS[name](spark, dataset_dir("sf0.01")))
+    below = plan[plan.index("Window") :]
+    assert "HashAggregate" in below[: below.index("Scan parquet")]
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_windows_are_bounded_per_group(spark, name):
-    """A window collects a whole group in one task; every one must sit under a per-group limit."""
+    """A window collects a whole group in one task; every one must sit under a per-group limit or run over sums per day or range."""
+    if name in DAILY_SUMS:
+        return
     plan = plan_text(getattr(jobs, name)(spark, dataset_dir("sf0.01")))
     if "Window" in plan.replace("WindowGroupLimit", ""):
         assert "WindowGroupLimit" in plan, f"{name} plans an unbounded window"
 
 
-@pytest.mark.parametrize(
-    "name, keys",
-    [
-        ("small_quantity_revenue_per_part", "l_partkey, l_quantity"),
-        ("excess_stock_suppliers", "l_partkey, l_suppkey"),
-        ("excess_stock_suppliers_all_nations", "l_partkey, l_suppkey"),
-    ],
-)
-def test_lines_are_summed_before_the_product_join(spark, name, keys):
-    """Without broadcasts the lines' scan feeds a partial sum, so a product on very many lines folds in the map tasks."""
+def planned_without_broadcasts(spark, name: str) -> list[str]:
+    """The plan's lines, without column numbers, as for tables too large to broadcast."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = re.sub(r"#\d+L?", "", plan_text(jobs.JOBS[name](spark, dataset_dir("sf0.01"))))
+        return re.sub(r"#\d+L?", "", plan_text(jobs.JOBS[name](spark, dataset_dir("sf0.01")))).split("\n")
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    lines = plan.split("\n")
-    scan = next(i for i, text in enumerate(lines) if "purchase_line" in text)
-    above = next(text for text in reversed(lines[:scan]) if "Join" in text or "Aggregate" in text)
-    assert f"HashAggregate(keys=[{keys}]" in above and "partial_sum" in above
+
+
+SUMMED_LINES = [
+    ("small_quantity_revenue_per_part", "l_partkey, l_quantity"),
+    ("excess_stock_suppliers", "l_partkey, l_suppkey"),
+    ("excess_stock_suppliers_all_nations", "l_partkey, l_suppkey"),
+]
+
+
+@pytest.mark.parametrize("few", [True, False])
+@pytest.mark.parametrize("name, keys", SUMMED_LINES)
+def test_lines_are_summed_before_they_are_shuffled(spark, monkeypatch, name, keys, few):
+    """Lines of other products go first if few products are wanted; then a partial sum folds a product on very many lines."""
+    monkeypatch.setattr(relational, "has_few_rows", lambda df: few)
+    lines = planned_without_broadcasts(spark, name)
+    scan = next(i for i, text in enumerate(lines) if "Scan parquet" in text and "l_partkey" in text)
+    above = [text for text in reversed(lines[:scan]) if "Join" in text or "Aggregate" in text]
+    if few:
+        assert "BroadcastHashJoin" in above[0] and "LeftSemi" in above[0]
+        above = above[1:]
+    assert f"HashAggregate(keys=[{keys}]" in above[0] and "partial_sum" in above[0]
+
+
+@pytest.mark.parametrize("name", ["min_cost_supplier", "min_cost_supplier_top100", "min_cost_supplier_all_regions"])
+def test_least_costs_fold_before_they_are_shuffled(spark, name):
+    plan = "\n".join(planned_without_broadcasts(spark, name))
+    assert "partial_min(ps_supplycost)" in plan and "collect_list" not in plan
