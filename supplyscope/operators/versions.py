@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from supplyscope.sources.storage import list_numbered, path_exists
 
-BUCKETS = 256
+BUCKETS = 64
 
 
 def changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,7 +77,7 @@ def update_copy(new: DataFrame, root: str, keys: Sequence[str]) -> None:
         return
     folder = f"{root}/rows/{uuid.uuid4().hex}"
     rows = new.withColumn("bucket", _bucket(keys)).where(F.col("bucket").isin(stale))
-    rows.repartition("bucket", F.pmod(F.xxhash64(*new.columns), F.lit(8))).write.partitionBy("bucket").parquet(folder)
+    rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
     written = list_numbered(spark, folder, "bucket=")
     kept = {b: f for b, f in folders.items() if b not in stale} | {b: folder for b in written}
     # A stopped update may have left an incomplete list, whose number is not used again.
