@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,3 +35,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def text_or_empty(column: str = "text") -> Column:
     """A text column with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+BITMAP_BITS = 32_768  # Spark's bitmaps hold so many positions each
+MOST_BITMAPS = 4096
+
+
+def possibly_in(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """``df`` without most of the rows whose ``column`` is not among ``keys``, a table of one column.
+
+    No row of the keys is lost.  The keys' hashes are marked in at most ``MOST_BITMAPS``
+    bitmaps of 4 KB, which are broadcast, so rows can go before a shuffle that would
+    move them.  With very many keys the bitmaps fill up and fewer rows go.
+    """
+    bitmaps = min(MOST_BITMAPS, math.ceil(16 * keys.count() / BITMAP_BITS) + 1)
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(bitmaps * BITMAP_BITS))
+    of_keys = keys.select(place(F.col(keys.columns[0])).alias("place"))
+    marked = of_keys.groupBy(F.bitmap_bucket_number("place").alias("__bitmap")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("__marks"))
+    here = F.bitmap_bit_position(place(F.col(column)))
+    byte = F.conv(F.hex(F.substring("__marks", F.floor(here / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    found = df.join(F.broadcast(marked), F.bitmap_bucket_number(place(F.col(column))) == F.col("__bitmap"))
+    return found.where(F.getbit(byte, (here % 8).cast("int")) == 1).drop("__bitmap", "__marks")

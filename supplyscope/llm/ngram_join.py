@@ -7,8 +7,9 @@ The numbers of bands and rows follow from the wanted similarity and recall.
 
 Sketches of the sets tell which members of a bucket may be similar, and their
 links gather the sets into groups: first every member is tried with the bucket's
-smallest one, then those which that leaves in another group with the rest of the
-bucket.  Within a group all pairs are compared on their full sets, in blocks of at
+smallest one, then those outside the bucket's most common group with the rest of the
+bucket.  Only ids and bands are shuffled for this, and n-gram sets only of texts that
+are in a group.  Within a group all pairs are compared on their full sets, in blocks of at
 most about ``BLOCK_SETS`` sets.  A block returns one row per set, with its number of
 links and the smallest set it is connected to, so a group of thousands of near
 copies never becomes a table of pairs.
@@ -25,16 +26,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyscope.llm.common import read_table, stored, text_or_empty
+from supplyscope.llm.common import possibly_in, read_table, stored, text_or_empty
 from supplyscope.llm.components import components
 
 WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 MOST_HASHES = 140
-BLOCK_SETS = 256
+BLOCK_SETS = 1024
 BLOCK_GRAMS = 1_000_000
-BLOCK_COLUMNS = 8192
+BLOCK_COLUMNS = 4096
 SKETCH_BITS = 128
 CACHED_WORDS = 600_000
 BATCH_GRAMS = 400_000
@@ -142,6 +143,15 @@ def _hopeful(similarity: float) -> Column:
     return sizes & (apart <= int(most))
 
 
+def _hopeful_pairs(pairs: DataFrame, traits: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a, b`` of different sets, given as two columns, which :func:`_hopeful` lets through."""
+    first, second = pairs.columns
+    pairs = pairs.where(F.col(first) != F.col(second)).select(F.least(first, second).alias("a"), F.greatest(first, second).alias("b")).distinct()
+    trait = lambda name: F.struct("set_id", "size", "sketch").alias(name)
+    both = pairs.join(traits.select(trait("x")), F.col("a") == F.col("x.set_id")).join(traits.select(trait("y")), F.col("b") == F.col("y.set_id"))
+    return both.where(_hopeful(similarity)).select("a", "b")
+
+
 def _shared(sets: list[np.ndarray], left: slice, right: slice) -> np.ndarray:
     """How many n-grams each set of ``left`` has in common with each one of ``right``."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -193,17 +203,16 @@ def _compare(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
     return found[found["linked"] > 0]
 
 
-def _linked(groups: DataFrame, read: DataFrame, similarity: float) -> DataFrame:
+def _linked(groups: DataFrame, read: DataFrame, traits: DataFrame, similarity: float) -> DataFrame:
     """Links within ``groups`` (``node``, ``component``), summed up per set and block as :func:`_compare` does."""
     groups = groups.withColumnRenamed("node", "set_id")
-    sets = read.groupBy("set_id").agg(F.count("*").alias("copies"), F.first("size").alias("size"))
-    members = stored(groups.join(sets, "set_id"), "groups")
+    members = stored(groups.join(traits.select("set_id", "copies", "size"), "set_id"), "groups")
     parts = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_GRAMS)).cast("int")
     members = members.join(members.groupBy("component").agg(parts.alias("parts")), "component")
     # Groups of one part share tasks; a larger one is dealt out by pairs of its parts.
-    shares = math.ceil(groups.count() / BLOCK_SETS) + 1
+    shares = math.ceil(members.count() / BLOCK_SETS) + 1
     members = members.withColumn("part", F.pmod(F.xxhash64("set_id"), "parts").cast("int"))
-    grams = read.select("set_id", "grams").join(groups.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
+    grams = possibly_in(read.select("set_id", "grams"), "set_id", members.select("set_id")).dropDuplicates(["set_id"])
     placed = members.join(grams, "set_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     placed = placed.withColumns({"first": F.least("part", "other"), "second": F.greatest("part", "other")})
     share = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(shares))).otherwise(F.xxhash64("component", "first", "second"))
@@ -234,30 +243,30 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, words: int =
 
     read = docs.select("doc_id", F.pandas_udf(signed, SIGNED)(text_or_empty()).alias("signed"))
     read = stored(read.select("doc_id", "signed.*"), "gram-sets")
-    copies = read.groupBy("set_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
-
-    members = read.select(F.explode("bands").alias("band"), F.struct("set_id", "size", "sketch").alias("x")).distinct()
-    buckets = members.groupBy("band").agg(F.count("*").alias("members"), F.min_by("x", "x.set_id").alias("y")).where("members > 1")
-    placed = stored(members.join(buckets, "band"), "buckets")
-    pair = [F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")]
-    near = lambda df: df.where("x.set_id != y.set_id").where(_hopeful(similarity)).select(*pair).distinct()
-    hopeful = stored(near(placed), "hopeful-pairs")
+    one = [F.first(c).alias(c) for c in ("size", "sketch")]
+    traits = stored(read.groupBy("set_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), *one), "set-traits")
+
+    bands_of = read.select("set_id", F.explode("bands").alias("band"))
+    shared = bands_of.groupBy("band").agg(F.min("set_id").alias("least"), F.max("set_id").alias("last")).where("least != last")
+    shared = stored(shared.select("band", "least"), "shared-bands")
+    placed = stored(possibly_in(bands_of, "band", shared.select("band")).distinct().join(shared, "band"), "buckets")
+    hopeful = stored(_hopeful_pairs(placed.select("set_id", "least"), traits, similarity), "hopeful-pairs")
     groups = components(hopeful)
 
-    # Sets that are not in the group of their bucket's smallest member meet the other groups there.
-    known = lambda name: groups.select(F.col("node").alias(f"{name}_node"), F.col("component").alias(f"{name}_group"))
-    in_group = placed.join(known("x"), F.col("x.set_id") == F.col("x_node"), "left").join(known("y"), F.col("y.set_id") == F.col("y_node"), "left")
-    x_group, y_group = F.coalesce("x_group", "x.set_id"), F.coalesce("y_group", "y.set_id")
-    in_group = stored(in_group.select("band", "x", x_group.alias("own"), (x_group != y_group).alias("outside")), "bucket-groups")
-    outside = in_group.where("outside").select("band", F.col("x").alias("y"), F.col("own").alias("other"))
-    more = stored(near(in_group.join(outside, "band").where("own != other")), "hopeful-pairs")
+    # Sets that are not in their bucket's most common group meet the other groups there.
+    in_group = placed.join(groups, F.col("set_id") == F.col("node"), "left")
+    in_group = stored(in_group.select("band", "set_id", F.coalesce("component", "set_id").alias("own")), "bucket-groups")
+    most = in_group.groupBy("band", "own").agg(F.count("*").alias("sets")).groupBy("band").agg(F.max_by("own", F.struct("sets", "own")).alias("home"))
+    outside = in_group.join(most, "band").where("own != home").select("band", F.col("set_id").alias("outsider"), F.col("own").alias("other"))
+    met = in_group.alias("i").join(outside.alias("o"), (F.col("i.band") == F.col("o.band")) & (F.col("own") != F.col("other")))
+    more = stored(_hopeful_pairs(met.select("set_id", "outsider"), traits, similarity), "hopeful-pairs")
     if not more.isEmpty():
         groups = components(hopeful.union(more))
 
-    found = stored(_linked(groups, read, similarity), "linked-sets")
+    found = stored(_linked(groups, read, traits, similarity), "linked-sets")
     classes = components(found.select(F.col("set_id").alias("a"), F.col("near_id").alias("b")))
     linked = found.groupBy("set_id").agg(F.sum("linked").alias("linked"))
-    of_set = copies.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").join(linked, "set_id", "left")
+    of_set = traits.select("set_id", "copies", "first_id").join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").join(linked, "set_id", "left")
     of_set = of_set.withColumn("component", F.coalesce("component", "set_id"))
     names = of_set.groupBy("component").agg(F.min("first_id").alias("class_id"))
     n_links = (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from supplyscope.llm import ngram_join
+from supplyscope.llm.common import possibly_in
 from supplyscope.llm.components import components
 from tests.llm.texts import documents, prose
 
@@ -62,6 +63,24 @@ def test_links_of_a_large_class_are_exact(spark, monkeypatch):
     assert {r.doc_id: (r.class_id, r.n_links) for r in rows} == {i: (classes[i], links[i]) for i in classes}
 
 
+def test_families_that_meet_in_buckets_lose_no_link(spark):
+    """Copies of texts that are alike but not similar enough share bands, whichever of them comes first there."""
+    words = prose(5, 200).split()
+    families = [" ".join(words[:cut] + prose(cut, 200).split()[: 200 - cut]) for cut in (200, 178, 160, 40)]
+    texts = [_near(family, n, n % 3) for n in range(12) for family in families]
+    classes, links = _brute(dict(enumerate(texts)))
+    rows = ngram_join.similar_texts(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in rows} == {i: (classes[i], links[i]) for i in classes}
+
+
+def test_wanted_keys_are_never_filtered_out(spark):
+    rows = spark.range(50_000)
+    wanted = rows.where("id % 97 = 3")
+    kept = possibly_in(rows, "id", wanted)
+    assert kept.columns == ["id"] and kept.join(wanted, "id").count() == wanted.count() and kept.count() < 10_000
+    assert possibly_in(rows, "id", wanted.limit(0)).count() == 0
+
+
 def test_bands_reach_the_recall():
     bands, rows = ngram_join.band_shape(0.8, 0.999, 140)
     assert bands * rows <= 140 and 1 - (1 - 0.8**rows) ** bands >= 0.999
