@@ -33,11 +33,11 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 MOST_HASHES = 140
-BLOCK_SETS = 1024
+BLOCK_SETS = 512
 BLOCK_GRAMS = 1_000_000
 BLOCK_COLUMNS = 4096
 SKETCH_BITS = 128
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
 BATCH_GRAMS = 400_000
 
 

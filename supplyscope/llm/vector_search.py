@@ -8,6 +8,10 @@ their estimated chance of holding a neighbour, until the chances add up to the
 table's target.  The candidates of all tables are merged and ranked by the exact
 inner product of the original vectors.
 
+The number of cells to visit follows from the distance at which most queries have their
+neighbours.  Queries that found too few, or whose neighbours lie clearly further away,
+are asked again of all vectors, in blocks.
+
 Cells are dealt to blocks of vectors.  A cell larger than a block is split over
 several, and a block that very many queries visit is searched by several tasks.
 """
@@ -29,6 +33,7 @@ SAMPLE_ROWS = 4096
 CELL_ROWS = 2000
 BLOCK_ROWS = 32_768
 STEP = 1.5
+REACH = 1.2  # times the distance that the visited cells are chosen for; further neighbours are too likely to be missed
 ERF = np.vectorize(math.erf, otypes=[float])
 
 
@@ -98,14 +103,15 @@ def fit_index(vectors: DataFrame, k: int, tables: int = 2, recall: float = 0.97,
     """An index for ``vectors`` (``id``, ``vector``), or None if there are none.
 
     Counts and norms cover all rows.  The distance of a k-th neighbour is
-    estimated on at most ``SAMPLE_ROWS`` of them.
+    estimated on about ``SAMPLE_ROWS`` of them.
     """
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     rows, largest = vectors.agg(F.count("*"), F.max(norm)).first()
     if not rows:
         return None
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").collect()
-    sample = np.array([r[0] for r in sample])
+    bar = int(min(1.0, SAMPLE_ROWS / rows) * 2**32)
+    sample = vectors.where(F.pmod(F.xxhash64("id", "vector"), F.lit(2**32)) < bar).select("vector").limit(2 * SAMPLE_ROWS).collect()
+    sample = np.array([r[0] for r in sample or vectors.select("vector").limit(1).collect()])
     unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
     inner = np.sort(unit[:512] @ (sample / largest).T, axis=1)[:, ::-1]
     rank = min(inner.shape[1] - 1, max(1, round(k * len(sample) / rows)))
@@ -152,6 +158,33 @@ def _best(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     return result.astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
 
+def _search(held: DataFrame, visits: DataFrame, asking: DataFrame, rows: int, k: int) -> DataFrame:
+    """The ``k`` nearest of the vectors in the visited cells, ranked, for each query.
+
+    ``held`` has ``id, vector, cell`` and about so many ``rows``, ``visits`` the ``id, cell`` of the queries ``asking``.
+    """
+    schema = "query_id long, vec_id long, score double"
+    pieces = held.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("pieces"))
+    blocks = math.ceil(rows / BLOCK_ROWS)
+    block = F.pmod(F.xxhash64("cell", "piece"), F.lit(blocks)).cast("int").alias("block")
+
+    visits = visits.join(pieces, "cell").select("id", "cell", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
+    visits = visits.select("id", "cell", block).groupBy("id", "block").agg(F.collect_set("cell").alias("cells"))
+    queries = stored(visits.join(asking, "id"), "vector-queries")
+    shares = queries.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("shares"))
+    part = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+
+    vectors = held.join(pieces, "cell").select("id", "vector", "cell", part("pieces").alias("piece")).select("id", "vector", "cell", block)
+    vectors = vectors.join(shares, "block").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares")
+    queries = queries.join(shares, "block").withColumn("share", part("shares")).drop("shares")
+    both = vectors.groupBy("block", "share").cogroup(queries.groupBy("block", "share"))
+    found = both.applyInPandas(lambda v, q: _best(v, q, k), schema)
+    merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
 def nearest(rows: DataFrame, is_query: Column, k: int = 20, tables: int = 2, recall: float = 0.97) -> DataFrame:
     """The ``k`` rows of largest inner product found for every query row.
 
@@ -167,7 +200,6 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, tables: int = 2, rec
     lengths = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     usable = usable.where(F.size("vector") == (lengths["n"] if lengths else 0))
     index = fit_index(usable, k, tables, recall)
-    schema = "query_id long, vec_id long, score double"
     if index is None:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
@@ -185,25 +217,19 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, tables: int = 2, rec
     held = stored(usable.select("id", "vector").mapInPandas(cells, "id long, vector array<double>, cell long"), "vector-cells")
     asking = usable.where("is_query").select("id", "vector").dropDuplicates(["id"])
     visits = asking.mapInPandas(probes, "id long, cell long")
-    pieces = held.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("pieces"))
-    blocks = math.ceil(index.rows * index.tables / BLOCK_ROWS)
-    block = F.pmod(F.xxhash64("cell", "piece"), F.lit(blocks)).cast("int").alias("block")
-
-    visits = visits.join(pieces, "cell").select("id", "cell", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
-    visits = visits.select("id", "cell", block).groupBy("id", "block").agg(F.collect_set("cell").alias("cells"))
-    queries = stored(visits.join(asking, "id"), "vector-queries")
-    shares = queries.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("shares"))
-    part = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
-
-    vectors = held.join(pieces, "cell").select("id", "vector", "cell", part("pieces").alias("piece")).select("id", "vector", "cell", block)
-    vectors = vectors.join(shares, "block").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares")
-    queries = queries.join(shares, "block").withColumn("share", part("shares")).drop("shares")
-    both = vectors.groupBy("block", "share").cogroup(queries.groupBy("block", "share"))
-    found = both.applyInPandas(lambda v, q: _best(v, q, k), schema)
-    merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    found = stored(_search(held, visits, asking, index.rows * index.tables, k), "vector-neighbours")
+
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+    seen = found.groupBy("query_id").agg(F.count("*").alias("seen"), F.min("score").alias("least"))
+    # Between unit vectors the squared distance is 2 - 2 * product.
+    away = F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * F.col("least") / (length * index.norm)))
+    unsure = F.col("seen").isNull() | (F.col("seen") < min(k, index.rows - 1)) | (away > REACH * index.neighbour_distance)
+    again = stored(asking.join(seen, F.col("id") == F.col("query_id"), "left").where(unsure).select("id", "vector"), "unsure-queries")
+    if not index.projections.shape[1] or again.isEmpty():
+        return found
+    everywhere = usable.select("id", "vector", F.lit(0).cast("long").alias("cell"))
+    exact = _search(everywhere, again.select("id", F.lit(0).cast("long").alias("cell")), again, index.rows, k)
+    return found.join(again, F.col("query_id") == F.col("id"), "left_anti").unionByName(exact)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,3 +49,19 @@ def test_recall_with_many_cells(spark, monkeypatch, lengths_differ):
     found = vector_search.nearest(rows, F.col("id") % 50 == 0, k=10).collect()
     hits = [len({r.vec_id for r in found if r.query_id == q} & set(_brute(vectors, q, 10))) / 10 for q in range(0, 2000, 50)]
     assert np.mean(hits) >= 0.9
+
+
+def test_isolated_vectors_are_found_among_clustered_ones(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "CELL_ROWS", 60)
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 700)
+    random = np.random.default_rng(6)
+    data = np.repeat(random.standard_normal((60, 16)), 50, axis=0) + 0.02 * random.standard_normal((3000, 16))
+    data[::100] = random.standard_normal((30, 16))
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    vectors = dict(enumerate(data.astype(np.float32).astype(float)))
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in vectors.items()], SCHEMA)
+    found = vector_search.nearest(rows, F.col("id") % 50 == 0, k=10).collect()
+    hits = {q: len({r.vec_id for r in found if r.query_id == q} & set(_brute(vectors, q, 10))) / 10 for q in range(0, 3000, 50)}
+    assert len(found) == 10 * len(hits)
+    for isolated in (True, False):
+        assert np.mean([h for q, h in hits.items() if (q % 100 == 0) == isolated]) >= 0.9
