@@ -42,11 +42,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(job_names()))
         return 0
+    if not all("=" in p for p in args.parameters):
+        parser.error("parameters are given as name=value")
     try:
-        given = dict(p.split("=", 1) for p in args.parameters)
-        parameters = jobs.parameter_values(args.job, given)
+        parameters = jobs.parameter_values(args.job, dict(p.split("=", 1) for p in args.parameters))
     except ValueError as fault:
-        parser.error(str(fault) if "parameter" in str(fault) else "parameters are given as name=value")
+        parser.error(str(fault))
     spark = SparkSession.builder.appName(f"supplyscope {args.job}").getOrCreate()
     if args.command == "explain":
         jobs.JOBS[args.job](spark, args.root, **parameters).explain("formatted")

@@ -10,6 +10,7 @@ run finds them.  ``python -m supplyscope`` runs any of them by name.
 from __future__ import annotations
 
 import inspect
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
@@ -21,6 +22,7 @@ from supplyscope.plans import customers, fulfilment, marts, quality, revenue, so
 from supplyscope.sources.catalog import Tables, load_tables
 from supplyscope.sources.storage import is_directory, job_dir
 from supplyscope.streaming import lines as streams
+from supplyscope.streaming import matches
 
 JOBS: dict[str, Callable[..., DataFrame]] = {}
 
@@ -44,9 +46,12 @@ def report_job(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 def parameter_values(job: str, given: Mapping[str, str]) -> dict[str, object]:
     """Parameters given as text, in the types of the job's defaults.
 
-    Several values are separated by commas and ``none`` stands for no value.  An
+    Several values are separated by commas and ``none`` stands for no value.  ``requests``
+    is a JSON list of pairs, the name of a report and its parameters as text.  An
     unknown name is an error.
     """
+    if job not in JOBS:
+        raise ValueError(f"unknown job {job!r}")
     parameters = inspect.signature(JOBS[job]).parameters
     known = {n: p.default for n, p in parameters.items() if p.default is not p.empty}
     values: dict[str, object] = {}
@@ -56,6 +61,8 @@ def parameter_values(job: str, given: Mapping[str, str]) -> dict[str, object]:
         default = known[name]
         if text.lower() == "none":
             values[name] = None
+        elif name == "requests":
+            values[name] = tuple((report, parameter_values(report, wanted)) for report, wanted in json.loads(text))
         elif isinstance(default, tuple):
             of = type(default[0]) if default else str
             values[name] = tuple(of(v) for v in text.split(","))
@@ -251,10 +258,10 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
-def _line_files(spark: SparkSession, root: str) -> str:
-    """The order-line files under ``root`` as a stream source: the folder, or a
+def _table_files(spark: SparkSession, root: str, table: str = "purchase_line") -> str:
+    """The files of a table under ``root`` as a stream source: the folder, or a
     glob that matches exactly the single file."""
-    path = f"{root.rstrip('/')}/purchase_line.parquet"
+    path = f"{root.rstrip('/')}/{table}.parquet"
     return path if is_directory(spark, path) else f"{path[:-1]}[{path[-1]}]"
 
 
@@ -263,7 +270,7 @@ def streaming_line_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Append newly arrived lines to the stored line table without copies."""
     work = job_dir(spark, "streaming_line_ingest", root)
     with _state_on_disk(spark):
-        streams.start_line_ingest(spark, _line_files(spark, root), f"{work}/lines", f"{work}/checkpoint").awaitTermination()
+        streams.start_line_ingest(spark, _table_files(spark, root), f"{work}/lines", f"{work}/checkpoint").awaitTermination()
     return streams.read_line_table(spark, f"{work}/lines")
 
 
@@ -272,7 +279,7 @@ def streaming_order_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Bring revenue and line count per order up to date with the lines that arrived."""
     work = job_dir(spark, "streaming_order_revenue", root)
     with _state_on_disk(spark):
-        streams.start_order_revenue(spark, _line_files(spark, root), f"{work}/orders", f"{work}/checkpoint").awaitTermination()
+        streams.start_order_revenue(spark, _table_files(spark, root), f"{work}/orders", f"{work}/checkpoint").awaitTermination()
     return streams.read_order_revenue(spark, f"{work}/orders")
 
 
@@ -282,5 +289,14 @@ def streaming_late_line_counts(spark: SparkSession, root: str) -> DataFrame:
     work = job_dir(spark, "streaming_late_line_counts", root)
     tables: Tables = load_tables(spark, root)
     with _state_on_disk(spark):
-        streams.start_late_line_counts(spark, tables, _line_files(spark, root), f"{work}/counts", f"{work}/checkpoint").awaitTermination()
+        streams.start_late_line_counts(spark, tables, _table_files(spark, root), f"{work}/counts", f"{work}/checkpoint").awaitTermination()
     return streams.read_late_line_counts(spark, f"{work}/counts")
+
+
+@listed
+def streaming_order_line_match(spark: SparkSession, root: str, allowed_delay_days: int = matches.ALLOWED_DELAY_DAYS) -> DataFrame:
+    """Match orders and lines that arrived, whichever came first, and show those without the other."""
+    work = job_dir(spark, "streaming_order_line_match", root)
+    orders, lines = _table_files(spark, root, "purchase"), _table_files(spark, root)
+    matches.start_order_line_match(spark, orders, lines, f"{work}/matches", f"{work}/checkpoint", allowed_delay_days).awaitTermination()
+    return matches.read_order_line_match(spark, f"{work}/matches")

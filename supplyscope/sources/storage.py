@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -84,7 +85,7 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
-def write_parquet_replacing(df, path: str) -> None:
+def write_parquet_replacing(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as Parquet at ``path``, replacing an earlier output of this library there.
 
     Before the first write a marker file is left beside the folder (a name
@@ -98,4 +99,4 @@ def write_parquet_replacing(df, path: str) -> None:
         raise ForeignOutputError(f"{path} exists and was not written by this library; refusing to replace it")
     if not path_exists(spark, marker):
         touch(spark, marker)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)

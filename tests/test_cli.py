@@ -40,3 +40,12 @@ def test_parameters_reach_the_report(spark, scratch_dir):
     for bad in ("colour=red", "region"):
         with pytest.raises(SystemExit):
             main(["run", "local_supplier_volume", dataset_dir("sf0.01"), bad])
+
+
+def test_requests_are_given_as_json(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "requests")
+    wanted = '[["customer_geography", {}], ["supplier_coverage", {"sizes": "1,2"}]]'
+    assert main(["run", "report_requests", dataset_dir("sf0.001"), f"requests={wanted}", "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 2
+    with pytest.raises(SystemExit):
+        main(["run", "report_requests", dataset_dir("sf0.001"), 'requests=[["no such report", {}]]'])
