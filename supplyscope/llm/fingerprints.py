@@ -13,18 +13,22 @@ become candidates, which the likeness of their full fingerprints verifies.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from supplyscope.llm.common import possibly_in, stored
+from supplyscope.llm.components import components
+
 HEAD = 64
 PER_DOUBLING = 32
 DOUBLINGS = 40
 PERIOD = 4096
+LIKENESS = 0.8
 BATCH_CHARACTERS = 30_000_000
 DIGITS = np.frombuffer(b"0123456789abcdef", dtype=np.uint8)
 
@@ -123,34 +127,71 @@ def with_fingerprints(docs: DataFrame, texts: dict[str, str], keep: Sequence[str
     return packed.select(*keep, *[F.col("prints")[n].alias(n) for n in texts])
 
 
-def _bands(fingerprint: str, width: int) -> list[int]:
-    """Hashes of bands of sampled steps, from the two longest doublings that the text fills."""
-    filled = max(0, (len(fingerprint) - HEAD) // PER_DOUBLING)
-    starts = [(0, HEAD)] if filled < 2 else []
-    starts += [(HEAD + PER_DOUBLING * d, PER_DOUBLING) for d in range(max(0, filled - 2), filled)]
-    found = []
-    for start, size in starts:
-        part = fingerprint[start : start + size]
-        for band in range(max(1, size // width)):
-            found.append(zlib.crc32(f"{start} {band} {part[band :: max(1, size // width)]}".encode()))
-    return found
-
-
-def near_copies(prints: DataFrame, least: float = 0.8, width: int = 4) -> DataFrame:
-    """Links ``id, near_id, likeness`` from texts to an earlier one that is at least so like them.
-
-    ``prints`` has ``id`` and ``fingerprint``.  Equal fingerprints are compared
-    once, through their smallest id.  In every band bucket all members are
-    compared with its smallest id, so a bucket of any size gives one candidate
-    per member.
+BANDS = 18
+BAND_STEPS = 8
+LEVELS = [8, 16, 32, HEAD] + [HEAD + PER_DOUBLING * d for d in range(1, DOUBLINGS + 1)]  # samples at which a level begins
+_random = np.random.default_rng(40_009)
+# Per level the sampled steps of each band, drawn by the share of the text that they stand for.
+BAND_POSITIONS = [_random.choice(n, (BANDS, BAND_STEPS), p=WEIGHTS[:n] / REACH[n]) for n in LEVELS]
+
+
+def _bands(fingerprint: str, least: float = LIKENESS) -> list[int]:
+    """Hashes of the bands of a fingerprint at its level, and at the one below if a text so like it can be that short."""
+    symbols = np.frombuffer(fingerprint.encode(), dtype=np.uint8)
+    level = int(np.searchsorted(LEVELS, len(symbols), side="right")) - 1
+    if level < 0:
+        return [xxhash.xxh64_intdigest(fingerprint) - 2**63]
+    levels = [level]
+    if level and least * REACH[len(symbols)] < REACH[LEVELS[level]]:
+        levels.append(level - 1)
+    found = {xxhash.xxh64_intdigest(part.tobytes(), seed=n * BANDS + band) for n in levels for band, part in enumerate(symbols[BAND_POSITIONS[n]])}
+    return [h - 2**63 for h in found]
+
+
+def _like(pairs: DataFrame, prints: DataFrame, least: float) -> DataFrame:
+    """The pairs ``a, b`` of different nodes, given as two columns, whose fingerprints are at least so like each other."""
+    first, second = pairs.columns
+    pairs = pairs.where(F.col(first) != F.col(second)).select(F.least(first, second).alias("a"), F.greatest(first, second).alias("b")).distinct()
+    print_of = lambda node: prints.select(F.col("node").alias(node), F.col("fingerprint").alias(f"print of {node}"))
+    both = pairs.join(print_of("a"), "a").join(print_of("b"), "b")
+    return both.where(likeness("print of a", "print of b") >= least).select("a", "b")
+
+
+def near_copy_classes(prints: DataFrame, least: float = LIKENESS) -> DataFrame:
+    """``prints`` (``id``, ``fingerprint`` and others) with ``class_id``, the smallest ``id`` of the texts that are alike.
+
+    Texts are of one class if links of at least this likeness connect them.  Candidates
+    are texts that agree on a whole band.  In each bucket all members are compared with
+    its first one, and those outside the bucket's most common class then with the other
+    classes there, so neither a bucket of any size nor an outsider in it costs a link.
+
+    A pair of likeness 0.8 shares one of the 18 bands with a chance of about 0.96, a
+    more similar one more surely; texts of under 8 steps are of one class only if they
+    are equal.  Null fingerprints have no class, null ids never name one that has
+    another id, and repeated rows stay.
     """
-    equal = prints.groupBy("fingerprint").agg(F.min("id").alias("near_id"))
-    distinct = equal.select(F.col("near_id").alias("id"), "fingerprint")
-    bands = F.pandas_udf(lambda s: s.map(lambda f: _bands(f, width)), "array<long>")
-    keys = distinct.select("id", F.explode(bands("fingerprint")).alias("band"))
-    first = keys.groupBy("band").agg(F.min("id").alias("near_id"), F.count("*").alias("members")).where("members > 1")
-    pairs = keys.join(first, "band").where("id > near_id").select("id", "near_id").distinct()
-    other = distinct.select(F.col("id").alias("near_id"), F.col("fingerprint").alias("near_fingerprint"))
-    compared = pairs.join(distinct, "id").join(other, "near_id").withColumn("likeness", likeness("fingerprint", "near_fingerprint"))
-    copies = prints.join(equal, "fingerprint").where("id > near_id").select("id", "near_id", F.lit(1.0).alias("likeness"))
-    return compared.where(F.col("likeness") >= least).select("id", "near_id", "likeness").union(copies)
+    bands = F.pandas_udf(lambda column: column.map(lambda f: _bands(f, least)), "array<long>")
+    named = prints.withColumn("node", F.xxhash64("fingerprint"))
+    known = named.where("fingerprint is not null")
+    keys = known.select("node", F.explode(bands("fingerprint")).alias("band"))
+    shared = keys.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
+    shared = stored(shared.select("band", "first"), "shared-bands")
+    members = stored(possibly_in(keys, "band", shared.select("band")).distinct().join(shared, "band"), "buckets")
+    held = possibly_in(known.select("node", "fingerprint"), "node", members.select("node").distinct())
+    held = stored(held.dropDuplicates(["node"]), "bucket-prints")
+    links = stored(_like(members.select("node", "first"), held, least), "like-pairs")
+    groups = components(links).withColumnRenamed("component", "own")
+
+    placed = members.select("band", "node").join(groups, "node", "left").withColumn("own", F.coalesce("own", "node"))
+    placed = stored(placed, "bucket-groups")
+    common = placed.groupBy("band", "own").agg(F.count("*").alias("n")).groupBy("band").agg(F.max_by("own", F.struct("n", "own")).alias("home"))
+    outside = placed.join(common, "band").where("own != home").select("band", F.col("node").alias("outsider"), F.col("own").alias("other"))
+    met = placed.join(outside, "band").where("own != other").select("node", "outsider")
+    more = stored(_like(met, held, least), "like-pairs")
+    if not more.isEmpty():
+        groups = components(links.union(more)).withColumnRenamed("component", "own")
+
+    first_ids = known.groupBy("node").agg(F.min("id").alias("first_id")).join(groups, "node", "left").withColumn("own", F.coalesce("own", "node"))
+    names = first_ids.join(first_ids.groupBy("own").agg(F.min("first_id").alias("class_id")), "own").select("node", "class_id")
+    class_id = F.when(F.col("fingerprint").isNotNull(), F.col("class_id")).alias("class_id")
+    return named.join(names, "node", "left").select(*[named[f"`{c}`"] for c in prints.columns], class_id)

@@ -23,7 +23,7 @@ def test_likeness_follows_the_edits():
     assert np.median(late) > 0.8 > np.median(half) > 0.4 > max(strangers)
 
 
-def test_columns_and_near_copies(spark):
+def test_columns(spark):
     texts = [prose(i, 300) for i in range(12)]
     docs = documents(spark, texts + [_edited(t, len(t) - 40) for t in texts] + [texts[0], None, ""])
     prints = fingerprints.with_fingerprints(docs, {"fingerprint": "text", "again": "text"}, ["doc_id", "score"])
@@ -31,9 +31,30 @@ def test_columns_and_near_copies(spark):
     assert prints.columns == ["doc_id", "score", "fingerprint", "again"]
     assert all(r.fingerprint == r.again for r in rows.values())
     assert rows[24].fingerprint == rows[0].fingerprint and rows[25].fingerprint == rows[26].fingerprint == ""
-    found = fingerprints.near_copies(prints.withColumnRenamed("doc_id", "id")).collect()
-    links = {(r.id, r.near_id) for r in found}
-    assert (24, 0) in links and (26, 25) in links
-    assert sum((i + 12, i) in links for i in range(12)) >= 11
-    assert all(i % 12 == j % 12 or i >= 24 for i, j in links)
-    assert fingerprints.near_copies(prints.limit(0).withColumnRenamed("doc_id", "id")).count() == 0
+
+
+def test_classes_are_those_of_all_pairs(spark):
+    """Texts of many lengths with few edits, a large group of near copies, and odd rows, against comparing every pair."""
+    texts = [prose(i, n) for i, n in enumerate([3, 9, 30, 70, 150, 151, 400, 900] * 6)]
+    texts += [_edited(t, len(t) - 5) for t in texts] + [_edited(t, len(t) * 2 // 3) for t in texts]
+    texts += [_edited(prose(0, 300), 1000 + 11 * i) for i in range(60)] + [texts[0], None, "", "ab"]
+    rows = [(i, p, "own") for i, p in enumerate(fingerprints.walk([t or "" for t in texts]))]
+    rows += [rows[5], (None, rows[6][1], "own"), (1000, None, None)]
+    prints = spark.createDataFrame(rows, "id long, fingerprint string, node string")
+    found = fingerprints.near_copy_classes(prints)
+    assert found.columns == ["id", "fingerprint", "node", "class_id"] and found.count() == len(rows)
+    class_of = {r["id"]: r["class_id"] for r in found.collect() if r["id"] is not None}
+    assert class_of.pop(1000) is None
+
+    parent = {i: i for i in class_of}
+    links = [(i, j) for i, p, _ in rows[: len(texts)] for j, q, _ in rows[:i] if fingerprints._likeness(p, q) >= 0.8]
+    for _ in range(len(texts)):
+        before = dict(parent)
+        for i, j in links:
+            parent[i] = parent[j] = min(parent[i], parent[j])
+        if parent == before:
+            break
+    assert len(links) > 1000
+    assert sum(class_of[i] == parent[i] for i in parent) >= 0.98 * len(parent)
+    assert all(class_of[i] >= parent[i] for i in parent)
+    assert fingerprints.near_copy_classes(prints.limit(0)).count() == 0
