@@ -129,6 +129,7 @@ def with_fingerprints(docs: DataFrame, texts: dict[str, str], keep: Sequence[str
 
 BANDS = 18
 BAND_STEPS = 8
+BLOCK_PRINTS = 2048
 LEVELS = [8, 16, 32, HEAD] + [HEAD + PER_DOUBLING * d for d in range(1, DOUBLINGS + 1)]  # samples at which a level begins
 _random = np.random.default_rng(40_009)
 # Per level the sampled steps of each band, drawn by the share of the text that they stand for.
@@ -157,13 +158,52 @@ def _like(pairs: DataFrame, prints: DataFrame, least: float) -> DataFrame:
     return both.where(likeness("print of a", "print of b") >= least).select("a", "b")
 
 
+def _closest(block: pd.DataFrame, least: float) -> pd.DataFrame:
+    """One link per member of a block that is like an outsider there or, as an outsider, like a member.
+
+    The links lead to the smallest node reached, so they connect what all like pairs of the block connect.
+    """
+    outside, inside = (block[block["outsider"] == flag] for flag in (True, False))
+    size = max(map(len, block["fingerprint"]))
+    grid = lambda rows: np.array([p.ljust(size, "\0") for p in rows["fingerprint"]], dtype=f"S{size}").view(np.uint8).reshape(-1, size)
+    if not size or outside.empty or inside.empty:
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    held, lengths = grid(inside), inside["fingerprint"].str.len().to_numpy()
+    like = np.zeros((len(outside), len(inside)), dtype=bool)
+    for i, own in enumerate(grid(outside)):
+        steps = int((own > 0).sum())
+        like[i] = (held[:, :steps] == own[:steps]) @ WEIGHTS[:steps] >= least * REACH[np.maximum(lengths, steps)]
+    near, far, none = outside["node"].to_numpy(), inside["node"].to_numpy(), np.iinfo(np.int64).max
+    ids = np.concatenate([near, far])
+    while True:
+        far = np.minimum(far, np.where(like, near[:, None], none).min(axis=0))
+        closer = np.minimum(near, np.where(like, far, none).min(axis=1))
+        if np.array_equal(closer, near):
+            break
+        near = closer
+    found = pd.DataFrame({"a": ids, "b": np.concatenate([near, far])})
+    return found[found["a"] != found["b"]]
+
+
+def _outsider_links(placed: DataFrame, outside: DataFrame, prints: DataFrame, least: float) -> DataFrame:
+    """Links ``a, b`` between each bucket's outsiders and all of its members, compared in blocks of bounded size."""
+    parts = lambda rows, name: rows.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_PRINTS).cast("int").alias(name))
+    counts = parts(placed, "inner").join(parts(outside, "outer"), "band")
+    part = lambda count: F.pmod(F.xxhash64("node"), count).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    members = placed.join(counts, "band").select("band", "node", part("inner").alias("in"), every("outer").alias("out"), F.lit(False).alias("outsider"))
+    asking = outside.join(counts, "band").select("band", "node", every("inner").alias("in"), part("outer").alias("out"), F.lit(True).alias("outsider"))
+    both = members.unionByName(asking).join(prints.select("node", "fingerprint"), "node")
+    return both.groupBy("band", "in", "out").applyInPandas(lambda block: _closest(block, least), "a long, b long").distinct()
+
+
 def near_copy_classes(prints: DataFrame, least: float = LIKENESS) -> DataFrame:
     """``prints`` (``id``, ``fingerprint`` and others) with ``class_id``, the smallest ``id`` of the texts that are alike.
 
     Texts are of one class if links of at least this likeness connect them.  Candidates
     are texts that agree on a whole band.  In each bucket all members are compared with
-    its first one, and those outside the bucket's most common class then with the other
-    classes there, so neither a bucket of any size nor an outsider in it costs a link.
+    its first one, and those outside the bucket's most common class then with all others
+    there, so neither a bucket of any size nor an outsider in it costs a link.
 
     A pair of likeness 0.8 shares one of the 18 bands with a chance of about 0.96, a
     more similar one more surely; texts of under 8 steps are of one class only if they
@@ -185,9 +225,8 @@ def near_copy_classes(prints: DataFrame, least: float = LIKENESS) -> DataFrame:
     placed = members.select("band", "node").join(groups, "node", "left").withColumn("own", F.coalesce("own", "node"))
     placed = stored(placed, "bucket-groups")
     common = placed.groupBy("band", "own").agg(F.count("*").alias("n")).groupBy("band").agg(F.max_by("own", F.struct("n", "own")).alias("home"))
-    outside = placed.join(common, "band").where("own != home").select("band", F.col("node").alias("outsider"), F.col("own").alias("other"))
-    met = placed.join(outside, "band").where("own != other").select("node", "outsider")
-    more = stored(_like(met, held, least), "like-pairs")
+    outside = stored(placed.join(common, "band").where("own != home").select("band", "node"), "outsiders")
+    more = stored(_outsider_links(placed.select("band", "node"), outside, held, least), "like-pairs")
     if not more.isEmpty():
         groups = components(links.union(more)).withColumnRenamed("component", "own")
 

@@ -33,8 +33,9 @@ def test_columns(spark):
     assert rows[24].fingerprint == rows[0].fingerprint and rows[25].fingerprint == rows[26].fingerprint == ""
 
 
-def test_classes_are_those_of_all_pairs(spark):
+def test_classes_are_those_of_all_pairs(spark, monkeypatch):
     """Texts of many lengths with few edits, a large group of near copies, and odd rows, against comparing every pair."""
+    monkeypatch.setattr(fingerprints, "BLOCK_PRINTS", 16)
     texts = [prose(i, n) for i, n in enumerate([3, 9, 30, 70, 150, 151, 400, 900] * 6)]
     texts += [_edited(t, len(t) - 5) for t in texts] + [_edited(t, len(t) * 2 // 3) for t in texts]
     texts += [_edited(prose(0, 300), 1000 + 11 * i) for i in range(60)] + [texts[0], None, "", "ab"]
