@@ -5,9 +5,10 @@ Spark; pages with the same text count once, so that copies of an article do not
 it into template.  Subtrees that recur on many pages of a host are its template and are deleted.
 Markup that names its purpose needs no counting: menus, forms, adverts, reader
 comments and the like go wherever they stand, unless they wrap the article or most
-of the text, and if a page marks its article, the rest of the page goes too.  Inside a marked article only containers can be
-template; its headings, paragraphs and lists are text even if other pages repeat
-them.
+of the text.  A name counts only as a whole, so a section named for its subject
+stays.  If a page marks its article, the rest of the page goes too.  Inside a marked
+article only containers can be template; its headings, paragraphs and lists are text
+even if other pages repeat them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import html as references
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import xxhash
@@ -43,11 +45,39 @@ CONTAINERS = frozenset(
     "html body div section article main header footer nav aside form ul ol dl table thead tbody tfoot figure details fieldset hr menu".split()
 )
 BLOCKS = TEXT_BLOCKS | CONTAINERS
-PURPOSES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|sidebar|menu"""
-    r"""|nav\w*|breadcrumbs?|footer|comments?|respond|replies|share|sharing|social|related|newsletter|subscribe|popup|modal)(?![a-z])""",
-    re.IGNORECASE,
+NOT_NAMED_BY_ID = frozenset("p h1 h2 h3 h4 h5 h6".split())  # their ids are made from their text, to link to
+COMMENTS = frozenset("comment comments respond replies".split())
+PURPOSES = COMMENTS | frozenset(
+    """ad ads advert adverts advertisement advertisements advertising sponsor sponsors sponsored promo promos promotion promotions
+    banner banners cookie cookies consent notice notices sidebar sidebars menu menus nav navbar navigation breadcrumb breadcrumbs
+    footer footers share sharing social related newsletter subscribe popup modal contentinfo complementary""".split()
 )
+LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box button buttons card container content entry form global header holder icons inline inner
+    item items left link links list main media mobile page panel post posts primary right secondary section signup site slot stories text
+    title top unit widget wrap wrapper""".split()
+)
+ATTRIBUTE = re.compile(r"""(?<![^\s/"'])([^\s=/"'>]++)\s*+=\s*+("[^"]*"|'[^']*'|[^\s"'>]+)""")
+
+
+@lru_cache(maxsize=100_000)
+def _purposes_in(name: str) -> frozenset[str]:
+    """The purposes that a class name, id or role states, if it consists of purposes and layout words alone.
+
+    So ``share-box`` is a place for sharing, while ``market-share`` is a subject.
+    """
+    words = frozenset(w.lower() for w in re.findall(r"[^\W\d_]?[^\W\d_A-Z]+|[A-Z]+", name))
+    return words & PURPOSES if words <= PURPOSES | LAYOUT_WORDS else frozenset()
+
+
+def _purposes(element: str, attributes: str) -> frozenset[str]:
+    """The purposes that the attributes of an element state."""
+    found: frozenset[str] = frozenset()
+    for name, value in ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name in ("class", "role") or (name == "id" and element in BLOCKS and element not in NOT_NAMED_BY_ID):
+            found = found.union(*map(_purposes_in, value.strip("\"'").split()))
+    return found
 
 
 class Element:
@@ -127,10 +157,11 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
         if name == "body" and open_ and open_[-1].name == "head":
             close(len(open_) - 1, m.start())
         element = Element(name, m.start(), open_[-1] if open_ else None, name in ("article", "main"))
-        if not element.dropped and name not in ("html", "body", "article", "main") and PURPOSES.search(m["attributes"] or ""):
-            element.dropped = True
-        elif name == "article" and re.search(r"""=\s*["']?[^"'>]*\bcomment""", m["attributes"] or "", re.IGNORECASE):
+        purposes = _purposes(name, m["attributes"]) if m["attributes"] else frozenset()
+        if name == "article" and purposes & COMMENTS:
             element.dropped, element.marked = True, False
+        elif purposes and name not in ("html", "body", "article", "main"):
+            element.dropped = True
         open_.append(element)
         elements.append(element)
     close(0, len(html))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from random import Random
+
+import xxhash
+
 from supplyscope.llm import html_text
 from tests.llm.texts import prose
 
@@ -27,6 +31,25 @@ def test_wrappers_of_the_text_stay():
     assert html_text.main_text(f"<p>A story of some length</p><aside><article>Ad</article></aside>{article}") == "Long story"
 
 
+def test_names_count_only_as_a_whole():
+    kept = [
+        "<h2 id='social-impact'>Social impact</h2>",
+        "<h2 id='comments'>Comments of the court</h2>",
+        "<h3><a id='share'></a>Share</h3>",
+        "<p class='share-price'>The price</p>",
+        "<div class='market-share'>The share</div>",
+        "<p data-id='menu-of-the-day'>Soup</p>",
+        """<p title="the class='ad' attribute">Markup</p>""",
+        "<section id='related-work'><p>Earlier work</p></section>",
+    ]
+    gone = ["<div class='post shareButtons'>1</div>", "<ul id='comment_list'><li>2</ul>", "<div class=sidebar-widget>3</div>", "<p class='ad'>4</p>"]
+    gone += ["<div role='navigation'>5</div>", "<li id='comment-12'>6</li>", "<article class='comment'>7</article>", "<div class='AD'>8</div>"]
+    wanted = ["Social impact", "Comments of the court", "Share", "The price", "The share", "Soup", "Markup", "Earlier work"]
+    for page in ("<article>{}</article>", "<body>{}</body>", "<article class='post comments-open'>{}</article>"):
+        assert html_text.main_text(page.format("".join(kept + gone))) == "\n\n".join(wanted)
+    assert html_text.main_text("<p " + "a" * 200_000 + ">x</p><p " + "b = " * 50_000 + ">y</p>") == "x\n\ny"
+
+
 def test_broken_markup():
     assert html_text.main_text("") == "" and html_text.main_text("plain\n text") == "plain text"
     assert html_text.main_text("<p>a<script>x") == "a"
@@ -48,6 +71,19 @@ def test_site_template_is_removed(spark):
     assert html_text.extract(pages.limit(0)).count() == 0
 
 
+def test_templates_match_a_plain_count(spark):
+    random = Random(5)
+    blocks = [f"<div>{prose(900 + i, 5)}</div>" for i in range(30)]
+    pages = [(f"{host}.example", [f"<div>{prose(i)}</div>", *random.choices(blocks, range(1, 31), k=6)]) for i in range(60) for host in "ab"[: 1 + i % 2]]
+    rows = [(i, f"http://{host}/{i}", f"<body>{''.join(page)}</body>") for i, (host, page) in enumerate(pages)]
+    frame = spark.createDataFrame(rows + rows[:9], "page_id long, url string, html string").withColumn("host", html_text.host_of("url"))
+    got = {r.host: set(r.template) for r in html_text.site_templates(frame, 4, 0.2).collect()}
+    for host in ("a.example", "b.example"):
+        own = [set(page) for h, page in pages if h == host]
+        counts = {b: sum(b in page for page in own) for b in blocks}
+        assert got[host] == {xxhash.xxh64_intdigest(b) - 2**63 for b, n in counts.items() if n >= max(4, 0.2 * len(own))}
+
+
 def test_template_blocks_that_stand_twice_go_twice(spark):
     pager = "<div><a href='/all'>Older and newer</a></div>"
     rows = [(i, f"https://site.example/{i}", f"<body>{pager}<p>{prose(i)}</p>{pager}</body>") for i in range(6)]
