@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,15 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def keeping_columns(docs: DataFrame, added: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``step`` makes of ``docs``, without the columns ``added`` by which it decides.
+
+    Columns of ``docs`` that have such a name, in any case, keep their values and places.
+    """
+    own = {c: f"own {c}" for c in docs.columns if c.lower() in added}
+    return step(docs.withColumnsRenamed(own)).drop(*added).withColumnsRenamed({new: old for old, new in own.items()})
+
+
 BITMAP_BITS = 32_768  # Spark's bitmaps hold so many positions each
 MOST_BITMAPS = 4096
 

@@ -13,6 +13,7 @@ state is kept per document.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from supplyscope.llm.common import read_table, stored, text_or_empty
 
+logger = logging.getLogger(__name__)
+
 BUCKETS = 1 << 16
 TRAINING_ROWS = 20_000
 SMOOTHING = 0.5
@@ -81,6 +84,11 @@ class Rates:
     expected: tuple[float, ...]
     wanted: tuple[float, ...]
 
+    @property
+    def miss(self) -> float:
+        """How far the domain furthest from its target is off, as a share of all wanted tokens."""
+        return max((abs(e - w) for e, w in zip(self.expected, self.wanted)), default=0.0) / (sum(self.wanted) or 1.0)
+
 
 def fit_rates(shares: DataFrame, targets: Sequence[float], least_rate: float = 0.0) -> Rates:
     """Rates of at least ``least_rate`` whose expected tokens per domain are nearest to the targets.
@@ -88,7 +96,8 @@ def fit_rates(shares: DataFrame, targets: Sequence[float], least_rate: float = 0
     The targets are shares of the mixed corpus.  Its size is the smallest at which
     no wanted domain needs fewer tokens than it has.  The squared errors are divided
     by the tokens a domain has; with documents weighted by their tokens, the descent
-    then converges with a step of one.
+    then converges with a step of one.  It ends within ``TOLERANCE`` of the targets or
+    after ``STEPS``; :attr:`Rates.miss` says how near it came.
     """
     n = len(targets)
     p = [F.col(f"p{i}") for i in range(n)]
@@ -116,7 +125,8 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
     target are not used.  All rows and columns of ``docs`` stay, except columns
     already called like the new ones, which are replaced.  A text that is null or
     has no word has no tokens and no shares, and keeps the rate 1.  Rows that repeat
-    both ``doc_id`` and text share their rate.
+    both ``doc_id`` and text share their rate.  Targets that the rates miss are logged
+    with the shares reached.
     """
     domains = sorted(targets)
     docs = docs.drop("tokens", "domains", "rate")
@@ -124,6 +134,9 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
     weights = domain_weights(labelled, domains)
     shares = stored(domain_shares(docs.select(key.alias("key"), text_or_empty().alias("text")), weights), "domain-shares")
     rates = fit_rates(shares, [targets[d] for d in domains], least_rate)
+    if rates.miss > TOLERANCE:
+        reached = ", ".join(f"{d} {e / sum(rates.expected):.4f}" for d, e in zip(domains, rates.expected))
+        logger.warning("The mix misses its targets by up to %.2f%% of all tokens; its shares are %s", 100 * rates.miss, reached)
     shared = F.create_map(*[x for i, d in enumerate(domains) for x in (F.lit(d), F.col(f"p{i}"))])
     found = shares.select(F.col("key").alias("key of the shares"), "tokens", shared.alias("domains"), rates.column.alias("rate"))
     joined = docs.join(found, key == F.col("key of the shares"), "left").drop("key of the shares")

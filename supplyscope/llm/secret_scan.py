@@ -111,10 +111,11 @@ def scan_versions(versions: DataFrame, path: str, text: str, ledger: str, rules:
 
     current = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.size("findings") > 0)
     # A blob has one ledger row per run that added rules; newer versions of a kind replace older ones.
+    # Runs at the same time may both have added it, with the same findings.
     found = current.select("blob", F.filter("rules", lambda r: F.array_contains(wanted, r)).alias("rules"), "findings")
     kinds = F.transform("rules", lambda r: F.substring_index(r, "@", 1))
     found = found.select("blob", F.filter("findings", lambda f: F.array_contains(kinds, f["kind"])).alias("findings"))
-    found = found.groupBy("blob").agg(F.sort_array(F.flatten(F.collect_list("findings"))).alias("findings"))
+    found = found.groupBy("blob").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("findings")))).alias("findings"))
     paths = contents.select("path", "blob")
     result = paths.join(found, "blob", "left")
     return result.select(F.col("path").alias(path), "blob", F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings"))

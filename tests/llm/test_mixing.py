@@ -28,6 +28,17 @@ def test_rates_meet_the_targets(spark):
     assert mixing.mixing_rates(docs, labelled.limit(0), TARGETS).count() == len(texts)
 
 
+def test_missed_targets_are_reported(spark, monkeypatch, caplog):
+    shares = spark.createDataFrame([(1, 100, 0.9, 0.1), (2, 100, 0.2, 0.8)], "key long, tokens long, p0 double, p1 double")
+    met = mixing.fit_rates(shares, [0.5, 0.5])
+    assert met.miss <= mixing.TOLERANCE and abs(met.expected[0] - met.expected[1]) < 1
+    assert mixing.fit_rates(shares, [0.99, 0.01]).miss > 0.05  # no document is that pure
+    monkeypatch.setattr(mixing, "STEPS", 1)
+    docs = documents(spark, [prose(i, 40, lang) for i, lang in enumerate(["en"] * 9 + ["fr"])])
+    mixing.mixing_rates(docs, mixing.labelled_languages(docs.withColumn("lang", F.when(F.col("doc_id") < 9, "en").otherwise("fr"))), {"en": 0.01, "fr": 0.99}, 1.0)
+    assert "misses its targets" in caplog.text
+
+
 def test_repeated_rows_follow_the_rates(spark):
     docs = documents(spark, [prose(i) for i in range(400)])
     rated = docs.withColumns({"tokens": F.lit(1), "domains": F.lit(None), "rate": F.when(F.col("doc_id") < 200, 2.0).otherwise(0.5)})
