@@ -11,16 +11,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from supplyscope.llm import mixing, ngram_join, packing, quality, secret_scan
-from supplyscope.llm.common import new_folder, read_table, stored
+from supplyscope.llm.common import keeping_columns, new_folder, read_table, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic or poor than good."""
     model = quality.fit(quality.graded(docs, read_table(spark, sf_dir, "labels")), n_grades=3)
-    return quality.rate(docs, model, quality.GOOD).where("chance >= 0.5").select(*docs.columns)
+    good = lambda rows: quality.rate(rows, model, quality.GOOD).where("chance >= 0.5")
+    return keeping_columns(docs, ["expected_grade", "chance"], good)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +36,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents until the languages have their target shares; every document stays at least once."""
     labelled = mixing.labelled_languages(docs)
-    return mixing.repeated(mixing.mixing_rates(docs, labelled, mixing.LANGUAGE_TARGETS, least_rate=1.0)).select(*docs.columns)
+    mixed = lambda rows: mixing.repeated(mixing.mixing_rates(rows, labelled, mixing.LANGUAGE_TARGETS, least_rate=1.0))
+    return keeping_columns(docs, ["tokens", "domains", "rate"], mixed)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
