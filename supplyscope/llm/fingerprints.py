@@ -172,7 +172,12 @@ def _closest(block: pd.DataFrame, least: float) -> pd.DataFrame:
     like = np.zeros((len(outside), len(inside)), dtype=bool)
     for i, own in enumerate(grid(outside)):
         steps = int((own > 0).sum())
-        like[i] = (held[:, :steps] == own[:steps]) @ WEIGHTS[:steps] >= least * REACH[np.maximum(lengths, steps)]
+        wanted = least * REACH[np.maximum(lengths, steps)]
+        # The last samples stand for most of a text, so they alone rule out nearly all unlike pairs.
+        tail = max(0, steps - 2 * PER_DOUBLING)
+        possible = REACH[tail] + (held[:, tail:steps] == own[tail:steps]) @ WEIGHTS[tail:steps]
+        left = np.flatnonzero(possible >= wanted)
+        like[i, left] = (held[left, :steps] == own[:steps]) @ WEIGHTS[:steps] >= wanted[left]
     near, far, none = outside["node"].to_numpy(), inside["node"].to_numpy(), np.iinfo(np.int64).max
     ids = np.concatenate([near, far])
     while True:
