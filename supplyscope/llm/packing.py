@@ -20,17 +20,17 @@ import os
 import zlib
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from supplyscope.llm.common import read_table, text_or_empty
 
 CONTEXT_SIZES = (256, 512, 1024, 2048)
 END_OF_DOCUMENT = 1
 ID_BYTES = 4
-POOL_TOKENS = 8_000_000
+POOL_TOKENS = 2_000_000
+TEXTS_AT_ONCE = 500
 STEP_TOKENS = 64 * 2048
 CACHED_WORDS = 600_000
 
@@ -38,6 +38,8 @@ PIECES = (
     "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
     "context_size int, step_group long"
 )
+COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "context_size", "step_group"]
+TYPES = [pa.int32() if column == "context_size" else pa.int64() for column in COLUMNS[1:]]
 
 
 class WordTokenizer:
@@ -128,13 +130,13 @@ class Packer:
             yield size, pieces
 
 
-def _pack_task(batches: Iterator[pd.DataFrame], tokenizer_path: str, sizes: Sequence[int]) -> Iterator[pd.DataFrame]:
+def _pack_task(batches: Iterator[pa.RecordBatch], tokenizer_path: str, sizes: Sequence[int]) -> Iterator[pa.RecordBatch]:
     tokenizer = WordTokenizer(tokenizer_path)
     end = END_OF_DOCUMENT.to_bytes(ID_BYTES, "little")
     first_id = TaskContext.get().partitionId() << 32
     sequences = groups = 0
 
-    def packed(ids: list, coded: list[bytes]) -> pd.DataFrame:
+    def packed(ids: list, coded: list[bytes]) -> pa.RecordBatch:
         nonlocal sequences, groups
         packer = Packer(sizes)
         windows = [w for n, c in enumerate(coded) for w in packer.add(n, len(c) // ID_BYTES)]
@@ -157,18 +159,16 @@ def _pack_task(batches: Iterator[pd.DataFrame], tokenizer_path: str, sizes: Sequ
                 rows.append((ids[n], start, tokens, crc, len(coded[n]) // ID_BYTES, first_id + sequences, offset, size, group))
                 offset += tokens
             sequences += 1
-        columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "context_size", "step_group"]
-        frame = pd.DataFrame(rows, columns=columns)
-        frame["doc_id"] = pd.Series([r[0] for r in rows], dtype=object)
-        return frame
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [id_type, *TYPES])], COLUMNS)
 
     ids, coded, tokens = [], [], 0
     for batch in batches:
-        known = [None if pd.isna(i) else i for i in batch["doc_id"].astype(object)]
-        texts = batch["text"].tolist()
-        for at in range(0, len(texts), 500):
-            part = [c + end for c in tokenizer.encode(texts[at : at + 500])]
-            ids += known[at : at + 500]
+        id_type = batch.schema.field("doc_id").type
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            # Only a few texts at a time become Python strings; a batch can hold many megabytes.
+            some = batch.slice(at, TEXTS_AT_ONCE)
+            part = [c + end for c in tokenizer.encode(some.column("text").to_pylist())]
+            ids += some.column("doc_id").to_pylist()
             coded += part
             tokens += sum(map(len, part)) // ID_BYTES
             if tokens >= POOL_TOKENS:
@@ -189,7 +189,7 @@ def pack(docs: DataFrame, tokenizer_path: str, sizes: Sequence[int] = CONTEXT_SI
     Packer(sizes)
     rows = docs.select("doc_id", text_or_empty().alias("text"))
     schema = PIECES.format(id=docs.schema["doc_id"].dataType.simpleString())
-    return rows.mapInPandas(lambda batches: _pack_task(batches, tokenizer_path, sizes), schema)
+    return rows.mapInArrow(lambda batches: _pack_task(batches, tokenizer_path, sizes), schema)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import zlib
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -61,3 +63,17 @@ def test_pieces_round_trip(spark, tokenizer_path):
             at += length
         assert at == size
     assert packing.pack(documents(spark, []), tokenizer_path).count() == 0
+
+
+def test_a_task_holds_few_documents_at_a_time(monkeypatch, tokenizer_path):
+    """Sequences come out after about two million tokens, however many documents a task reads."""
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    read = []
+
+    def batches():
+        for i in range(50):
+            read.append(i)
+            yield pa.RecordBatch.from_pydict({"doc_id": [i], "text": ["word " * 100_000]})
+
+    first = next(packing._pack_task(batches(), tokenizer_path, packing.CONTEXT_SIZES))
+    assert len(read) <= 25 and sum(first.column("length").to_pylist()) == len(read) * 100_001
