@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyscope.functions.expressions import received_late
-from supplyscope.sources.catalog import Tables
+from supplyscope.sources.catalog import Tables, dealt_out
 
 _ALL_BEFORE = (Window.unboundedPreceding, -1)
 
@@ -77,14 +77,18 @@ def possible_double_orders(t: Tables, days: int = 7) -> DataFrame:
     """Products on an order that the same buyer also ordered at most ``days`` days before or after, on another order.
 
     Equal quantities of one product that a buyer ordered on one day are counted
-    together; windows over the days around then count the others.
+    together; windows over the days around then count the others.  Lines are dealt out
+    by order and then by buyer and product, in shares that do not grow with the table.
     """
-    lines = t.purchase_line.select("l_orderkey", "l_linenumber", "l_partkey", "l_quantity").repartition("l_orderkey").distinct()
+    lines = t.purchase_line.select("l_orderkey", "l_linenumber", "l_partkey", "l_quantity")
+    lines = dealt_out(lines, t.purchase_line, "l_orderkey").distinct()
     items = lines.groupBy("l_orderkey", "l_partkey").agg(F.sum("l_quantity").cast("decimal(25,2)").alias("quantity"))
-    items = items.join(_orders(t), F.col("l_orderkey") == F.col("o_orderkey")).select("o_orderkey", "l_partkey", "o_custkey", "o_orderdate", "quantity")
+    orders = dealt_out(t.purchase.select("o_orderkey", "o_custkey", "o_orderdate"), t.purchase_line, "o_orderkey").distinct()
+    items = items.join(orders, F.col("l_orderkey") == F.col("o_orderkey")).select("o_orderkey", "l_partkey", "o_custkey", "o_orderdate", "quantity")
 
     pair, when = ["o_custkey", "l_partkey"], ["o_orderdate", "quantity"]
-    same = items.groupBy(*pair, *when).agg(F.count(F.lit(1)).alias("items")).withColumn("day", F.datediff("o_orderdate", F.lit("1970-01-01")))
+    same = dealt_out(items, t.purchase_line, *pair).groupBy(*pair, *when).agg(F.collect_list("o_orderkey").alias("orders"))
+    same = same.withColumns({"items": F.size("orders").cast("long"), "day": F.datediff("o_orderdate", F.lit("1970-01-01"))})
     ordered = Window.partitionBy(*pair).orderBy("day")
     equal = Window.partitionBy(*pair, "quantity").orderBy("day")
     around = lambda window: F.sum("items").over(window.rangeBetween(-days, days)) - 1
@@ -93,9 +97,9 @@ def possible_double_orders(t: Tables, days: int = 7) -> DataFrame:
         F.col("day") - F.max("day").over(ordered.rangeBetween(*_ALL_BEFORE)),
         F.min("day").over(ordered.rangeBetween(1, Window.unboundedFollowing)) - F.col("day"),
     ]
-    counted = same.select(*pair, *when, around(ordered).alias("near_orders"), around(equal).alias("same_quantity"), F.least(*gaps).alias("nearest_days"))
-    found = items.join(counted.where("near_orders > 0"), [*pair, *when])
-    return found.select("o_orderkey", "l_partkey", "o_custkey", *when, "near_orders", "same_quantity", "nearest_days")
+    counted = same.select("orders", *pair, *when, around(ordered).alias("near_orders"), around(equal).alias("same_quantity"), F.least(*gaps).alias("nearest_days"))
+    found = counted.where("near_orders > 0").dropna(subset=[*pair, *when])
+    return found.select(F.explode("orders").alias("o_orderkey"), "l_partkey", "o_custkey", *when, "near_orders", "same_quantity", "nearest_days")
 
 
 def provider_transit_load(t: Tables) -> DataFrame:

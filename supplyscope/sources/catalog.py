@@ -13,6 +13,7 @@ never read.
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -76,6 +77,23 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if is_small(df) else df
 
 
+# A shuffle of a stored table gives each task at most about so many bytes of its files.
+PARTITION_BYTES = 24 * 1024 * 1024
+UNKNOWN_BYTES = 2**50  # Spark's estimate without any knowledge is near 2**63
+
+
+def dealt_out(df: DataFrame, table: DataFrame, *columns: str | Column) -> DataFrame:
+    """``df`` repartitioned by ``columns``, into shares that do not grow with the stored ``table``.
+
+    Spark's number of shuffle partitions is fixed, so the memory that a task needs for
+    its share would grow with the data.  It holds here only while it is enough.
+    """
+    shares = math.ceil((estimated_size_bytes(table) or UNKNOWN_BYTES) / PARTITION_BYTES)
+    if int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) < shares < UNKNOWN_BYTES // PARTITION_BYTES:
+        return df.repartition(shares, *columns)
+    return df.repartition(*columns)
+
+
 class SchemaError(ValueError):
     """A stored table lacks a declared column or holds it in an unreadable type."""
 
