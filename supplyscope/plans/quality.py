@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from supplyscope.functions.expressions import all_not_null, any_null
 from supplyscope.operators.relational import value_frequency
 from supplyscope.plans.concurrency import run_all
-from supplyscope.sources.catalog import Tables, check_every_file, load_tables
+from supplyscope.sources.catalog import Tables, check_every_file, dealt_out, load_tables
 from supplyscope.sources.schemas import TABLE_NAMES
 from supplyscope.sources.storage import write_parquet_replacing
 
@@ -94,8 +94,11 @@ def key_profile(
 
 
 def repeated_row_profile_of(df: DataFrame, table: str) -> DataFrame:
-    """Exact repeated rows of one table: all columns compared, nulls equal to nulls."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    """Exact repeated rows of one table: all columns compared, nulls equal to nulls.
+
+    Rows are dealt out before they are grouped, in shares that do not grow with the table.
+    """
+    groups = dealt_out(df, df, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
