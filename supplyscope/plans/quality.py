@@ -218,7 +218,9 @@ def dedupe_order_tables(t: Tables, output_root: str, parallelism: int = 4) -> Da
     root = output_root.rstrip("/")
 
     def write(name: str) -> None:
-        write_parquet_replacing(t.table(name).dropDuplicates(), f"{root}/{name}")
+        df = t.table(name)
+        # Shares that do not grow with the table keep the memory of a task bounded.
+        write_parquet_replacing(dealt_out(df, df, *df.columns).dropDuplicates(), f"{root}/{name}")
 
     run_all(write, list(TABLE_NAMES), parallelism)
     frames = []
