@@ -8,8 +8,9 @@ The numbers of bands and rows follow from the wanted similarity and recall.
 Sketches of the sets tell which members of a bucket may be similar, and their
 links gather the sets into groups: first every member is tried with the bucket's
 smallest one, then those outside the bucket's most common group with the rest of the
-bucket.  Only ids and bands are shuffled for this, and n-gram sets only of texts that
-are in a group.  Within a group all pairs are compared on their full sets, in blocks of at
+bucket, in blocks that return links between groups instead of pairs of sets.  Only
+ids, bands and sketches are shuffled for this, and n-gram sets only of texts that are
+in a group.  Within a group all pairs are compared on their full sets, in blocks of at
 most about ``BLOCK_SETS`` sets.  A block returns one row per set, with its number of
 links and the smallest set it is connected to, so a group of thousands of near
 copies never becomes a table of pairs.
@@ -37,6 +38,7 @@ BLOCK_SETS = 512
 BLOCK_GRAMS = 1_000_000
 BLOCK_COLUMNS = 4096
 SKETCH_BITS = 128
+BLOCK_SKETCHES = 2048
 CACHED_WORDS = 250_000
 BATCH_GRAMS = 400_000
 
@@ -130,17 +132,21 @@ def _sign(texts: Iterator[pd.Series], words: int, bands: int, rows: int) -> Iter
         yield pd.concat(parts, ignore_index=True)
 
 
-def _hopeful(similarity: float) -> Column:
-    """Whether sizes and sketches of two members ``x`` and ``y`` allow this similarity.
+def _most_apart(similarity: float) -> int:
+    """In how many bits the sketches of two sets of this similarity may differ.
 
-    Of the sketch's bits a share of ``(1 - similarity) / 2`` is expected to differ;
-    five standard deviations more are let through.
+    A share of ``(1 - similarity) / 2`` of the bits is expected to; five standard
+    deviations more are let through.
     """
     share = (1 - similarity) / 2
-    most = SKETCH_BITS * share + 5 * math.sqrt(SKETCH_BITS * share * (1 - share))
+    return int(SKETCH_BITS * share + 5 * math.sqrt(SKETCH_BITS * share * (1 - share)))
+
+
+def _hopeful(similarity: float) -> Column:
+    """Whether sizes and sketches of two members ``x`` and ``y`` allow this similarity."""
     apart = sum(F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_BITS // 64))
     sizes = F.least("x.size", "y.size") >= similarity * F.greatest("x.size", "y.size")
-    return sizes & (apart <= int(most))
+    return sizes & (apart <= _most_apart(similarity))
 
 
 def _hopeful_pairs(pairs: DataFrame, traits: DataFrame, similarity: float) -> DataFrame:
@@ -152,6 +158,53 @@ def _hopeful_pairs(pairs: DataFrame, traits: DataFrame, similarity: float) -> Da
     return both.where(_hopeful(similarity)).select("a", "b")
 
 
+def _least_reached(near: np.ndarray, far: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that links lead to from each row (``near``) and each column (``far``) of ``linked``."""
+    none = np.iinfo(np.int64).max
+    while True:
+        far = np.minimum(far, np.where(linked, near[:, None], none).min(axis=0, initial=none))
+        closer = np.minimum(near, np.where(linked, far, none).min(axis=1, initial=none))
+        if np.array_equal(closer, near):
+            return near, far
+        near = closer
+
+
+def _met(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Links ``a, b`` that connect the groups of a block as all its hopeful pairs of an outsider and a member would."""
+    outside, inside = (block[block["outsider"] == flag] for flag in (True, False))
+    sketches = [np.array(rows["sketch"].tolist(), dtype=np.int64).view(np.uint64).reshape(-1, SKETCH_BITS // 64) for rows in (outside, inside)]
+    apart = sum(np.bitwise_count(x[:, None] ^ y) for x, y in zip(sketches[0].T, sketches[1].T))
+    asking, held = outside["size"].to_numpy()[:, None], inside["size"].to_numpy()
+    hopeful = (apart <= _most_apart(similarity)) & (np.minimum(asking, held) >= similarity * np.maximum(asking, held))
+    groups = np.concatenate([outside["own"], inside["own"]])
+    least = np.concatenate(_least_reached(outside["own"].to_numpy(), inside["own"].to_numpy(), hopeful))
+    return pd.DataFrame({"a": groups, "b": least})[groups != least].drop_duplicates()
+
+
+def _outsider_links(in_group: DataFrame, traits: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` between groups that meet in a bucket of ``in_group`` (``band``, ``set_id``, ``own`` group).
+
+    Sets outside the bucket's most common group are compared with all sets there, in
+    blocks of bounded size.  A block returns no more links than it has sets.
+    """
+    sizes = in_group.groupBy("band", "own").agg(F.count("*").alias("sets")).groupBy("band")
+    parts = lambda sets: F.ceil(sets / BLOCK_SKETCHES).cast("int")
+    most = sizes.agg(
+        F.max_by("own", F.struct("sets", "own")).alias("home"),
+        parts(F.sum("sets")).alias("inner"),
+        parts(F.sum("sets") - F.max("sets")).alias("outer"),
+    ).where("outer > 0")
+    part = lambda count: F.pmod(F.xxhash64("set_id"), count).cast("int")
+    every = lambda count, place: F.transform(F.sequence(F.lit(0), F.col(count) - 1), place)
+    block = lambda inner, outer, outsider: F.struct(inner.alias("inner_part"), outer.alias("outer_part"), F.lit(outsider).alias("outsider"))
+    held = every("outer", lambda n: block(part("inner"), n, False))
+    asking = every("inner", lambda n: block(n, part("outer"), True))
+    placed = in_group.join(most, "band").join(traits.select("set_id", "size", "sketch"), "set_id")
+    placed = placed.withColumn("block", F.explode(F.when(F.col("own") == F.col("home"), held).otherwise(F.concat(held, asking))))
+    placed = placed.select("band", "own", "size", "sketch", "block.*")
+    return placed.groupBy("band", "inner_part", "outer_part").applyInPandas(lambda block: _met(block, similarity), "a long, b long").distinct()
+
+
 def _shared(sets: list[np.ndarray], left: slice, right: slice) -> np.ndarray:
     """How many n-grams each set of ``left`` has in common with each one of ``right``."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -190,13 +243,7 @@ def _compare(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
     similar = shared >= similarity * (sizes[left][:, None] + sizes[right] - shared)
     if one:
         np.fill_diagonal(similar, False)
-    near, far, none = ids[left], ids[right], np.iinfo(np.int64).max
-    while True:
-        far = np.minimum(far, np.where(similar, near[:, None], none).min(axis=0, initial=none))
-        closer = np.minimum(near, np.where(similar, far, none).min(axis=1, initial=none))
-        if np.array_equal(closer, near):
-            break
-        near = closer
+    near, far = _least_reached(ids[left], ids[right], similar)
     found = pd.DataFrame({"set_id": ids[left], "linked": similar @ copies[right], "near_id": near})
     if not one:
         found = pd.concat([found, pd.DataFrame({"set_id": ids[right], "linked": copies[left] @ similar, "near_id": far})])
@@ -256,10 +303,7 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, words: int =
     # Sets that are not in their bucket's most common group meet the other groups there.
     in_group = placed.join(groups, F.col("set_id") == F.col("node"), "left")
     in_group = stored(in_group.select("band", "set_id", F.coalesce("component", "set_id").alias("own")), "bucket-groups")
-    most = in_group.groupBy("band", "own").agg(F.count("*").alias("sets")).groupBy("band").agg(F.max_by("own", F.struct("sets", "own")).alias("home"))
-    outside = in_group.join(most, "band").where("own != home").select("band", F.col("set_id").alias("outsider"), F.col("own").alias("other"))
-    met = in_group.alias("i").join(outside.alias("o"), (F.col("i.band") == F.col("o.band")) & (F.col("own") != F.col("other")))
-    more = stored(_hopeful_pairs(met.select("set_id", "outsider"), traits, similarity), "hopeful-pairs")
+    more = stored(_outsider_links(in_group, traits, similarity), "group-links")
     if not more.isEmpty():
         groups = components(hopeful.union(more))
 

@@ -73,6 +73,27 @@ def test_families_that_meet_in_buckets_lose_no_link(spark):
     assert {r.doc_id: (r.class_id, r.n_links) for r in rows} == {i: (classes[i], links[i]) for i in classes}
 
 
+def test_outsiders_of_a_bucket_link_groups_without_a_row_per_pair(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SKETCHES", 32)
+    pick = random.Random(3)
+    # In bucket 0 all sets look alike, in bucket 1 few do; the last set is alone in bucket 2.
+    traits = {n: (100, [0, -1]) if n < 200 else (pick.choice([50, 70]), [pick.choice([0, -1, 2**40 - 1]), -n]) for n in range(301)}
+    placed = [(n // 200 if n < 300 else 2, n, n - n % 100 if n < 100 else n - n % 3) for n in range(301)]
+    in_group = spark.createDataFrame(placed, "band long, set_id long, own long")
+    sets = spark.createDataFrame([(n, *t) for n, t in traits.items()], "set_id long, size int, sketch array<long>")
+    links = [(r.a, r.b) for r in ngram_join._outsider_links(in_group, sets, 0.8).collect()]
+
+    def alike(x: int, y: int) -> bool:
+        (size, sketch), (other, others) = traits[x], traits[y]
+        bits = sum(((a ^ b) % 2**64).bit_count() for a, b in zip(sketch, others))
+        return min(size, other) >= 0.8 * max(size, other) and bits <= 29
+
+    pairs = [(g, h) for band, x, g in placed for other, y, h in placed if band == other and g < h and alike(x, y)]
+    connected = lambda rows: {r.node: r.component for r in components(spark.createDataFrame(rows, "a long, b long")).collect()}
+    assert len(pairs) > 10_000 and len(links) < 1000
+    assert connected(links) == connected(pairs)
+
+
 def test_wanted_keys_are_never_filtered_out(spark):
     rows = spark.range(50_000)
     wanted = rows.where("id % 97 = 3")
